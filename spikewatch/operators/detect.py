@@ -117,6 +117,23 @@ def mtd_scores(rows: DataFrame, as_of: dt.date | str, keys: Sequence[str] = PROD
     as_of = as_date(as_of)
     active = active_windows(as_of, tuple(windows))
     stage1 = _month_window_sums(rows, keys, as_of, active, history, value, date_col)
+    return scores_from_month_sums(stage1, active, keys, history, threshold)
+
+
+def month_window_sums(rows: DataFrame, as_of: dt.date | str, keys: Sequence[str] = PRODUCT_KEYS,
+                      windows: Sequence[int] = DEFAULT_WINDOWS, history: int = DEFAULT_HISTORY,
+                      value: str = "issue_count", date_col: str = "issue_date") -> DataFrame:
+    """Stage 1 of the detector on its own: per series and ``months_back`` (NULL outside
+    ``0..history``), one sum column ``s<w>`` per active window. It is a plain grouped
+    sum, so it also runs as a streaming aggregation."""
+    as_of = as_date(as_of)
+    return _month_window_sums(rows, keys, as_of, active_windows(as_of, tuple(windows)), history, value, date_col)
+
+
+def scores_from_month_sums(stage1: DataFrame, active: Sequence[int], keys: Sequence[str] = PRODUCT_KEYS,
+                           history: int = DEFAULT_HISTORY, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Stage 2 and 3 of the detector: fold the month sums of each series into the current
+    sum and exact history moments, then score every active window."""
     kb = F.col("months_back")
     aggs = []
     for w in active:
