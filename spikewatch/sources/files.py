@@ -19,9 +19,13 @@ SCORE_SCHEMA = T.StructType([
 ])
 
 
+# Text is kept exactly: no trimming of leading or trailing spaces on write or read.
+_CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headered CSV folder (no index column)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite a headered CSV folder (no index column), text kept exactly."""
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: str = "csv") -> DataFrame:
@@ -32,7 +36,7 @@ def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: s
     """
     reader = spark.read.schema(SCORE_SCHEMA)
     try:
-        df = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+        df = reader.options(**_CSV_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
         if missing_ok:
             df.schema  # resolves the path now, so a missing table is caught here
         return df.select(*SCORE_SCHEMA.fieldNames())

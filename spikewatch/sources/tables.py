@@ -106,4 +106,5 @@ def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
     """The daily feed from a headered CSV file, with the declared schema."""
-    return spark.read.schema(DAILY_ISSUES_SCHEMA).option("header", True).csv(path)
+    return (spark.read.schema(DAILY_ISSUES_SCHEMA).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
