@@ -119,3 +119,39 @@ SELECT * FROM scores"""
 
 FLAGGED_SCORES_SQL = MTD_SCORES_SQL.replace("SELECT * FROM scores", "SELECT * FROM scores WHERE is_spike")
 NORMAL_SCORES_SQL = MTD_SCORES_SQL.replace("SELECT * FROM scores", "SELECT * FROM scores WHERE NOT is_spike")
+
+_GRID_CTE = f"""{COUNTED_DAILY_CTE},
+{mtd_scores_sql(DEFAULT_AS_OF.isoformat(), PRODUCT_KEYS)}"""
+
+HISTORY_MATRIX_SQL = f"""WITH {_GRID_CTE}
+SELECT g.product, g.issue_type, CAST(g.w AS INTEGER) AS window_days, CAST(g.k AS INTEGER) AS months_back,
+       CAST(year(mo.m) AS INTEGER) AS period_year, CAST(month(mo.m) AS INTEGER) AS period_month,
+       CAST(g.x AS BIGINT) AS window_sum
+FROM grid g JOIN months mo ON mo.k = g.k"""
+
+TRAILING_BASELINE_SQL = f"""WITH {_GRID_CTE},
+row_months AS (
+    SELECT DISTINCT c.product, c.issue_type, w.w, mo.k
+    FROM counted c JOIN months mo ON CAST(date_trunc('month', c.d) AS DATE) = mo.m
+    JOIN wins w ON day(c.d) <= w.w
+    WHERE mo.k >= 1
+)
+SELECT m.product, m.issue_type, CAST(m.w AS INTEGER) AS window_days, m.mean AS hist_mean, m.std AS hist_std,
+       CAST((SELECT count(*) FROM row_months r WHERE r.product IS NOT DISTINCT FROM m.product
+             AND r.issue_type IS NOT DISTINCT FROM m.issue_type AND r.w = m.w) AS INTEGER) AS months_with_rows
+FROM moments m"""
+
+MTD_WINDOW_SUMS_SQL = f"""WITH {COUNTED_DAILY_CTE}
+SELECT s.product, s.issue_type, CAST(COALESCE(x.v, 0) AS BIGINT) AS window_sum
+FROM (SELECT DISTINCT product, issue_type FROM counted) s
+LEFT JOIN (SELECT product, issue_type, sum(issue_count) AS v FROM counted
+           WHERE year(d) = 2025 AND month(d) = 6 AND day(d) <= 14 GROUP BY ALL) x
+  ON x.product = s.product AND x.issue_type = s.issue_type"""
+
+MTD_WINDOW_ROWS_SQL = f"""WITH {COUNTED_DAILY_CTE}
+SELECT d AS issue_date, account_id, product, issue_type, issue_count, loaded_at
+FROM counted WHERE d BETWEEN DATE '2025-06-01' AND DATE '2025-06-14'"""
+
+SERIES_SLICE_SQL = f"""WITH {COUNTED_DAILY_CTE}
+SELECT d AS issue_date, account_id, product, issue_type, issue_count, loaded_at
+FROM counted WHERE product = 'Team' AND issue_type = 'Invoicing'"""

@@ -17,6 +17,11 @@ CHECKS = [
     (monitor.mtd_spike_monitor_by_account, monitor.MTD_SCORES_BY_ACCOUNT_SQL),
     (monitor.flagged_scores, monitor.FLAGGED_SCORES_SQL),
     (monitor.normal_scores, monitor.NORMAL_SCORES_SQL),
+    (monitor.history_matrix, monitor.HISTORY_MATRIX_SQL),
+    (monitor.trailing_baseline, monitor.TRAILING_BASELINE_SQL),
+    (monitor.mtd_window_sums, monitor.MTD_WINDOW_SUMS_SQL),
+    (monitor.mtd_window_rows, monitor.MTD_WINDOW_ROWS_SQL),
+    (monitor.series_slice, monitor.SERIES_SLICE_SQL),
     (marts.stage_daily_issues, marts.STAGED_DAILY_SQL),
     (marts.monthly_issue_facts, marts.MONTHLY_FACTS_SQL),
     (marts.exclude_current_month, marts.EXCLUDE_CURRENT_MONTH_SQL),
