@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spikewatch.functions.text import strip_ws
+from spikewatch.functions.text import WHITE_SPACE_CHARS
 
 # Strict ISO calendar date: four-digit year, two-digit month and day.
 ISO_DATE_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -21,8 +21,10 @@ def parse_iso_date(text: Column | str) -> Column:
     NULL when the text is not a real calendar date in exactly that form
     (``07/04/2024``, ``2024/07/04``, ``''``, ``2024-05-32``, ``2024-02-30``).
     """
-    t = strip_ws(F.col(text) if isinstance(text, str) else text)
-    return F.when(t.rlike(ISO_DATE_REGEX), F.try_to_date(t, "yyyy-MM-dd"))
+    c = F.col(text) if isinstance(text, str) else text
+    t = F.trim(c, F.lit(WHITE_SPACE_CHARS))
+    # The strict parser rejects one-digit fields and signs; the length pins four-digit years.
+    return F.when(F.length(t) == 10, F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -39,6 +39,21 @@ def pct_above_mean(current: Column, mean: Column) -> Column:
     return F.when(mean > 0, (current - mean) / mean * F.lit(100.0)).otherwise(F.lit(0.0))
 
 
+def is_spike(z: Column, threshold: float = 2.0) -> Column:
+    """One-sided, inclusive test on the unrounded z-score."""
+    return z >= F.lit(threshold)
+
+
+def above_one_std(total: Column, avg: Column, std: Column) -> Column:
+    """Strict ``total > avg + std``; false when any side is NULL."""
+    return F.coalesce(total > (avg + std), F.lit(False))
+
+
+def current_spike_flag(flag: Column) -> Column:
+    """A joined spike flag, false where no score row matched."""
+    return F.coalesce(flag, F.lit(False))
+
+
 def sample_std_from_moments(n: Column | int, s1: Column, s2: Column) -> Column:
     """Sample standard deviation from exact integer moments.
 

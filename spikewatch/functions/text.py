@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White-space characters removed around short fields: ASCII white space, the C0 separators
+# and the Unicode space characters (as Python's str.strip treats them).
+WHITE_SPACE_CHARS = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+                     "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 # Leading or trailing white space, Unicode white space included.
 _EDGE_WS = r"(?U)^\s+|\s+\z"
 # Any of the three line-break conventions.

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date, month_index, shift_month
 from spikewatch.functions.numeric import (
+    is_spike,
     pct_above_mean,
     round_half_even,
     sample_std_from_moments,
@@ -64,6 +65,14 @@ def _masked_value(keys: Sequence[str], value: str) -> Column:
     return F.when(_keys_present(keys), F.col(value).cast("bigint"))
 
 
+def select_series(rows: DataFrame, **key_values) -> DataFrame:
+    """Rows of one series, by exact equality on every given key (NULL never matches)."""
+    cond = F.lit(True)
+    for k, v in key_values.items():
+        cond = cond & (F.col(k) == F.lit(v))
+    return rows.where(cond)
+
+
 def distinct_series(rows: DataFrame, keys: Sequence[str] = PRODUCT_KEYS) -> DataFrame:
     """Key combinations seen anywhere in the rows, NULL parts included."""
     return rows.select(*keys).distinct()
@@ -154,31 +163,79 @@ def scores_from_month_sums(stage1: DataFrame, active: Sequence[int], keys: Seque
     return moments_to_scores(exploded, keys, history, threshold)
 
 
+def score_values(c: Column, s1: Column, s2: Column, history: int, threshold: float) -> dict[str, Column]:
+    """Score expressions from the current sum ``c`` and the history moments ``s1``, ``s2``."""
+    n = history
+    current = c.cast("bigint")
+    mean = s1.cast("double") / F.lit(float(n))
+    std = F.coalesce(sample_std_from_moments(n, s1.cast("decimal(38,0)"), s2.cast("decimal(38,0)")),
+                     F.lit(0.0)) if n > 1 else F.lit(0.0)
+    z = z_score(current, mean, std)
+    return {
+        "current_count": current,
+        "hist_mean": round_half_even(mean, 2),
+        "hist_std": round_half_even(std, 2),
+        "z_score": round_half_even(z, 2),
+        "pct_above_mean": round_half_even(pct_above_mean(current, mean), 1),
+        "is_spike": is_spike(z, threshold),
+    }
+
+
 def moments_to_scores(exploded: DataFrame, keys: Sequence[str], history: int,
                       threshold: float) -> DataFrame:
     """Turn ``m = struct(w, c, s1, s2)`` rows into rounded score rows."""
-    n = history
-    current = F.col("m.c").cast("bigint")
-    mean = F.col("m.s1").cast("double") / F.lit(float(n))
-    std = F.coalesce(sample_std_from_moments(n, F.col("m.s1").cast("decimal(38,0)"), F.col("m.s2")), F.lit(0.0)) \
-        if n > 1 else F.lit(0.0)
-    scored = exploded.select(
-        *keys,
-        F.col("m.w").cast("int").alias("window_days"),
-        current.alias("current_count"),
-        mean.alias("mean"),
-        std.alias("std"),
-    ).withColumn("z", z_score(F.col("current_count"), F.col("mean"), F.col("std")))
-    return scored.select(
-        *keys,
-        "window_days",
-        "current_count",
-        round_half_even(F.col("mean"), 2).alias("hist_mean"),
-        round_half_even(F.col("std"), 2).alias("hist_std"),
-        round_half_even(F.col("z"), 2).alias("z_score"),
-        round_half_even(pct_above_mean(F.col("current_count"), F.col("mean")), 1).alias("pct_above_mean"),
-        (F.col("z") >= F.lit(threshold)).alias("is_spike"),
-    )
+    v = score_values(F.col("m.c"), F.col("m.s1"), F.col("m.s2"), history, threshold)
+    return exploded.select(*keys, F.col("m.w").cast("int").alias("window_days"),
+                           *[e.alias(name) for name, e in v.items()])
+
+
+def mtd_scores_with_cutoff(rows: DataFrame, as_of: dt.date | str, included: Column,
+                           keys: Sequence[str] = PRODUCT_KEYS, windows: Sequence[int] = DEFAULT_WINDOWS,
+                           history: int = DEFAULT_HISTORY, threshold: float = DEFAULT_THRESHOLD,
+                           value: str = "issue_count", date_col: str = "issue_date") -> DataFrame:
+    """Scores on all rows (``*_now``) and on the rows where ``included`` holds (``*_then``)
+    in one scan: every sum is kept twice, once unconditionally and once under the
+    condition. ``present_then`` tells whether the series has any included row; when it
+    has none its ``*_then`` values are NULL."""
+    as_of = as_date(as_of)
+    active = active_windows(as_of, tuple(windows))
+    d = F.col(date_col)
+    cur = as_of.year * 12 + as_of.month - 1
+    back = F.lit(cur) - month_index(F.year(d), F.month(d))
+    day = F.dayofmonth(d)
+    in_range = (back >= 0) & (back <= history) & (day <= max(active))
+    v = _masked_value(keys, value)
+    inc = F.coalesce(included, F.lit(False))
+    stage1 = (rows.select(*keys, day.alias("_day"), v.alias("_v"), inc.alias("_inc"),
+                          F.when(in_range, back).alias("months_back"))
+              .groupBy(*keys, "months_back")
+              .agg(*[F.sum(F.when(F.col("_day") <= w, F.col("_v"))).alias(f"s{w}") for w in active],
+                   *[F.sum(F.when((F.col("_day") <= w) & F.col("_inc"), F.col("_v"))).alias(f"t{w}")
+                     for w in active],
+                   F.count_if(F.col("_inc")).alias("_n_inc")))
+    kb = F.col("months_back")
+    aggs = [F.sum("_n_inc").alias("_n_inc")]
+    for w in active:
+        for p in ("s", "t"):
+            x = F.col(f"{p}{w}")
+            aggs += [
+                F.coalesce(F.sum(F.when(kb == 0, x)), F.lit(0)).alias(f"{p}c{w}"),
+                F.coalesce(F.sum(F.when(kb >= 1, x)), F.lit(0)).alias(f"{p}a{w}"),
+                F.coalesce(F.sum(F.when(kb >= 1, x.cast("decimal(38,0)") * x)),
+                           F.lit(0).cast("decimal(38,0)")).alias(f"{p}b{w}"),
+            ]
+    per_series = stage1.groupBy(*keys).agg(*aggs)
+    exploded = per_series.select(*keys, (F.col("_n_inc") > 0).alias("present_then"), F.explode(F.array(*[
+        F.struct(F.lit(w).alias("w"),
+                 *[F.col(f"{p}{q}{w}").alias(f"{p}{q}") for p in ("s", "t") for q in ("c", "a", "b")])
+        for w in active])).alias("m"))
+    now = score_values(F.col("m.sc"), F.col("m.sa"), F.col("m.sb"), history, threshold)
+    then = score_values(F.col("m.tc"), F.col("m.ta"), F.col("m.tb"), history, threshold)
+    p = F.col("present_then")
+    return exploded.select(
+        *keys, F.col("m.w").cast("int").alias("window_days"), "present_then",
+        *[e.alias(f"{name}_now") for name, e in now.items()],
+        *[F.when(p, e).alias(f"{name}_then") for name, e in then.items()])
 
 
 def history_matrix(rows: DataFrame, as_of: dt.date | str, keys: Sequence[str] = PRODUCT_KEYS,

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date, month_label
-from spikewatch.functions.numeric import round_half_away, sample_std_from_moments
+from spikewatch.functions.numeric import (
+    above_one_std,
+    current_spike_flag,
+    round_half_away,
+    sample_std_from_moments,
+)
 from spikewatch.operators.windows import DEFAULT_WINDOWS, active_windows
 
 PRODUCT_KEYS = ("product", "issue_type")
@@ -98,14 +103,28 @@ def monthly_baseline(facts: DataFrame, as_of: dt.date | str, keys: Sequence[str]
     )
 
 
-def _exact_key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], extra=None):
+def join_baseline(facts: DataFrame, baseline: DataFrame, keys: Sequence[str] = PRODUCT_KEYS) -> DataFrame:
+    """Left equi-join of fact rows with their key's baseline; keys without history, and
+    NULL keys, keep NULL statistics."""
+    b = baseline.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "avg_monthly_issues",
+                        "stddev_monthly_issues", "max_monthly_issues", "min_monthly_issues")
     cond = None
     for k in keys:
-        c = left[k] == right[k]
+        c = F.col(k) == F.col(f"_b_{k}")
         cond = c if cond is None else cond & c
-    if extra is not None:
-        cond = cond & extra
-    return cond
+    return facts.join(b, cond, "left").drop(*[f"_b_{k}" for k in keys])
+
+
+def join_current_scores(facts: DataFrame, scores: DataFrame, as_of: dt.date | str,
+                        keys: Sequence[str] = PRODUCT_KEYS) -> DataFrame:
+    """Left join that matches score rows to the ``as_of`` month's fact rows only, one to many
+    (one fact row per matching window)."""
+    d = as_date(as_of)
+    sc = scores.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "z_score", "pct_above_mean", "is_spike")
+    cond = (F.col("issue_year") == d.year) & (F.col("issue_month") == d.month)
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_s_{k}"))
+    return facts.join(sc, cond, "left").drop(*[f"_s_{k}" for k in keys])
 
 
 def insights(facts: DataFrame, scores: DataFrame, as_of: dt.date | str,
@@ -117,36 +136,24 @@ def insights(facts: DataFrame, scores: DataFrame, as_of: dt.date | str,
     once per window; ``window="latest"`` joins only the widest active window, one row
     per month and key. ``is_current_spike`` is false without a match; ``is_above_1std``
     is ``total > avg + stddev`` on the rounded baseline, false when either is NULL.
+    The joined sides (baseline per key, scores per key and window) are small; the
+    planner broadcasts them when they are under the broadcast threshold.
     """
     d = as_date(as_of)
     if window not in ("all", "latest"):
         raise ValueError("window must be 'all' or 'latest'")
-    base = monthly_baseline(facts, d, keys).drop("months")
     sc = scores
     if window == "latest":
         sc = sc.where(F.col("window_days") == max(active_windows(d)))
-    sc = sc.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "z_score", "pct_above_mean", "is_spike")
-    b = base.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "avg_monthly_issues",
-                    "stddev_monthly_issues", "max_monthly_issues", "min_monthly_issues")
-    f = facts
-    cond_b = None
-    for k in keys:
-        c = F.col(k) == F.col(f"_b_{k}")
-        cond_b = c if cond_b is None else cond_b & c
-    joined = f.join(b, cond_b, "left")
-    cond_s = (F.col("issue_year") == d.year) & (F.col("issue_month") == d.month)
-    for k in keys:
-        cond_s = cond_s & (F.col(k) == F.col(f"_s_{k}"))
-    joined = joined.join(sc, cond_s, "left")
-    total = F.col("total_issues")
-    above = total > (F.col("avg_monthly_issues") + F.col("stddev_monthly_issues"))
+    joined = join_current_scores(join_baseline(facts, monthly_baseline(facts, d, keys), keys), sc, d, keys)
     return joined.select(
         "issue_year", "issue_month", "month_label", *keys, "total_issues",
         *[bucket_column(w) for w in BUCKETS],
         "avg_monthly_issues", "stddev_monthly_issues", "max_monthly_issues", "min_monthly_issues",
         "z_score", "pct_above_mean",
-        F.coalesce(F.col("is_spike"), F.lit(False)).alias("is_current_spike"),
-        F.coalesce(above, F.lit(False)).alias("is_above_1std"),
+        current_spike_flag(F.col("is_spike")).alias("is_current_spike"),
+        above_one_std(F.col("total_issues"), F.col("avg_monthly_issues"),
+                      F.col("stddev_monthly_issues")).alias("is_above_1std"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date, utc_date, utc_timestamp_lit
 from spikewatch.operators import dedup
-from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores
+from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores, mtd_scores_with_cutoff
 from spikewatch.operators.staging import counted_rows
 from spikewatch.plans.defaults import DEFAULT_AS_OF, DEFAULT_KNOWN_AT
 from spikewatch.plans.events import merge_into_state
@@ -47,26 +47,17 @@ def point_in_time_scores(spark: SparkSession, tables_dir: str, as_of: dt.date |
 def late_row_score_drift(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                          known_at: dt.datetime | str = DEFAULT_KNOWN_AT) -> DataFrame:
     """Scores whose current count or flag changed because rows loaded after ``known_at``:
-    the cut-off scores against the scores on all rows, full outer joined on series and window."""
-    then = point_in_time_scores(spark, tables_dir, as_of, known_at)
-    now = mtd_scores(counted_rows(read_daily(spark, tables_dir)), as_of, PRODUCT_KEYS)
-    keys = [*PRODUCT_KEYS, "window_days"]
-    t = then.select(*[F.col(k).alias(f"_t_{k}") for k in keys],
-                    F.col("current_count").alias("current_count_then"), F.col("z_score").alias("z_score_then"),
-                    F.col("is_spike").alias("is_spike_then"))
-    n = now.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
-                   F.col("current_count").alias("current_count_now"), F.col("z_score").alias("z_score_now"),
-                   F.col("is_spike").alias("is_spike_now"))
-    cond = None
-    for k in keys:
-        c = F.col(f"_t_{k}").eqNullSafe(F.col(f"_n_{k}"))
-        cond = c if cond is None else cond & c
-    j = t.join(n, cond, "full_outer")
+    the cut-off scores against the scores on all rows, both from one scan of the feed.
+
+    Every series scored at the cut-off is also scored on all rows, so a missing side is
+    always the cut-off side (a series first seen in late rows)."""
+    rows = counted_rows(read_daily(spark, tables_dir))
+    both = mtd_scores_with_cutoff(rows, as_of, F.col("loaded_at") <= utc_timestamp_lit(known_at), PRODUCT_KEYS)
     changed = (~F.col("current_count_then").eqNullSafe(F.col("current_count_now"))
                | ~F.col("is_spike_then").eqNullSafe(F.col("is_spike_now")))
-    return j.where(changed).select(
-        *[F.coalesce(F.col(f"_t_{k}"), F.col(f"_n_{k}")).alias(k) for k in keys],
-        "current_count_then", "current_count_now", "z_score_then", "z_score_now", "is_spike_then", "is_spike_now")
+    return both.where(changed).select(
+        *PRODUCT_KEYS, "window_days", "current_count_then", "current_count_now", "z_score_then", "z_score_now",
+        "is_spike_then", "is_spike_now")
 
 
 def daily_restatement_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ def series_slice(spark: SparkSession, tables_dir: str, product: str = "Team",
                  issue_type: str = "Invoicing") -> DataFrame:
     """All counted rows of one series, by exact equality on both keys."""
     rows = counted_rows(read_daily(spark, tables_dir))
-    return rows.where((F.col("product") == product) & (F.col("issue_type") == issue_type)).select(
+    return detect.select_series(rows, product=product, issue_type=issue_type).select(
         "issue_date", "account_id", "product", "issue_type", "issue_count", "loaded_at")
 
 

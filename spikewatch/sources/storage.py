@@ -55,3 +55,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a lazy DataFrame as a temporary view, as staging models are."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
+    """Publish a model: ``kind="view"`` as a lazy temporary view, ``kind="table"`` as a
+    Parquet table rebuilt in full at ``path`` and also published as a view."""
+    if kind == "view":
+        return publish_view(df, name)
+    if kind != "table" or path is None:
+        raise ValueError("kind must be 'view', or 'table' with a path")
+    return publish_view(write_table(df, path), name)
