@@ -70,12 +70,12 @@ def key_duplicates(df: DataFrame, keys: Sequence[str], value: str = "issue_count
     """Natural keys held by two or more rows: row count, distinct non-NULL values, whether
     two rows are exact copies, and the first and last load times.
 
-    Rows are partitioned once by the key; both aggregations (all columns, then key)
-    run on that partitioning without a second shuffle.
+    Exact copies are counted first with map-side partial aggregation, so a key or a
+    group of copies holding a large share of the rows is collapsed before any shuffle;
+    the per-key step then sees one row per distinct delivery.
     """
     all_cols = df.columns
-    exact = (df.repartition(*keys)
-             .groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_copies")))
+    exact = df.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("_copies"))
     return (exact.groupBy(*keys).agg(
         F.sum("_copies").alias("row_count"),
         F.count_distinct(F.col(value)).alias("distinct_counts"),

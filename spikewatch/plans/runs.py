@@ -64,8 +64,9 @@ def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, hist
     ``last_date`` when that is earlier, using only fact buckets.
 
     Months with their ``as_of`` form a small table (one row per calendar month of data,
-    bounded by the calendar span), broadcast to pair each series with the months it is
-    scored in: those whose ``as_of`` is on or after its first observed date. Each fact
+    bounded by the calendar span) that is broadcast. Each series generates its months
+    from its first month on and keeps those holding data whose ``as_of`` is on or after
+    its first observed date. Each fact
     row is fanned out to the ``history + 1`` months it feeds, then the pairs are folded
     into the current sum and exact history moments per window, as in the detector.
     Windows above ``as_of``'s day are dropped, so the last, partial month keeps only its
@@ -73,11 +74,17 @@ def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, hist
     the 7th; callers handle that case from the daily rows.
     """
     mi = F.col("issue_year") * 12 + F.col("issue_month") - 1
+    last_mi = last_date.year * 12 + last_date.month - 1
     months = (facts.select(mi.alias("mi"), "issue_year", "issue_month").distinct()
               .select("mi", F.least(F.make_date("issue_year", "issue_month", F.lit(day)), F.lit(last_date))
                       .alias("as_of")))
     firsts = facts.groupBy(*keys).agg(F.min("month_start").alias("_first"))
-    pairs = firsts.join(F.broadcast(months), F.col("_first") <= F.col("as_of"), "inner").drop("_first")
+    first_mi = F.year("_first") * 12 + F.month("_first") - 1
+    # Each series lists its own months from its first up to the last month of the feed;
+    # the equi-join keeps the months that hold rows and attaches their as_of.
+    spans = firsts.select(*keys, "_first", F.explode(F.sequence(first_mi, F.lit(last_mi))).alias("mi"))
+    pairs = (spans.join(F.broadcast(months), "mi", "inner")
+             .where(F.col("_first") <= F.col("as_of")).drop("_first"))
     present = None
     for k in keys:
         c = F.col(k).isNotNull()

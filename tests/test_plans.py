@@ -33,9 +33,10 @@ def test_point_in_time_bound_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(loaded_at), LessThanOrEqual(loaded_at," in plan
 
 
-def test_key_duplicates_shuffle_once(spark):
+def test_key_duplicates_aggregate_before_every_shuffle(spark):
     plan = _plan(quality.daily_key_duplicates(spark, tables("sf0.01")))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "RoundRobinPartitioning" not in plan
+    assert plan.count("partial_count") >= 1 and "Exchange hashpartitioning(date" in plan
 
 
 def test_approx_distinct_accounts_within_bounds(spark):
