@@ -251,8 +251,9 @@ def email_html(grouped: DataFrame, as_of: dt.date | str, with_as_of: bool = Fals
     n = F.col("spike_count")
     paragraphs = F.transform(narrative_paragraph_array(F.col("narrative")),
                              lambda p: F.concat(F.lit("<p>"), html_escape(p), F.lit("</p>")))
-    paragraphs_html = F.when(F.size(paragraphs) > 0, F.array_join(paragraphs, "\n")).otherwise(
-        F.lit(f"<p>{MISSING_NARRATIVE}</p>"))
+    # A missing narrative gets the fallback sentence; a blank one has no paragraphs.
+    paragraphs_html = F.when(F.col("narrative").isNull(), F.lit(f"<p>{MISSING_NARRATIVE}</p>")).otherwise(
+        F.array_join(paragraphs, "\n"))
     rows = F.transform(F.col("spikes"), lambda e: F.concat(
         F.lit("<tr><td>"), html_escape(e["product"]), F.lit("</td><td>"), html_escape(e["issue_type"]),
         F.lit("</td><td>"), int_text(e["window_days"]), F.lit("</td><td>"), int_text(e["current_count"]),

@@ -60,43 +60,46 @@ def monthly_baseline(spark: SparkSession, tables_dir: str, as_of: dt.date | str
 
 def build_insights(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                    window: str = "all", facts: DataFrame | None = None,
-                   scores: DataFrame | None = None, out_dir: str | None = None) -> DataFrame:
+                   scores: DataFrame | None = None, out_dir: str | None = None,
+                   job: str = "insights") -> DataFrame:
     """Rebuild the insights table for ``as_of`` from the facts and the scores.
 
-    Both are written first when not given. Scores are read off the facts when the active
-    windows are fact buckets, so the daily feed is scanned once.
+    Both are written first (under the job's own folder) when not given. Scores are read
+    off the facts when the active windows are fact buckets, so the daily feed is
+    scanned once.
     """
     d = as_date(as_of)
+    root = storage.job_dir(spark, f"{job}_{window}", tables_dir, d)
     if facts is None:
-        facts = build_facts(spark, tables_dir)
+        facts = build_facts(spark, tables_dir, f"{root}/monthly_facts")
     if scores is None:
         scores = marts.scores_from_facts(facts, d, PRODUCT_KEYS)
         if scores is None:
             from spikewatch.operators.staging import counted_rows
 
             scores = mtd_scores(counted_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
-        scores = storage.write_table(scores.select(*score_columns(PRODUCT_KEYS)),
-                                     storage.job_dir(spark, "insight_scores", tables_dir, d))
+        scores = storage.write_table(scores.select(*score_columns(PRODUCT_KEYS)), f"{root}/mtd_scores")
     ins = marts.insights(facts, scores, d, PRODUCT_KEYS, window=window)
-    path = out_dir or storage.job_dir(spark, f"insights_{window}", tables_dir, d)
-    return storage.write_table(ins, path)
+    return storage.write_table(ins, out_dir or f"{root}/insights")
 
 
 def compliance_insights(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Insights with current-month rows repeated once per active-window score, in dashboard order."""
-    return build_insights(spark, tables_dir, as_of, "all").orderBy(*marts.dashboard_order())
+    return build_insights(spark, tables_dir, as_of, "all", job="compliance_insights").orderBy(
+        *marts.dashboard_order())
 
 
 def compliance_insights_latest_window(spark: SparkSession, tables_dir: str,
                                       as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Insights with one row per month and key; the current month takes its widest window's score."""
-    return build_insights(spark, tables_dir, as_of, "latest").orderBy(*marts.dashboard_order())
+    return build_insights(spark, tables_dir, as_of, "latest", job="compliance_insights").orderBy(
+        *marts.dashboard_order())
 
 
 def ordered_insights_preview(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                              n: int = 10) -> DataFrame:
     """The first ``n`` insight rows in dashboard order, numbered."""
-    ins = build_insights(spark, tables_dir, as_of, "all")
+    ins = build_insights(spark, tables_dir, as_of, "all", job="insights_preview")
     top = marts.ordered_insights(ins, n)
     return top.select("row_no", "issue_year", "issue_month", "product", "issue_type", "total_issues",
                       "avg_monthly_issues", "z_score", "is_current_spike", "is_above_1std")
@@ -104,7 +107,7 @@ def ordered_insights_preview(spark: SparkSession, tables_dir: str, as_of: dt.dat
 
 def insights_fanout_check(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Month and key combinations with more than one insight row."""
-    return marts.insights_fanout(build_insights(spark, tables_dir, as_of, "all"))
+    return marts.insights_fanout(build_insights(spark, tables_dir, as_of, "all", job="insights_fanout"))
 
 
 def bucket_reconciliation(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

@@ -101,7 +101,9 @@ def test_email_escapes_and_lists_paragraphs(frames):
     assert "<b>&</b>" not in html
     assert html.count("<tr><td>") == 3 and "CRITICAL z=13.75" in html
     assert "No spikes detected" in out["Corporate"]["html"]
-    assert reports.MISSING_NARRATIVE in out["Team"]["html"]
+    assert reports.MISSING_NARRATIVE in out["Basic"]["html"]
+    assert reports.MISSING_NARRATIVE not in out["Team"]["html"] and "<p>" not in out["Team"]["html"].split(
+        "</h2>")[1].split("<table>")[0]
 
 
 def test_report_document_layout(frames):
