@@ -88,20 +88,22 @@ def window_sums(rows: DataFrame, year: int, month: int, days: int,
     d = F.col(date_col)
     in_window = (F.year(d) == year) & (F.month(d) == month) & (F.dayofmonth(d) <= days)
     return rows.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(in_window, _masked_value(keys, value))), F.lit(0)).cast("bigint").alias("window_sum")
-    )
+        F.coalesce(F.sum(F.when(in_window, _masked_value(keys, value))), F.lit(0)).cast("bigint").alias("window_sum"),
+        F.count(d).alias("_dated"),
+    ).where(F.col("_dated") > 0).drop("_dated")
 
 
 def _month_window_sums(rows: DataFrame, keys: Sequence[str], as_of: dt.date, windows: list[int],
                        history: int, value: str, date_col: str, with_row_counts: bool = False) -> DataFrame:
-    """Stage 1: per series and months back (NULL when out of range), the sum of each window."""
+    """Stage 1: per series and months back (NULL when out of range), the sum of each window
+    and ``_dated``, the rows with a valid date (rows without one fall in the NULL bucket)."""
     d = F.col(date_col)
     cur = as_of.year * 12 + as_of.month - 1
     back = F.lit(cur) - month_index(F.year(d), F.month(d))
     day = F.dayofmonth(d)
     in_range = (back >= 0) & (back <= history) & (day <= max(windows))
     v = _masked_value(keys, value)
-    aggs = [F.sum(F.when(day <= w, v)).alias(f"s{w}") for w in windows]
+    aggs = [F.sum(F.when(day <= w, v)).alias(f"s{w}") for w in windows] + [F.count(d).alias("_dated")]
     if with_row_counts:
         aggs += [F.count(F.when(day <= w, F.lit(1))).alias(f"n{w}") for w in windows]
     return (
@@ -117,7 +119,8 @@ def mtd_scores(rows: DataFrame, as_of: dt.date | str, keys: Sequence[str] = PROD
                date_col: str = "issue_date") -> DataFrame:
     """Score every series and active window at ``as_of``.
 
-    ``rows`` are counted rows: a non-NULL ``date_col`` and the measure in ``value``.
+    ``rows`` carry the parsed ``date_col`` (NULL when malformed; such rows count for
+    nothing and define no series) and the measure in ``value``.
     Output: ``keys``, ``window_days``, ``current_count``, ``hist_mean``, ``hist_std``,
     ``z_score``, ``pct_above_mean`` (rounded half to even to 2, 2, 2 and 1 decimals)
     and ``is_spike`` (unrounded z >= threshold). A series with a flat or all-zero
@@ -144,7 +147,7 @@ def scores_from_month_sums(stage1: DataFrame, active: Sequence[int], keys: Seque
     """Stage 2 and 3 of the detector: fold the month sums of each series into the current
     sum and exact history moments, then score every active window."""
     kb = F.col("months_back")
-    aggs = []
+    aggs = [F.sum("_dated").alias("_dated")]
     for w in active:
         s = F.col(f"s{w}")
         aggs += [
@@ -153,7 +156,9 @@ def scores_from_month_sums(stage1: DataFrame, active: Sequence[int], keys: Seque
             F.coalesce(F.sum(F.when(kb >= 1, s.cast("decimal(38,0)") * s)),
                        F.lit(0).cast("decimal(38,0)")).alias(f"b{w}"),
         ]
-    per_series = stage1.groupBy(*keys).agg(*aggs)
+    # Series exist through rows with a valid date; the condition is on an aggregate,
+    # so it stays above the aggregation.
+    per_series = stage1.groupBy(*keys).agg(*aggs).where(F.col("_dated") > 0)
     per_window = F.explode(F.array(*[
         F.struct(F.lit(w).alias("w"), F.col(f"c{w}").alias("c"), F.col(f"a{w}").alias("s1"),
                  F.col(f"b{w}").cast("decimal(38,0)").alias("s2"))
@@ -212,9 +217,10 @@ def mtd_scores_with_cutoff(rows: DataFrame, as_of: dt.date | str, included: Colu
               .agg(*[F.sum(F.when(F.col("_day") <= w, F.col("_v"))).alias(f"s{w}") for w in active],
                    *[F.sum(F.when((F.col("_day") <= w) & F.col("_inc"), F.col("_v"))).alias(f"t{w}")
                      for w in active],
-                   F.count_if(F.col("_inc")).alias("_n_inc")))
+                   F.count_if(F.col("_inc") & F.col("_day").isNotNull()).alias("_n_inc"),
+                   F.count(F.col("_day")).alias("_dated")))
     kb = F.col("months_back")
-    aggs = [F.sum("_n_inc").alias("_n_inc")]
+    aggs = [F.sum("_n_inc").alias("_n_inc"), F.sum("_dated").alias("_dated")]
     for w in active:
         for p in ("s", "t"):
             x = F.col(f"{p}{w}")
@@ -224,7 +230,7 @@ def mtd_scores_with_cutoff(rows: DataFrame, as_of: dt.date | str, included: Colu
                 F.coalesce(F.sum(F.when(kb >= 1, x.cast("decimal(38,0)") * x)),
                            F.lit(0).cast("decimal(38,0)")).alias(f"{p}b{w}"),
             ]
-    per_series = stage1.groupBy(*keys).agg(*aggs)
+    per_series = stage1.groupBy(*keys).agg(*aggs).where(F.col("_dated") > 0)
     exploded = per_series.select(*keys, (F.col("_n_inc") > 0).alias("present_then"), F.explode(F.array(*[
         F.struct(F.lit(w).alias("w"),
                  *[F.col(f"{p}{q}{w}").alias(f"{p}{q}") for p in ("s", "t") for q in ("c", "a", "b")])
@@ -250,10 +256,10 @@ def history_matrix(rows: DataFrame, as_of: dt.date | str, keys: Sequence[str] =
     active = active_windows(as_of, tuple(windows))
     stage1 = _month_window_sums(rows, keys, as_of, active, history, value, date_col)
     kb = F.col("months_back")
-    per_series = stage1.groupBy(*keys).agg(*[
+    per_series = stage1.groupBy(*keys).agg(F.sum("_dated").alias("_dated"), *[
         F.map_from_entries(F.collect_list(F.when(kb.isNotNull(), F.struct(kb, F.col(f"s{w}"))))).alias(f"m{w}")
         for w in active
-    ])
+    ]).where(F.col("_dated") > 0)
     periods = [(w, k, *shift_month(as_of.year, as_of.month, k)) for w in active for k in range(history + 1)]
     cells = F.explode(F.array(*[
         F.struct(F.lit(w).alias("window_days"), F.lit(k).alias("months_back"),
@@ -273,7 +279,7 @@ def trailing_baseline(rows: DataFrame, as_of: dt.date | str, keys: Sequence[str]
     active = active_windows(as_of, tuple(windows))
     stage1 = _month_window_sums(rows, keys, as_of, active, history, value, date_col, with_row_counts=True)
     kb = F.col("months_back")
-    aggs = []
+    aggs = [F.sum("_dated").alias("_dated")]
     for w in active:
         s = F.coalesce(F.col(f"s{w}"), F.lit(0))
         hist = kb >= 1
@@ -282,7 +288,7 @@ def trailing_baseline(rows: DataFrame, as_of: dt.date | str, keys: Sequence[str]
             F.sum(F.when(hist, s.cast("decimal(38,0)") * s)).alias(f"b{w}"),
             F.count(F.when(hist & (F.col(f"n{w}") > 0), F.lit(1))).alias(f"r{w}"),
         ]
-    per_series = stage1.groupBy(*keys).agg(*aggs)
+    per_series = stage1.groupBy(*keys).agg(*aggs).where(F.col("_dated") > 0)
     exploded = per_series.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(w).alias("w"), F.coalesce(F.col(f"a{w}"), F.lit(0)).alias("s1"),
                  F.coalesce(F.col(f"b{w}"), F.lit(0)).cast("decimal(38,0)").alias("s2"),

@@ -51,8 +51,10 @@ def monthly_facts(staged: DataFrame, keys: Sequence[str] = PRODUCT_KEYS,
     d = F.col(date_col)
     day = F.dayofmonth(d)
     v = F.col(value).cast("bigint")
+    # Rows with a malformed date form groups with no dated row; they are dropped on an
+    # aggregate condition, which stays above the aggregation, so the date is parsed once.
     grouped = (
-        staged.where(d.isNotNull())
+        staged
         .select(F.year(d).alias("issue_year"), F.month(d).alias("issue_month"), *keys, d.alias("_d"),
                 day.alias("_day"), v.alias("_v"))
         .groupBy("issue_year", "issue_month", *keys)
@@ -62,7 +64,9 @@ def monthly_facts(staged: DataFrame, keys: Sequence[str] = PRODUCT_KEYS,
               for w in BUCKETS],
             F.min("_d").alias("month_start"),
             F.max("_d").alias("month_end_observed"),
+            F.count("_d").alias("_dated"),
         )
+        .where(F.col("_dated") > 0)
     )
     return grouped.select(
         "issue_year", "issue_month",

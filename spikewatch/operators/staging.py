@@ -35,3 +35,15 @@ def counted_rows(daily: DataFrame, date_col: str = "date") -> DataFrame:
     d = parse_iso_date(F.col(date_col))
     others = [c for c in daily.columns if c != date_col]
     return daily.select(d.alias("issue_date"), *others).where(F.col("issue_date").isNotNull())
+
+
+def dated_rows(daily: DataFrame, date_col: str = "date") -> DataFrame:
+    """All rows with ``issue_date`` parsed (NULL when malformed), without filtering.
+
+    Aggregating jobs take these and drop groups without a valid date after aggregating,
+    so the date is parsed once per row; a row filter would be pushed below the parse and
+    evaluate it twice.
+    """
+    d = parse_iso_date(F.col(date_col))
+    others = [c for c in daily.columns if c != date_col]
+    return daily.select(d.alias("issue_date"), *others)

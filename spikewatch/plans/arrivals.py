@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions.dates import as_date, utc_date, utc_timestamp_lit
 from spikewatch.operators import dedup
 from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores, mtd_scores_with_cutoff
-from spikewatch.operators.staging import counted_rows
+from spikewatch.operators.staging import counted_rows, dated_rows
 from spikewatch.plans.defaults import DEFAULT_AS_OF, DEFAULT_KNOWN_AT
 from spikewatch.plans.events import merge_into_state
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, mtd_scores_sql
@@ -41,7 +41,7 @@ def point_in_time_scores(spark: SparkSession, tables_dir: str, as_of: dt.date |
     The load-time bound is a plain comparison on ``loaded_at``, so it reaches the scan.
     """
     daily = read_daily(spark, tables_dir).where(F.col("loaded_at") <= utc_timestamp_lit(known_at))
-    return mtd_scores(counted_rows(daily), as_of, PRODUCT_KEYS, threshold=threshold)
+    return mtd_scores(dated_rows(daily), as_of, PRODUCT_KEYS, threshold=threshold)
 
 
 def late_row_score_drift(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -51,7 +51,7 @@ def late_row_score_drift(spark: SparkSession, tables_dir: str, as_of: dt.date |
 
     Every series scored at the cut-off is also scored on all rows, so a missing side is
     always the cut-off side (a series first seen in late rows)."""
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     both = mtd_scores_with_cutoff(rows, as_of, F.col("loaded_at") <= utc_timestamp_lit(known_at), PRODUCT_KEYS)
     changed = (~F.col("current_count_then").eqNullSafe(F.col("current_count_now"))
                | ~F.col("is_spike_then").eqNullSafe(F.col("is_spike_now")))

@@ -75,9 +75,9 @@ def build_insights(spark: SparkSession, tables_dir: str, as_of: dt.date | str =
     if scores is None:
         scores = marts.scores_from_facts(facts, d, PRODUCT_KEYS)
         if scores is None:
-            from spikewatch.operators.staging import counted_rows
+            from spikewatch.operators.staging import dated_rows
 
-            scores = mtd_scores(counted_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
+            scores = mtd_scores(dated_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
         scores = storage.write_table(scores.select(*score_columns(PRODUCT_KEYS)), f"{root}/mtd_scores")
     ins = marts.insights(facts, scores, d, PRODUCT_KEYS, window=window)
     return storage.write_table(ins, out_dir or f"{root}/insights")
@@ -112,10 +112,10 @@ def insights_fanout_check(spark: SparkSession, tables_dir: str, as_of: dt.date |
 
 def bucket_reconciliation(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Each score's current count against the matching day bucket of the current month's facts."""
-    from spikewatch.operators.staging import counted_rows
+    from spikewatch.operators.staging import dated_rows
 
     d = as_date(as_of)
-    scores = mtd_scores(counted_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
+    scores = mtd_scores(dated_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
     return marts.bucket_reconciliation(scores, facts_frame(spark, tables_dir), d)
 
 

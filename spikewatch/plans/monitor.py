@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions.dates import as_date
 from spikewatch.operators import detect
 from spikewatch.operators.detect import ACCOUNT_KEYS, PRODUCT_KEYS, score_columns
-from spikewatch.operators.staging import counted_rows
+from spikewatch.operators.staging import counted_rows, dated_rows
 from spikewatch.plans.defaults import DEFAULT_AS_OF
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, mtd_scores_sql
 from spikewatch.sources import storage
@@ -20,7 +20,7 @@ from spikewatch.sources.tables import read_daily
 def daily_scores(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                  threshold: float = detect.DEFAULT_THRESHOLD) -> DataFrame:
     """Lazy product x issue-type scores at ``as_of`` (not written)."""
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     return detect.mtd_scores(rows, as_of, PRODUCT_KEYS, threshold=threshold)
 
 
@@ -44,7 +44,7 @@ def mtd_spike_monitor_by_account(spark: SparkSession, tables_dir: str, as_of: dt
     """The detector with each account's product and issue type as its own series;
     writes the per-account score table."""
     as_of = as_date(as_of)
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     scores = detect.mtd_scores(rows, as_of, ACCOUNT_KEYS, threshold=threshold)
     path = out_dir or storage.job_dir(spark, "mtd_scores_by_account", tables_dir, as_of, threshold)
     return storage.write_table(scores.select(*score_columns(ACCOUNT_KEYS)), path)
@@ -53,7 +53,7 @@ def mtd_spike_monitor_by_account(spark: SparkSession, tables_dir: str, as_of: dt
 def account_scores(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                    threshold: float = detect.DEFAULT_THRESHOLD) -> DataFrame:
     """Lazy per-account scores at ``as_of``."""
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     return detect.mtd_scores(rows, as_of, ACCOUNT_KEYS, threshold=threshold)
 
 
@@ -72,21 +72,21 @@ def normal_scores(spark: SparkSession, tables_dir: str, as_of: dt.date | str = D
 def history_matrix(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                    history: int = 18) -> DataFrame:
     """Dense series x window x month grid of month-to-date sums, absent cells 0."""
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     return detect.history_matrix(rows, as_of, PRODUCT_KEYS, history=history)
 
 
 def trailing_baseline(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                       history: int = 18) -> DataFrame:
     """Per series and active window, unrounded mean and sample std of the zero-filled history."""
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     return detect.trailing_baseline(rows, as_of, PRODUCT_KEYS, history=history)
 
 
 def mtd_window_sums(spark: SparkSession, tables_dir: str, year: int = 2025, month: int = 6,
                     days: int = 14) -> DataFrame:
     """Per series seen anywhere in the feed, the sum over days 1..days of one month (0 if none)."""
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     return detect.window_sums(rows, year, month, days, PRODUCT_KEYS)
 
 

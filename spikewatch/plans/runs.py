@@ -12,7 +12,7 @@ from spikewatch.functions.dates import as_date, last_day_of_previous_month
 from spikewatch.operators import marts as mart_ops
 from spikewatch.operators import reports as report_ops
 from spikewatch.operators.detect import PRODUCT_KEYS, moments_to_scores, mtd_scores, score_columns
-from spikewatch.operators.staging import counted_rows
+from spikewatch.operators.staging import dated_rows
 from spikewatch.operators.windows import DEFAULT_HISTORY, DEFAULT_WINDOWS
 from spikewatch.plans import marts, reports
 from spikewatch.plans.defaults import ALL_PRODUCTS, DEFAULT_AS_OF
@@ -24,7 +24,7 @@ def _scores_for(spark: SparkSession, tables_dir: str, facts: DataFrame, as_of: d
     """Scores read off the written facts when the windows are fact buckets, else from the feed."""
     scores = mart_ops.scores_from_facts(facts, as_of, PRODUCT_KEYS)
     if scores is None:
-        scores = mtd_scores(counted_rows(read_daily(spark, tables_dir)), as_of, PRODUCT_KEYS)
+        scores = mtd_scores(dated_rows(read_daily(spark, tables_dir)), as_of, PRODUCT_KEYS)
     return scores.select(*score_columns(PRODUCT_KEYS))
 
 
@@ -129,11 +129,11 @@ def spike_history_backfill(spark: SparkSession, tables_dir: str, out_dir: str |
     cols = ["as_of", *score_columns(PRODUCT_KEYS)]
     if last is None:
         return storage.write_table(spark.createDataFrame([], mtd_scores(
-            counted_rows(read_daily(spark, tables_dir)), DEFAULT_AS_OF).withColumn("as_of", F.lit(DEFAULT_AS_OF))
+            dated_rows(read_daily(spark, tables_dir)), DEFAULT_AS_OF).withColumn("as_of", F.lit(DEFAULT_AS_OF))
             .select(*cols).schema), f"{root}/history")
     hist = history_scores(facts, last).select(*cols)
     if last.day < min(DEFAULT_WINDOWS):
-        tail = mtd_scores(counted_rows(read_daily(spark, tables_dir)), last, PRODUCT_KEYS)
+        tail = mtd_scores(dated_rows(read_daily(spark, tables_dir)), last, PRODUCT_KEYS)
         hist = hist.where(F.col("as_of") != F.lit(last)).unionByName(
             tail.withColumn("as_of", F.lit(last)).select(*cols))
     return storage.write_table(hist, f"{root}/history", partition_by=["as_of"])
@@ -145,6 +145,6 @@ def score_table_reload(spark: SparkSession, tables_dir: str, as_of: dt.date | st
     nine declared columns; a missing table reads as no scores."""
     d = as_date(as_of)
     path = out_dir or storage.job_dir(spark, "score_csv", tables_dir, d)
-    files.write_csv(mtd_scores(counted_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
+    files.write_csv(mtd_scores(dated_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
                     .select(*score_columns(PRODUCT_KEYS)), path)
     return files.read_scores(spark, path, missing_ok=True)
