@@ -52,7 +52,7 @@ def issue_event_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def _event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated events as counted rows: UTC issue date, keys and a count of one."""
-    latest = dedup.latest_events(read_events(spark, tables_dir))
+    latest = dedup.latest_event_keys(read_events(spark, tables_dir))
     return latest.select(utc_date("opened_at").alias("issue_date"), "account_id", "product", "issue_type",
                          F.lit(1).alias("issue_count"))
 
