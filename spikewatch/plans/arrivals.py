@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch.functions.dates import as_date, utc_date, utc_timestamp_lit
+from spikewatch.functions.dates import utc_date, utc_timestamp_lit
 from spikewatch.operators import dedup
 from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores, mtd_scores_with_cutoff
 from spikewatch.operators.staging import counted_rows, dated_rows

@@ -16,19 +16,22 @@ _SUBDIR = "spikewatch"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and stream checkpoints."""
+    """The shared folder for written tables and stream checkpoints.
+
+    It must be stable across sessions, so that a restarted stream finds its checkpoint:
+    the configured ``spark.checkpoint.dir``, else a folder under the SQL warehouse. The
+    context's checkpoint folder (used by ``DataFrame.checkpoint``) is set to it when the
+    session has none.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + _SUBDIR + "-checkpoints"
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+    try:
+        sc = spark.sparkContext
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+    except Exception:
+        pass
     return root.rstrip("/")
 
 
