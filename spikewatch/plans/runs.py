@@ -16,6 +16,7 @@ from spikewatch.operators.staging import dated_rows
 from spikewatch.operators.windows import DEFAULT_HISTORY, DEFAULT_WINDOWS
 from spikewatch.plans import marts, reports
 from spikewatch.plans.defaults import ALL_PRODUCTS, DEFAULT_AS_OF
+from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, half_even, mtd_scores_sql
 from spikewatch.sources import files, storage
 from spikewatch.sources.tables import read_daily, read_table
 
@@ -148,3 +149,63 @@ def score_table_reload(spark: SparkSession, tables_dir: str, as_of: dt.date | st
     files.write_csv(mtd_scores(dated_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
                     .select(*score_columns(PRODUCT_KEYS)), path)
     return files.read_scores(spark, path, missing_ok=True)
+
+
+# DuckDB references: every month's scores by a dense grid per as_of.
+SPIKE_HISTORY_CTE = f"""{COUNTED_DAILY_CTE},
+last_day AS (SELECT max(d) AS last_d FROM counted),
+asofs AS (
+    SELECT DISTINCT CAST(least(CAST(date_trunc('month', d) AS DATE) + 27, last_d) AS DATE) AS as_of
+    FROM counted, last_day
+),
+wins AS (
+    SELECT a.as_of, w FROM asofs a, (VALUES (7), (14), (21), (28)) t(w) WHERE w <= day(a.as_of)
+    UNION ALL SELECT as_of, day(as_of) FROM asofs WHERE day(as_of) < 7
+),
+firsts AS (SELECT product, issue_type, min(d) AS first_d FROM counted GROUP BY ALL),
+series AS (SELECT a.as_of, f.product, f.issue_type FROM asofs a JOIN firsts f ON f.first_d <= a.as_of),
+months AS (
+    SELECT a.as_of, k, CAST(date_trunc('month', a.as_of) - to_months(k) AS DATE) AS m
+    FROM asofs a, range(0, 19) t(k)
+),
+sums AS (
+    SELECT mo.as_of, c.product, c.issue_type, w.w, mo.k, sum(c.issue_count) AS x
+    FROM counted c
+    JOIN months mo ON CAST(date_trunc('month', c.d) AS DATE) = mo.m AND c.d <= mo.as_of
+    JOIN wins w ON w.as_of = mo.as_of AND day(c.d) <= w.w
+    GROUP BY ALL
+),
+grid AS (
+    SELECT s.as_of, s.product, s.issue_type, w.w, mo.k, COALESCE(x.x, 0) AS x
+    FROM series s JOIN wins w ON w.as_of = s.as_of JOIN months mo ON mo.as_of = s.as_of
+    LEFT JOIN sums x ON x.as_of = s.as_of AND x.product = s.product AND x.issue_type = s.issue_type
+         AND x.w = w.w AND x.k = mo.k
+),
+stats AS (
+    SELECT as_of, product, issue_type, w,
+           sum(x) FILTER (WHERE k = 0) AS cur, sum(x) FILTER (WHERE k > 0) AS s1,
+           sum(CAST(x AS HUGEINT) * x) FILTER (WHERE k > 0) AS s2
+    FROM grid GROUP BY ALL
+),
+moments AS (
+    SELECT *, CAST(s1 AS DOUBLE) / 18 AS mean,
+           sqrt(greatest(CAST(18 * s2 - s1 * s1 AS DOUBLE), 0) / 306) AS std
+    FROM stats
+),
+zs AS (
+    SELECT *, CASE WHEN std > 0 THEN (cur - mean) / std ELSE 0.0 END AS z,
+              CASE WHEN mean > 0 THEN (cur - mean) / mean * 100 ELSE 0.0 END AS pct
+    FROM moments
+),
+history AS (
+    SELECT as_of, product, issue_type, CAST(w AS INTEGER) AS window_days, CAST(cur AS BIGINT) AS current_count,
+           {half_even('mean', 2)} AS hist_mean, {half_even('std', 2)} AS hist_std,
+           {half_even('z', 2)} AS z_score, {half_even('pct', 1)} AS pct_above_mean, z >= 2.0 AS is_spike
+    FROM zs
+)"""
+
+SPIKE_HISTORY_SQL = f"WITH {SPIKE_HISTORY_CTE}\nSELECT * FROM history"
+
+SCORE_TABLE_RELOAD_SQL = f"""WITH {COUNTED_DAILY_CTE},
+{mtd_scores_sql(DEFAULT_AS_OF.isoformat(), PRODUCT_KEYS)}
+SELECT * FROM scores"""

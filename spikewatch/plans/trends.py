@@ -9,6 +9,7 @@ from spikewatch.operators.detect import PRODUCT_KEYS
 from spikewatch.operators.staging import counted_rows
 from spikewatch.plans import runs
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE
+from spikewatch.plans.runs import SPIKE_HISTORY_CTE
 from spikewatch.sources.tables import read_daily
 
 
@@ -75,3 +76,26 @@ SELECT product, issue_type, min(d) AS first_date, max(d) AS last_date, count(*)
        CAST(max(d) - min(d) + 1 - count(*) AS BIGINT) AS missing_days,
        CAST(COALESCE(max(gap), 0) AS INTEGER) AS longest_gap_days
 FROM gaps GROUP BY product, issue_type"""
+
+SPIKE_PERSISTENCE_SQL = f"""WITH {SPIKE_HISTORY_CTE},
+latest AS (SELECT max(as_of) AS latest_as_of FROM history),
+per AS (
+    SELECT product, issue_type, window_days, count(*) AS months_scored,
+           count(*) FILTER (WHERE is_spike) AS flagged_months, max(as_of) AS series_latest,
+           max(as_of) FILTER (WHERE NOT is_spike) AS last_clear,
+           max(as_of) FILTER (WHERE is_spike) AS last_flagged_as_of
+    FROM history GROUP BY ALL
+),
+tails AS (
+    SELECT p.product, p.issue_type, p.window_days,
+           count(h.as_of) FILTER (WHERE h.is_spike AND (p.last_clear IS NULL OR h.as_of > p.last_clear)) AS tail
+    FROM per p JOIN history h ON h.product IS NOT DISTINCT FROM p.product
+         AND h.issue_type IS NOT DISTINCT FROM p.issue_type AND h.window_days = p.window_days
+    GROUP BY ALL
+)
+SELECT p.product, p.issue_type, p.window_days, p.months_scored, p.flagged_months,
+       CAST(CASE WHEN p.series_latest = l.latest_as_of THEN t.tail ELSE 0 END AS BIGINT) AS current_streak,
+       p.last_flagged_as_of, l.latest_as_of
+FROM per p, latest l, tails t
+WHERE t.product IS NOT DISTINCT FROM p.product AND t.issue_type IS NOT DISTINCT FROM p.issue_type
+  AND t.window_days = p.window_days"""

@@ -9,7 +9,7 @@ import pytest
 from conftest import tables
 from oracle import assert_same
 
-from spikewatch.plans import accounts, arrivals, events, marts, monitor, quality, reports, scenarios
+from spikewatch.plans import accounts, arrivals, events, marts, monitor, quality, reports, runs, scenarios, trends
 from spikewatch.streaming import event_counts, monthly_facts, spike_monitor
 
 CHECKS = [
@@ -63,6 +63,10 @@ CHECKS = [
     (reports.report_body_extract, reports.REPORT_BODY_EXTRACT_SQL),
     (reports.latest_report_narratives, reports.LATEST_REPORT_NARRATIVES_SQL),
     (reports.narrative_paragraphs, reports.NARRATIVE_PARAGRAPHS_SQL),
+    (runs.spike_history_backfill, runs.SPIKE_HISTORY_SQL),
+    (runs.score_table_reload, runs.SCORE_TABLE_RELOAD_SQL),
+    (trends.spike_persistence, trends.SPIKE_PERSISTENCE_SQL),
+    (trends.series_gap_report, trends.SERIES_GAP_REPORT_SQL),
     (event_counts.streaming_event_counts, events.DAILY_COUNTS_FROM_EVENTS_SQL),
     (monthly_facts.streaming_monthly_facts, marts.MONTHLY_FACTS_SQL),
     (spike_monitor.streaming_spike_monitor, monitor.MTD_SCORES_SQL),
