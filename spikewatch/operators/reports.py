@@ -180,11 +180,11 @@ def briefing_context(grouped: DataFrame, normals: DataFrame, as_of: dt.date | st
         F.coalesce(F.col("_normals"), F.array().cast(nl.schema["_normals"].dataType)),
         lambda e: F.concat(F.lit("- "), e["product"], F.lit(" / "), e["issue_type"], F.lit(": "),
                            int_text(e["current_count"]), F.lit(f" issues in first {widest} days (within normal range)")))
-    head = f"Today is {d.isoformat()}. We are {d.day} days into the month.\n\nSPIKES DETECTED:\n"
+    head = f"Run date {d.isoformat()}, day {d.day} of the month.\n\nSeries above their spike threshold:\n"
     spikes_text = F.when(F.size("spike_lines") > 0, F.array_join("spike_lines", "\n")).otherwise(
         F.lit(NO_SPIKES_SENTENCE))
     context = F.concat(F.lit(head), spikes_text,
-                       F.lit("\n\nFOR CONTEXT — top-volume categories currently within normal range:\n"),
+                       F.lit("\n\nLargest series still within their usual range:\n"),
                        F.array_join("normal_lines", "\n"))
     return (j.select("report_group", spike_lines.alias("spike_lines"), normal_lines.alias("normal_lines"))
             .select("report_group", "spike_lines", "normal_lines", context.alias("context")))
@@ -223,7 +223,7 @@ def chat_payloads(grouped: DataFrame, as_of: dt.date | str) -> DataFrame:
     n = F.col("spike_count")
     spikes_text = F.when(n > 0, F.concat(F.lit("*"), n.cast("string"), F.lit(" spike(s) detected this month:*\n\n"),
                                          F.array_join(entries, "\n"))).otherwise(
-        F.lit("✅  *No spikes detected.* All product/issue combinations are within normal historical ranges."))
+        F.lit("✅ *No spikes detected.* Every series is within its usual range for this point of the month."))
     blocks = F.array(
         _block("header", F.lit(f"📋 {TITLE_PREFIX}{english_long_date(d)}"), "plain_text", True),
         _block("context", element=F.lit(f"Day *{d.day}* of month  |  Automated month-to-date report")),
@@ -261,7 +261,7 @@ def email_html(grouped: DataFrame, as_of: dt.date | str, with_as_of: bool = Fals
         severity_color(e["z_score"]), F.lit('">'), severity_label(e["z_score"]), F.lit(" z="),
         num_text(e["z_score"]), F.lit("</td></tr>")))
     table_rows = F.when(n > 0, F.array_join(rows, "\n")).otherwise(
-        F.lit('<tr><td colspan="6">✅ No spikes detected — all categories within normal range</td></tr>'))
+        F.lit('<tr><td colspan="6">✅ No spikes detected: every series is within its usual range.</td></tr>'))
     status = status_text(n)
     color = F.when(n > 0, F.lit(SPIKE_STATUS_COLOR)).otherwise(F.lit(CLEAR_STATUS_COLOR))
     html = F.concat(

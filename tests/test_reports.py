@@ -157,6 +157,6 @@ def test_briefing_context_lists_lines(frames):
     out = {r["report_group"]: r for r in reports.briefing_context(grouped, normals, AS_OF).collect()}
     ctx = out[ALL_PRODUCTS]
     assert ctx["normal_lines"][0] == "- Growth / Setup: 12000000 issues in first 21 days (within normal range)"
-    assert "2025-06-24" in ctx["context"] and "24 days" in ctx["context"]
+    assert "2025-06-24" in ctx["context"] and "day 24 " in ctx["context"]
     assert out["Corporate"]["spike_lines"] == []
     assert reports.NO_SPIKES_SENTENCE in out["Corporate"]["context"]
