@@ -88,16 +88,21 @@ def event_arrival_delays(spark: SparkSession, tables_dir: str, lag_hours: int =
                  F.floor(F.max("_delay") / F.lit(MICROS_PER_HOUR)).cast("bigint").alias("max_delay_hours")))
 
 
-def approx_distinct_accounts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_accounts(spark: SparkSession, tables_dir: str, lg_config_k: int = 12) -> DataFrame:
     """Per month and key of the issue log: an estimate of distinct accounts and the exact
-    row count. The HyperLogLog++ sketches merge map-side, so no (group, account) pairs
-    are shuffled."""
+    row count.
+
+    DataSketches HLL sketches merge map-side, so no (group, account) pairs are shuffled.
+    Small groups stay in the sketch's exact coupon list or set, so they are counted
+    exactly; large groups use a dense sketch of 2^lg_config_k buckets (about 1.6% relative
+    standard error at the default 12, and a few kilobytes per group).
+    """
     ev = read_events(spark, tables_dir)
     d = utc_date("opened_at")
     return (ev.select(F.year(d).alias("issue_year"), F.month(d).alias("issue_month"), "product", "issue_type",
                       "account_id")
             .groupBy("issue_year", "issue_month", "product", "issue_type")
-            .agg(F.approx_count_distinct("account_id", rsd).alias("accounts_approx"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_config_k)).alias("accounts_approx"),
                  F.count(F.lit(1)).alias("issues")))
 
 
