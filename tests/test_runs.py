@@ -52,3 +52,14 @@ def test_score_table_round_trip_and_missing_table(spark, scratch_dir):
     assert normalized(back.collect()) == normalized(direct.collect())
     missing = files.read_scores(spark, scratch_dir + "/nothing-here", missing_ok=True)
     assert missing.count() == 0 and missing.columns == back.columns
+
+
+def test_weekly_run_early_in_month_scores_from_the_feed(spark, scratch_dir):
+    d = tables("sf0.01")
+    run_date = dt.date(2025, 6, 2)
+    got = {r["report_group"]: r["payload"] for r in
+           runs.weekly_monitor_run(spark, d, run_date, out_dir=scratch_dir).collect()}
+    want = {r["report_group"]: r["payload"] for r in reports.chat_alert_payloads(spark, d, run_date).collect()}
+    assert got == want
+    scores = spark.read.parquet(scratch_dir + "/mtd_scores")
+    assert {r["window_days"] for r in scores.select("window_days").distinct().collect()} == {2}
