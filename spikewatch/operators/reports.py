@@ -36,6 +36,7 @@ NO_SPIKES_LINE = "No spikes detected."
 NO_SPIKES_SENTENCE = "No statistically significant spikes detected this month."
 SUBJECT_PREFIX = "Compliance Monthly Report — "
 MISSING_NARRATIVE = "No analyst narrative was provided for this report group."
+# Body given for a saved document whose text is missing, as the notifier jobs expect it.
 MISSING_DOCUMENT_BODY = "No narrative found — run monitor.py first."
 LEGEND = "🔴 z ≥ 5  |  🟠 z ≥ 3  |  🟡 z ≥ 2"
 
