@@ -135,10 +135,13 @@ def quarantine_reasons(daily: DataFrame, products: DataFrame, issue_types: DataF
 
 
 def series_inventory(rows: DataFrame, keys: Sequence[str], date_col: str = "issue_date") -> DataFrame:
-    """Per series: counted rows, exact distinct accounts, first and last dates."""
+    """Per series: rows with a valid date, exact distinct accounts among them, first and
+    last dates. Rows may carry NULL dates; series without a dated row are dropped on an
+    aggregate condition, so the date is parsed once per row."""
+    d = F.col(date_col)
     return rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("account_id").alias("accounts"),
-        F.min(date_col).alias("first_date"),
-        F.max(date_col).alias("last_date"),
-    )
+        F.count(d).alias("row_count"),
+        F.count_distinct(F.when(d.isNotNull(), F.col("account_id"))).alias("accounts"),
+        F.min(d).alias("first_date"),
+        F.max(d).alias("last_date"),
+    ).where(F.col("row_count") > 0)

@@ -23,15 +23,17 @@ UPSERT_KEYS = ["issue_date", "account_id", "product", "issue_type"]
 def late_arrival_report(spark: SparkSession, tables_dir: str, lag_days: int = 2) -> DataFrame:
     """Per month of the row dates: rows, late rows (loaded more than ``lag_days`` days after
     their date, by UTC load date), the largest delay and the last load time."""
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     delay = F.datediff(utc_date("loaded_at"), F.col("issue_date"))
+    # Malformed dates fall in the NULL month, dropped on an aggregate condition (parse once).
     return (rows.select(F.year("issue_date").alias("issue_year"), F.month("issue_date").alias("issue_month"),
-                        delay.alias("_delay"), "loaded_at")
+                        "issue_date", delay.alias("_delay"), "loaded_at")
             .groupBy("issue_year", "issue_month")
-            .agg(F.count(F.lit(1)).alias("rows"),
+            .agg(F.count("issue_date").alias("rows"),
                  F.count_if(F.col("_delay") > lag_days).alias("late_rows"),
                  F.max("_delay").cast("int").alias("max_delay_days"),
-                 F.max("loaded_at").alias("last_loaded_at")))
+                 F.max("loaded_at").alias("last_loaded_at"))
+            .where(F.col("rows") > 0))
 
 
 def point_in_time_scores(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,

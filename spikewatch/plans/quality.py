@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spikewatch.functions.dates import as_date, month_index
 from spikewatch.operators import quality
 from spikewatch.operators.detect import PRODUCT_KEYS
-from spikewatch.operators.staging import counted_rows, stage_daily
+from spikewatch.operators.staging import dated_rows, stage_daily
 from spikewatch.plans.defaults import DEFAULT_AS_OF
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE
 from spikewatch.sources import storage
@@ -131,7 +131,7 @@ def daily_issues_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every product and issue-type series with its row count, accounts and date range."""
-    return quality.series_inventory(counted_rows(read_daily(spark, tables_dir)), PRODUCT_KEYS)
+    return quality.series_inventory(dated_rows(read_daily(spark, tables_dir)), PRODUCT_KEYS)
 
 
 def series_lifecycle(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -139,7 +139,7 @@ def series_lifecycle(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     """Each series at ``as_of``: active, new (rows now, none in the history months) or
     dormant (no rows now or in the history months)."""
     d = as_date(as_of)
-    rows = counted_rows(read_daily(spark, tables_dir))
+    rows = dated_rows(read_daily(spark, tables_dir))
     dd = F.col("issue_date")
     back = F.lit(d.year * 12 + d.month - 1) - month_index(F.year(dd), F.month(dd))
     current = (back == 0) & (dd <= F.lit(d))
@@ -148,7 +148,8 @@ def series_lifecycle(spark: SparkSession, tables_dir: str, as_of: dt.date | str
         F.count_distinct(F.when((back >= 1) & (back <= history), back)).cast("int").alias("history_months"),
         F.min(dd).alias("first_date"),
         F.max(dd).alias("last_date"),
-    )
+        F.count(dd).alias("_dated"),
+    ).where(F.col("_dated") > 0)
     status = (F.when((F.col("current_rows") == 0) & (F.col("history_months") == 0), F.lit("dormant"))
               .when((F.col("current_rows") > 0) & (F.col("history_months") == 0), F.lit("new"))
               .otherwise(F.lit("active")))
