@@ -73,3 +73,30 @@ ranked AS (
 SELECT r.account_rank, r.account_id, a.account_name, r.spiking_series, r.top_z
 FROM ranked r LEFT JOIN accounts a ON a.account_id = r.account_id
 WHERE r.account_rank <= 20"""
+
+
+def account_monthly_insights(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                             out_dir: str | None = None) -> DataFrame:
+    """The insights mart per account, product and issue type: monthly facts with each
+    series' baseline over its other months, the current month's scores per window and the
+    spike and above-one-deviation flags, for account-team dashboards.
+
+    The feed is scanned once for the per-account facts; scores are read off their buckets
+    (or from the feed early in a month, when a window is not a bucket).
+    """
+    from spikewatch.functions.dates import as_date
+    from spikewatch.operators import marts as mart_ops
+    from spikewatch.operators.detect import mtd_scores
+    from spikewatch.operators.staging import dated_rows, stage_daily
+    from spikewatch.sources import storage
+    from spikewatch.sources.tables import read_daily
+
+    d = as_date(as_of)
+    root = out_dir or storage.job_dir(spark, "account_insights", tables_dir, d)
+    facts = storage.write_table(mart_ops.monthly_facts(stage_daily(read_daily(spark, tables_dir)), ACCOUNT_KEYS),
+                                f"{root}/monthly_facts")
+    scores = mart_ops.scores_from_facts(facts, d, ACCOUNT_KEYS)
+    if scores is None:
+        scores = mtd_scores(dated_rows(read_daily(spark, tables_dir)), d, ACCOUNT_KEYS)
+    scores = storage.write_table(scores, f"{root}/mtd_scores")
+    return storage.write_table(mart_ops.insights(facts, scores, d, ACCOUNT_KEYS), f"{root}/insights")

@@ -44,3 +44,27 @@ def test_persistence_streaks(spark):
 def test_spike_persistence_runs_on_tables(spark):
     out = trends.spike_persistence(spark, tables("sf0.01")).collect()
     assert out and all(r["current_streak"] <= r["flagged_months"] <= r["months_scored"] for r in out)
+
+
+def test_account_insights_equal_insights_of_each_account_alone(spark):
+    from pyspark.sql import functions as F
+
+    from spikewatch.operators import marts as mart_ops
+    from spikewatch.operators.detect import mtd_scores
+    from spikewatch.operators.staging import dated_rows, stage_daily
+    from spikewatch.plans import accounts
+    from spikewatch.sources.tables import read_daily
+
+    d = tables("sf0.01")
+    out = accounts.account_monthly_insights(spark, d)
+    daily = read_daily(spark, d)
+    top = [r[0] for r in daily.groupBy("account_id").count().orderBy(F.desc("count"), "account_id").limit(2)
+           .collect()]
+    cols = [c for c in out.columns if c != "account_id"]
+    for acc in top:
+        mine = daily.where(F.col("account_id") == acc)
+        facts = mart_ops.monthly_facts(stage_daily(mine))
+        alone = mart_ops.insights(facts, mtd_scores(dated_rows(mine), "2025-06-24"), "2025-06-24")
+        got = sorted(map(tuple, out.where(F.col("account_id") == acc).select(*cols).collect()), key=repr)
+        want = sorted(map(tuple, alone.select(*cols).collect()), key=repr)
+        assert got == want
