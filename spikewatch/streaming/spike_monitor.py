@@ -5,44 +5,54 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date
-from spikewatch.operators.detect import PRODUCT_KEYS, month_window_sums, score_columns, scores_from_month_sums
+from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores, score_columns
 from spikewatch.operators.staging import counted_rows
-from spikewatch.operators.windows import active_windows
 from spikewatch.plans.defaults import DEFAULT_AS_OF
 from spikewatch.sources import storage
 from spikewatch.streaming import common
 
+DAY_KEYS = [*PRODUCT_KEYS, "issue_date"]
+
+
+def _day_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*DAY_KEYS).agg(F.sum(F.col("issue_count").cast("bigint")).alias("issue_count"))
+
+
+def current_scores(spark: SparkSession, root: str, as_of: dt.date, schema) -> DataFrame:
+    """Scores at ``as_of`` from the latest stored daily sums."""
+    log = common.read_log(spark, f"{root}/day_sums_log", schema) or common.empty_log(spark, schema)
+    days = common.latest_by_key(log, DAY_KEYS)
+    return mtd_scores(days, as_of, PRODUCT_KEYS).select(*score_columns(PRODUCT_KEYS))
+
 
 def run(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str = DEFAULT_AS_OF,
         files_per_trigger: int = 1) -> DataFrame:
-    """Stream the daily feed into per-series month-window sums (the detector's first
-    stage, kept as streaming state) and, after every micro-batch, rebuild the score
-    table from the latest sums. The sums table has at most history + 2 rows per series,
-    so rescoring it per batch stays small whatever the feed's size."""
+    """Stream the daily feed into per-series daily sums and, after every micro-batch,
+    rewrite the score table for ``as_of`` from them.
+
+    The streaming state (one sum per series and calendar day) does not depend on
+    ``as_of``, so one stream serves every run date, and it is bounded by series x days,
+    not by the feed's size. Summed days stand in for rows in the detector: sums add, and
+    a series exists through any dated row.
+    """
     d = as_date(as_of)
-    active = active_windows(d)
     rows = counted_rows(common.read_stream(spark, source_dir, "daily_issues", files_per_trigger))
-    sums = month_window_sums(rows, d, PRODUCT_KEYS)
+    sums = _day_sums(rows)
     schema = sums.schema
-    keys = [*PRODUCT_KEYS, "months_back"]
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, f"{root}/sums_log", batch_id)
-        current = common.latest_by_key(common.read_log(spark, f"{root}/sums_log", schema), keys)
-        scores = scores_from_month_sums(current, active, PRODUCT_KEYS).select(*score_columns(PRODUCT_KEYS))
-        storage.write_table(scores, f"{root}/scores")
+        common.write_batch(batch, f"{root}/day_sums_log", batch_id)
+        storage.write_table(current_scores(spark, root, d, schema), f"{root}/scores/as_of={d.isoformat()}")
 
     common.run_available(sums.writeStream.outputMode("update").foreachBatch(common.foreach_batch(refresh)),
                          f"{root}/checkpoint")
-    log = common.read_log(spark, f"{root}/sums_log", schema) or common.empty_log(spark, schema)
-    return scores_from_month_sums(common.latest_by_key(log, keys), active, PRODUCT_KEYS) \
-        .select(*score_columns(PRODUCT_KEYS))
+    return current_scores(spark, root, d, schema)
 
 
 def streaming_spike_monitor(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Refresh the month-to-date scores while daily rows stream in, across restarts."""
-    d = as_date(as_of)
-    root = storage.job_dir(spark, "stream_spike_monitor", tables_dir, d, common.STATE_VERSION)
-    return run(spark, tables_dir, root, d)
+    root = storage.job_dir(spark, "stream_spike_monitor", tables_dir, common.STATE_VERSION)
+    return run(spark, tables_dir, root, as_of)

@@ -66,3 +66,15 @@ def test_restart_and_rerun_match_batch(spark, scratch_dir, job):
     want = normalized(expected.collect())
     assert first == want
     assert again == want
+
+
+def test_one_stream_serves_any_run_date(spark, scratch_dir):
+    d = tables("sf0.01")
+    live, out = os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "out")
+    os.makedirs(live)
+    _split(os.path.join(d, "daily_issues.parquet"), live, "daily_issues", 2)
+    spike_monitor.run(spark, live, out, "2025-06-24")
+    for as_of in ("2025-05-31", "2025-06-03"):
+        got = normalized(spike_monitor.run(spark, live, out, as_of).collect())
+        want = normalized(mtd_scores(counted_rows(read_daily(spark, d)), as_of, PRODUCT_KEYS).collect())
+        assert got == want
