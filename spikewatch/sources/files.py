@@ -44,3 +44,15 @@ def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: s
         if not missing_ok:
             raise
         return spark.createDataFrame([], SCORE_SCHEMA)
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Saved text documents, one row per file: its path and its whole text.
+
+    Partition folders written by the document job (``report_group=...``) come back as a
+    ``report_group`` column.
+    """
+    from pyspark.sql import functions as F
+
+    return spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file"), "*").withColumnRenamed("value", "text")

@@ -160,3 +160,23 @@ def test_briefing_context_lists_lines(frames):
     assert "2025-06-24" in ctx["context"] and "day 24 " in ctx["context"]
     assert out["Corporate"]["spike_lines"] == []
     assert reports.NO_SPIKES_SENTENCE in out["Corporate"]["context"]
+
+
+def test_documents_written_as_files_read_back(spark, scratch_dir):
+    from conftest import tables
+
+    from spikewatch.plans import reports as report_jobs
+    from spikewatch.sources.files import read_documents
+
+    d = tables("sf0.01")
+    docs = {r["report_group"]: r["text"] for r in
+            report_jobs.spike_report_documents(spark, d, out_dir=scratch_dir).collect()}
+    files = read_documents(spark, scratch_dir + "/documents")
+    back = {r["report_group"]: (r["text"], r["b"]) for r in files.select(
+        "report_group", "text", reports.extract_body(F.col("text")).alias("b")).collect()}
+    assert back.keys() == docs.keys()
+    for g, text in docs.items():
+        assert back[g][0].rstrip("\n") == text
+        narrative = text.split("\n\n", 1)[1].split("\n\n── Raw Spike Data", 1)[0].strip()
+        assert back[g][1] == "\n".join(x for x in narrative.split("\n")
+                                       if not (x.startswith("Compliance MTD") or x.startswith("="))).strip()
