@@ -19,13 +19,21 @@ SCORE_SCHEMA = T.StructType([
 ])
 
 
-# Text is kept exactly: no trimming of leading or trailing spaces on write or read.
-_CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Exchange-file format: text kept exactly (no trimming of surrounding spaces), NULL
+# written as \N so that it stays distinct from an empty string, and timestamps with
+# their microseconds.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a headered CSV folder (no index column), text kept exactly."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: str = "csv") -> DataFrame:
@@ -36,7 +44,7 @@ def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: s
     """
     reader = spark.read.schema(SCORE_SCHEMA)
     try:
-        df = reader.options(**_CSV_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
+        df = reader.options(**CSV_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
         if missing_ok:
             df.schema  # resolves the path now, so a missing table is caught here
         return df.select(*SCORE_SCHEMA.fieldNames())

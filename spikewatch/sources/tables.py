@@ -104,7 +104,14 @@ def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "issue_events")
 
 
-def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The daily feed from a headered CSV file, with the declared schema."""
-    return (spark.read.schema(DAILY_ISSUES_SCHEMA).option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+def read_daily_csv(spark: SparkSession, path: str, multi_line: bool = False, null_value: str = "") -> DataFrame:
+    """The daily feed from headered CSV files, with the declared schema and text kept exactly.
+
+    ``null_value`` is the text of a missing value: empty in files from other tools, ``\\N``
+    in the library's own exchange files. ``multi_line`` allows quoted values spanning
+    lines; such files are read whole, one task per file, so it is off by default.
+    """
+    from spikewatch.sources.files import CSV_OPTIONS
+
+    return (spark.read.schema(DAILY_ISSUES_SCHEMA).options(**CSV_OPTIONS)
+            .option("nullValue", null_value).option("multiLine", multi_line).csv(path))
