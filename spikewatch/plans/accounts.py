@@ -7,11 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spikewatch.operators.detect import ACCOUNT_KEYS
+from spikewatch.functions.dates import as_date
+from spikewatch.operators import marts as mart_ops
+from spikewatch.operators.detect import ACCOUNT_KEYS, mtd_scores, score_columns
+from spikewatch.operators.staging import dated_rows, stage_daily
+from spikewatch.operators.windows import DEFAULT_WINDOWS
 from spikewatch.plans.defaults import DEFAULT_AS_OF
 from spikewatch.plans.monitor import account_scores
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, mtd_scores_sql
-from spikewatch.sources.tables import read_table
+from spikewatch.plans.runs import history_scores
+from spikewatch.sources import storage
+from spikewatch.sources.tables import read_daily, read_table
 
 
 def region_alert_summary(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -84,13 +90,6 @@ def account_monthly_insights(spark: SparkSession, tables_dir: str, as_of: dt.dat
     The feed is scanned once for the per-account facts; scores are read off their buckets
     (or from the feed early in a month, when a window is not a bucket).
     """
-    from spikewatch.functions.dates import as_date
-    from spikewatch.operators import marts as mart_ops
-    from spikewatch.operators.detect import mtd_scores
-    from spikewatch.operators.staging import dated_rows, stage_daily
-    from spikewatch.sources import storage
-    from spikewatch.sources.tables import read_daily
-
     d = as_date(as_of)
     root = out_dir or storage.job_dir(spark, "account_insights", tables_dir, d)
     facts = storage.write_table(mart_ops.monthly_facts(stage_daily(read_daily(spark, tables_dir)), ACCOUNT_KEYS),
@@ -100,3 +99,25 @@ def account_monthly_insights(spark: SparkSession, tables_dir: str, as_of: dt.dat
         scores = mtd_scores(dated_rows(read_daily(spark, tables_dir)), d, ACCOUNT_KEYS)
     scores = storage.write_table(scores, f"{root}/mtd_scores")
     return storage.write_table(mart_ops.insights(facts, scores, d, ACCOUNT_KEYS), f"{root}/insights")
+
+
+def account_spike_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The spike history per account series: the detector for every month of the feed at
+    the 28th (or the last counted date in the final month), written partitioned by as_of.
+
+    Built from the per-account monthly facts (one scan of the feed) like the product-level
+    history; each fact row feeds at most 19 months.
+    """
+    root = out_dir or storage.job_dir(spark, "account_spike_history", tables_dir)
+    facts = storage.write_table(mart_ops.monthly_facts(stage_daily(read_daily(spark, tables_dir)), ACCOUNT_KEYS),
+                                f"{root}/monthly_facts")
+    cols = ["as_of", *score_columns(ACCOUNT_KEYS)]
+    last = facts.agg(F.max("month_end_observed")).first()[0]
+    if last is None:
+        empty = mtd_scores(dated_rows(read_daily(spark, tables_dir)), DEFAULT_AS_OF, ACCOUNT_KEYS)
+        return empty.withColumn("as_of", F.lit(DEFAULT_AS_OF)).select(*cols)
+    hist = history_scores(facts, last, ACCOUNT_KEYS).select(*cols)
+    if last.day < min(DEFAULT_WINDOWS):
+        tail = mtd_scores(dated_rows(read_daily(spark, tables_dir)), last, ACCOUNT_KEYS)
+        hist = hist.where(F.col("as_of") != F.lit(last)).unionByName(tail.withColumn("as_of", F.lit(last)).select(*cols))
+    return storage.write_table(hist, f"{root}/history", partition_by=["as_of"])

@@ -68,3 +68,24 @@ def test_account_insights_equal_insights_of_each_account_alone(spark):
         got = sorted(map(tuple, out.where(F.col("account_id") == acc).select(*cols).collect()), key=repr)
         want = sorted(map(tuple, alone.select(*cols).collect()), key=repr)
         assert got == want
+
+
+def test_account_history_equals_history_of_each_account_alone(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from spikewatch.operators.staging import stage_daily
+    from spikewatch.operators import marts as mart_ops
+    from spikewatch.plans import accounts, runs
+    from spikewatch.sources.tables import read_daily
+
+    d = tables("sf0.01")
+    out = accounts.account_spike_history(spark, d, out_dir=scratch_dir + "/acc")
+    daily = read_daily(spark, d)
+    facts_all = mart_ops.monthly_facts(stage_daily(daily))
+    last = facts_all.agg(F.max("month_end_observed")).first()[0]
+    acc = daily.groupBy("account_id").count().orderBy(F.desc("count"), "account_id").first()[0]
+    alone = runs.history_scores(mart_ops.monthly_facts(stage_daily(daily.where(F.col("account_id") == acc))), last)
+    cols = [c for c in alone.columns]
+    got = sorted(map(tuple, out.where(F.col("account_id") == acc).select(*cols).collect()), key=repr)
+    want = sorted(map(tuple, alone.select(*cols).collect()), key=repr)
+    assert got == want and got
