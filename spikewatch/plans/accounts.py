@@ -106,7 +106,7 @@ def account_spike_history(spark: SparkSession, tables_dir: str, out_dir: str | N
     the 28th (or the last counted date in the final month), written partitioned by as_of.
 
     Built from the per-account monthly facts (one scan of the feed) like the product-level
-    history; each fact row feeds at most 19 months.
+    history: one shuffle of the fact rows by series and month-index window sums.
     """
     root = out_dir or storage.job_dir(spark, "account_spike_history", tables_dir)
     facts = storage.write_table(mart_ops.monthly_facts(stage_daily(read_daily(spark, tables_dir)), ACCOUNT_KEYS),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date, last_day_of_previous_month
@@ -64,57 +64,54 @@ def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, hist
     """Detector rows for every month of the facts at ``as_of(M)`` = day ``day`` of M, or
     ``last_date`` when that is earlier, using only fact buckets.
 
-    Months with their ``as_of`` form a small table (one row per calendar month of data,
-    bounded by the calendar span) that is broadcast. Each series generates its months
-    from its first month on and keeps those holding data whose ``as_of`` is on or after
-    its first observed date. Each fact
-    row is fanned out to the ``history + 1`` months it feeds, then the pairs are folded
-    into the current sum and exact history moments per window, as in the detector.
-    Windows above ``as_of``'s day are dropped, so the last, partial month keeps only its
-    elapsed windows. That month needs a window below 7 only when ``last_date`` is before
-    the 7th; callers handle that case from the daily rows.
+    The fact rows are shuffled once, by series. Within a series, each fact row expands to
+    the months up to the next fact row (or the last month of the feed), so every month
+    from the series' first one on has a row; a month-index window ``rangeBetween(-history,
+    -1)`` then sums the previous months' buckets and their squares, absent months adding
+    nothing. Window partitions hold one row per month of a series, bounded by the
+    calendar span. The months that hold data, with their ``as_of`` (a table bounded by
+    the calendar span, broadcast), pick the scored months; a series is scored from the
+    first ``as_of`` on or after its first observed date. Windows above ``as_of``'s day
+    are dropped, so the last, partial month keeps only its elapsed windows; a window
+    below 7 (``last_date`` before the 7th) is not a bucket and is left to the caller.
     """
     mi = F.col("issue_year") * 12 + F.col("issue_month") - 1
     last_mi = last_date.year * 12 + last_date.month - 1
     months = (facts.select(mi.alias("mi"), "issue_year", "issue_month").distinct()
               .select("mi", F.least(F.make_date("issue_year", "issue_month", F.lit(day)), F.lit(last_date))
                       .alias("as_of")))
-    firsts = facts.groupBy(*keys).agg(F.min("month_start").alias("_first"))
-    first_mi = F.year("_first") * 12 + F.month("_first") - 1
-    # Each series lists its own months from its first up to the last month of the feed;
-    # the equi-join keeps the months that hold rows and attaches their as_of.
-    spans = firsts.select(*keys, "_first", F.explode(F.sequence(first_mi, F.lit(last_mi))).alias("mi"))
-    pairs = (spans.join(F.broadcast(months), "mi", "inner")
-             .where(F.col("_first") <= F.col("as_of")).drop("_first"))
     present = None
     for k in keys:
         c = F.col(k).isNotNull()
         present = c if present is None else present & c
-    fan = facts.select(*keys, mi.alias("src"), *[F.when(present, F.coalesce(
-        F.col(mart_ops.bucket_column(w)), F.lit(0))).alias(f"s{w}") for w in DEFAULT_WINDOWS]) \
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(history))).alias("kb")) \
-        .withColumn("mi", F.col("src") + F.col("kb"))
-    kb = F.col("kb")
-    aggs = []
-    for w in DEFAULT_WINDOWS:
-        s = F.col(f"s{w}")
-        aggs += [F.sum(F.when(kb == 0, s)).alias(f"c{w}"), F.sum(F.when(kb >= 1, s)).alias(f"a{w}"),
-                 F.sum(F.when(kb >= 1, s.cast("decimal(38,0)") * s)).alias(f"b{w}")]
-    contrib = fan.groupBy(*keys, "mi").agg(*aggs)
-    cond = F.col("_c_mi") == F.col("mi")
-    for k in keys:
-        cond = cond & F.col(f"_c_{k}").eqNullSafe(F.col(k))
-    c = contrib.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("mi").alias("_c_mi"),
-                       *[F.col(f"{p}{w}") for w in DEFAULT_WINDOWS for p in "cab"])
-    joined = pairs.join(c, cond, "left")
+    series = Window.partitionBy(*keys)
+    ordered = series.orderBy("mi")
+    rows = facts.select(*keys, mi.alias("mi"), "month_start", *[
+        F.when(present, F.coalesce(F.col(mart_ops.bucket_column(w)), F.lit(0))).otherwise(F.lit(0))
+        .cast("bigint").alias(f"s{w}") for w in DEFAULT_WINDOWS])
+    # Each fact month, plus the empty months after it up to the next fact month.
+    grid = (rows.withColumn("_next", F.lead("mi").over(ordered))
+            .withColumn("_first", F.min("month_start").over(series))
+            .select(*keys, "_first", *[F.col(f"s{w}") for w in DEFAULT_WINDOWS], "mi",
+                    F.explode(F.sequence(F.col("mi"), F.coalesce(F.col("_next") - 1, F.lit(last_mi))))
+                    .alias("_m"))
+            .select(*keys, "_first", F.col("_m").alias("mi"),
+                    *[F.when(F.col("_m") == F.col("mi"), F.col(f"s{w}")).otherwise(F.lit(0)).alias(f"s{w}")
+                      for w in DEFAULT_WINDOWS]))
+    past = ordered.rangeBetween(-history, -1)
+    moments = grid.select(*keys, "_first", "mi", *[x for w in DEFAULT_WINDOWS for x in (
+        F.col(f"s{w}").alias(f"c{w}"),
+        F.coalesce(F.sum(f"s{w}").over(past), F.lit(0)).alias(f"a{w}"),
+        F.coalesce(F.sum(F.col(f"s{w}").cast("decimal(38,0)") * F.col(f"s{w}")).over(past),
+                   F.lit(0).cast("decimal(38,0)")).alias(f"b{w}"))])
+    scored_months = (moments.join(F.broadcast(months), "mi", "inner")
+                     .where(F.col("_first") <= F.col("as_of")))
     entries = F.filter(F.array(*[
-        F.struct(F.lit(w).alias("w"), F.coalesce(F.col(f"c{w}"), F.lit(0)).alias("c"),
-                 F.coalesce(F.col(f"a{w}"), F.lit(0)).alias("s1"),
-                 F.coalesce(F.col(f"b{w}"), F.lit(0)).cast("decimal(38,0)").alias("s2"))
+        F.struct(F.lit(w).alias("w"), F.col(f"c{w}").alias("c"), F.col(f"a{w}").alias("s1"),
+                 F.col(f"b{w}").cast("decimal(38,0)").alias("s2"))
         for w in DEFAULT_WINDOWS]), lambda e: e["w"] <= F.dayofmonth(F.col("as_of")))
-    exploded = joined.select("as_of", *keys, F.explode(entries).alias("m"))
-    scored = moments_to_scores(exploded.withColumnRenamed("as_of", "_as_of"), ["_as_of", *keys], history, threshold)
-    return scored.withColumnRenamed("_as_of", "as_of")
+    exploded = scored_months.select(F.col("as_of").alias("_as_of"), *keys, F.explode(entries).alias("m"))
+    return moments_to_scores(exploded, ["_as_of", *keys], history, threshold).withColumnRenamed("_as_of", "as_of")
 
 
 def spike_history_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
