@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from spikewatch.operators import dedup, quality, scenarios
 from spikewatch.operators.detect import mtd_scores
 from spikewatch.sources.tables import DAILY_ISSUES_SCHEMA
@@ -113,4 +111,3 @@ def test_calendar_spine_is_dense(spark):
     got = {(r[0], r[1], r[2]): r[3] for r in out.collect()}
     assert len(got) == 3 * 2 * 2
     assert got[(dt.date(2025, 6, 2), "Basic", "Setup")] == 7 and sum(got.values()) == 7
-    assert F is not None
