@@ -111,3 +111,29 @@ def test_calendar_spine_is_dense(spark):
     got = {(r[0], r[1], r[2]): r[3] for r in out.collect()}
     assert len(got) == 3 * 2 * 2
     assert got[(dt.date(2025, 6, 2), "Basic", "Setup")] == 7 and sum(got.values()) == 7
+
+
+def test_window_rows_cover_whole_month_when_days_exceed_it(spark):
+    from spikewatch.operators.windows import mtd_filter
+
+    rows = spark.createDataFrame([(dt.date(2024, 2, d),) for d in (1, 14, 28, 29)] + [(dt.date(2024, 3, 1),)],
+                                 "issue_date date")
+
+    def got(n):
+        return sorted(r[0].day for r in mtd_filter(rows, 2024, 2, n).collect())
+
+    assert got(14) == [1, 14] and got(31) == [1, 14, 28, 29] and got(1) == [1]
+
+
+def test_state_merge_job_is_safe_to_rerun(spark, scratch_dir):
+    import os
+
+    from conftest import tables
+
+    from spikewatch.plans import events
+
+    d = tables("sf0.01")
+    path = os.path.join(scratch_dir, "state")
+    first = sorted(map(tuple, events.issue_event_dedup(spark, d, out_dir=path).collect()))
+    again = sorted(map(tuple, events.issue_event_dedup(spark, d, out_dir=path).collect()))
+    assert first == again and len(first) == len({r[0] for r in first})
