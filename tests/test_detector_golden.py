@@ -13,6 +13,7 @@ from spikewatch.operators import detect
 from spikewatch.operators.windows import active_windows, comparison_periods
 
 AS_OF = dt.date(2024, 3, 10)
+# Series below are made up for the test; each month's value sits on its first day.
 
 # (name, history values, current) -> (mean, std, z, pct, spike, severity)
 CASES = [

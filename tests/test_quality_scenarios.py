@@ -9,6 +9,7 @@ from spikewatch.operators.detect import mtd_scores
 from spikewatch.sources.tables import DAILY_ISSUES_SCHEMA
 
 TS = dt.datetime(2025, 6, 2, 6, 0)
+# Feed rows, catalogues and rules in these tests are made up for the test.
 
 
 def _daily(spark, rows):

@@ -15,6 +15,7 @@ from spikewatch.operators.detect import score_columns
 from spikewatch.plans.defaults import ALL_PRODUCTS
 
 AS_OF = dt.date(2025, 6, 24)
+# Score rows and narratives below are made up for the test.
 SCORE_SCHEMA = T.StructType([
     T.StructField("product", T.StringType()), T.StructField("issue_type", T.StringType()),
     T.StructField("window_days", T.IntegerType()), T.StructField("current_count", T.LongType()),

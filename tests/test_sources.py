@@ -11,6 +11,7 @@ from spikewatch.sources import files, storage
 from spikewatch.sources.tables import DAILY_ISSUES_SCHEMA, read_daily_csv
 
 TS = dt.datetime(2025, 6, 2, 6, 30, 15, 123456)
+# Feed rows in these tests are made up for the test.
 
 
 def test_daily_csv_round_trip_keeps_text_and_nulls(spark, scratch_dir):

@@ -23,6 +23,7 @@ def test_series_gap_report_matches_sql(spark):
 
 
 def test_persistence_streaks(spark):
+    # A spike history made up for the test.
     months = [dt.date(2025, m, 28) for m in range(1, 7)]
     flags = {
         "running": [False, True, False, True, True, True],
