@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Version order of an issue record: latest load first, then the greatest
@@ -41,27 +41,25 @@ def latest_events(events: DataFrame) -> DataFrame:
     return latest_per_key(events, ["issue_id"], EVENT_VERSION_ORDER)
 
 
-def latest_event_keys(events: DataFrame) -> DataFrame:
-    """Per issue_id, the count key (opened_at, account_id, product, issue_type) of its
-    latest version, without moving summaries through the shuffle.
-
-    One aggregation keeps two maxima over the leading version fields (loaded_at,
-    issue_type, product, channel) followed by opened_at and account_id, once as they are
-    and once negated. When both agree, every version tied on the leading fields has the
-    same opened_at and account_id, so the summary tie-break cannot change the key. Only
-    issues where they disagree go through the full comparison, summaries included; that
-    set is normally empty, and the planner broadcasts it when it is small.
-    """
+def event_maxima(events: DataFrame) -> tuple[Column, Column]:
+    """The two maxima that decide an issue's latest count key without its summary: the
+    leading version fields (loaded_at, issue_type, product, channel) followed by
+    opened_at and account_id, once as they are and once negated."""
     lead = [F.col(c) for c in EVENT_VERSION_ORDER if c != "summary"]
     o = F.unix_micros("opened_at")
     a = F.col("account_id")
-    # issue_id is never NULL in the log; stating it keeps both uses of ``per`` identical,
-    # so its shuffle is computed once and reused.
-    events = events.where(F.col("issue_id").isNotNull())
-    per = events.groupBy("issue_id").agg(
-        F.max(F.struct(*lead, o.alias("o"), a.alias("a"))).alias("hi"),
-        F.max(F.struct(*lead, (-o).alias("o"), (-a).alias("a"))).alias("lo"),
-    )
+    return (F.max(F.struct(*lead, o.alias("o"), a.alias("a"))).alias("hi"),
+            F.max(F.struct(*lead, (-o).alias("o"), (-a).alias("a"))).alias("lo"))
+
+
+def keys_from_maxima(per: DataFrame, events: DataFrame) -> DataFrame:
+    """Latest count key per issue from its ``hi``/``lo`` maxima.
+
+    When both agree, every version tied on the leading fields has the same opened_at and
+    account_id, so the summary tie-break cannot change the key. Issues where they
+    disagree are resolved from ``events`` with the full comparison, summaries included;
+    that set is normally empty, and the planner broadcasts it when it is small.
+    """
     clear = F.coalesce((F.col("hi.o") == -F.col("lo.o")) & (F.col("hi.a") == -F.col("lo.a")), F.lit(False))
     decided = per.where(clear).select(
         "issue_id", F.timestamp_micros(F.col("hi.o")).alias("opened_at"), F.col("hi.a").alias("account_id"),
@@ -70,3 +68,15 @@ def latest_event_keys(events: DataFrame) -> DataFrame:
     resolved = latest_events(events.join(unsure, "issue_id", "left_semi")).select(
         "issue_id", "opened_at", "account_id", "product", "issue_type")
     return decided.unionByName(resolved)
+
+
+def latest_event_keys(events: DataFrame) -> DataFrame:
+    """Per issue_id, the count key (opened_at, account_id, product, issue_type) of its
+    latest version, without moving summaries through the shuffle: one narrow aggregation
+    of the two maxima, and the full comparison only for issues they leave undecided.
+    """
+    # issue_id is never NULL in the log; stating it keeps both uses of ``per`` identical,
+    # so its shuffle is computed once and reused.
+    events = events.where(F.col("issue_id").isNotNull())
+    per = events.groupBy("issue_id").agg(*event_maxima(events))
+    return keys_from_maxima(per, events)

@@ -13,7 +13,7 @@ from spikewatch.sources.tables import SCHEMAS
 
 # Bumped whenever a streaming plan or its state layout changes, so that an old
 # checkpoint is never resumed by an incompatible plan.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1,

@@ -2,106 +2,58 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spikewatch.functions.dates import utc_date
+from spikewatch.operators import dedup
 from spikewatch.sources import storage
+from spikewatch.sources.tables import ISSUE_EVENTS_SCHEMA
 from spikewatch.streaming import common
 
 COUNT_KEYS = ["issue_date", "account_id", "product", "issue_type"]
-# Version order of an issue record (NULLs lowest), then the fields that decide its count key.
-VERSION_FIELDS = ["loaded_at", "issue_type", "product", "channel", "summary", "issue_date", "account_id"]
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("issue_type", T.StringType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("channel", T.StringType()),
-    T.StructField("summary", T.StringType()),
-    T.StructField("issue_date", T.DateType()),
-    T.StructField("account_id", T.LongType()),
-])
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("issue_date", T.DateType()),
-    T.StructField("account_id", T.LongType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("issue_type", T.StringType()),
-    T.StructField("delta", T.IntegerType()),
-])
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _rank(version: tuple) -> tuple:
-    """Sort key with NULLs lowest in every field."""
-    return tuple((v is not None, v) for v in version)
-
 
-def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per issue_id: keep the greatest version seen so far; when a newer one arrives, emit
-    -1 for the key it was counted under and +1 for its new key."""
-    best = tuple(state.get) if state.exists else None
-    new = None
-    for pdf in batches:
-        for row in pdf[VERSION_FIELDS].itertuples(index=False, name=None):
-            cand = tuple(_none(v) for v in row)
-            if new is None or _rank(cand) > _rank(new):
-                new = cand
-    if new is None or (best is not None and _rank(new) <= _rank(best)):
-        return
-    out = []
-    fields = {f: i for i, f in enumerate(VERSION_FIELDS)}
 
-    def key_of(v):
-        return (v[fields["issue_date"]], v[fields["account_id"]], v[fields["product"]], v[fields["issue_type"]])
+def current_counts(spark: SparkSession, root: str, source_dir: str, schema: T.StructType) -> DataFrame:
+    """Counts per UTC date, account, product and issue type of the issues' latest versions.
 
-    if best is not None:
-        out.append((*key_of(best), -1))
-    out.append((*key_of(new), 1))
-    state.update(new)
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def current_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The counts table: deltas summed per key, keys with at least one issue."""
-    try:
-        deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{root}/deltas")
-    except Exception:
-        deltas = spark.createDataFrame([], DELTA_SCHEMA)
-    return (deltas.groupBy(*COUNT_KEYS).agg(F.sum("delta").cast("bigint").alias("issue_count"))
-            .where(F.col("issue_count") > 0))
-
-
-def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream issue records into a ledger of count changes.
-
-    The latest version of every issue lives in the stream's state (keyed by issue_id,
-    no timeout, so weeks-late redeliveries still replace it). Each replacement appends a
-    -1/+1 pair to the ledger through the Parquet file sink, whose commit log makes the
-    appends exactly-once across restarts; counts are the ledger summed per key.
+    The per-issue maxima only grow, so the latest of every issue is the maximum over all
+    stored batches, whatever their order; undecided ties are resolved from the source
+    records.
+    """
+    log = common.read_log(spark, f"{root}/maxima_log", schema) or common.empty_log(spark, schema)
+    per = log.groupBy("issue_id").agg(F.max("hi").alias("hi"), F.max("lo").alias("lo"))
+    source = (spark.read.schema(ISSUE_EVENTS_SCHEMA).option("pathGlobFilter", "issue_events*.parquet")
+              .parquet(source_dir).where(F.col("issue_id").isNotNull()))
+    keys = dedup.keys_from_maxima(per, source)
+    return (keys.select(utc_date("opened_at").alias("issue_date"), "account_id", "product", "issue_type")
+            .groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("issue_count")))
+
+
+def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1,
+        materialize: bool = True) -> DataFrame:
+    """Stream issue records, keeping each issue's latest version in the stream's state.
+
+    The state is a built-in streaming aggregation per issue_id of the two narrow maxima
+    that decide the latest version's count key (no summaries, no Python), with no
+    watermark, so redeliveries weeks late still replace it. In update mode each
+    micro-batch emits the issues it changed; they are stored under the batch id (a replay
+    overwrites the same folder) and, with ``materialize``, the counts table is rewritten
+    from the stored maxima.
     """
-    # The per-issue function travels to the Python workers by value, so they do not
-    # need this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ev = common.read_stream(spark, source_dir, "issue_events", files_per_trigger)
-    keyed = ev.select("issue_id", "loaded_at", "issue_type", "product", "channel", "summary",
-                      utc_date("opened_at").alias("issue_date"), "account_id")
-    deltas = keyed.groupBy("issue_id").applyInPandasWithState(
-        track_latest, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = deltas.writeStream.outputMode("append").format("parquet").option("path", f"{root}/deltas")
-    common.run_available(writer, f"{root}/checkpoint")
-    return current_counts(spark, root)
+    maxima = ev.where(F.col("issue_id").isNotNull()).groupBy("issue_id").agg(*dedup.event_maxima(ev))
+    schema = maxima.schema
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        common.write_batch(batch, f"{root}/maxima_log", batch_id)
+        if materialize:
+            storage.write_table(current_counts(spark, root, source_dir, schema), f"{root}/counts")
+
+    common.run_available(maxima.writeStream.outputMode("update").foreachBatch(common.foreach_batch(store)),
+                         f"{root}/checkpoint")
+    return current_counts(spark, root, source_dir, schema)
 
 
 def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
