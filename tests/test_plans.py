@@ -68,3 +68,33 @@ def test_approx_distinct_accounts_within_bounds(spark):
             assert abs(r["accounts_approx"] - r["exact"]) <= 1
         else:
             assert abs(r["accounts_approx"] - r["exact"]) <= 0.05 * r["exact"]
+
+
+def test_issue_counts_shuffle_no_summaries(spark):
+    plan = _plan(events.daily_counts_from_events(spark, tables("sf0.01")))
+    narrow = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and "summary" not in ln]
+    assert narrow, "the deciding aggregation should read the log without summaries"
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_backfill_shuffles_facts_once_by_series(spark, scratch_dir):
+    import datetime as dt
+
+    from spikewatch.plans import marts, runs
+
+    facts = marts.build_facts(spark, tables("sf0.01"), scratch_dir + "/facts")
+    plan = _plan(runs.history_scores(facts, dt.date(2025, 6, 24)))
+    assert plan.count("Exchange hashpartitioning(product") == 1
+    assert "RangeFrame, -18, -1" in plan
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from spikewatch import jobs
+    from spikewatch.__main__ import main
+
+    names = jobs.catalogue()
+    assert {"mtd_spike_monitor", "streaming_event_counts", "spike_history_backfill"} <= set(names)
+    main(["list"])
+    assert "mtd_spike_monitor" in capsys.readouterr().out
+    out = jobs.run(spark, "ranked_spikes", tables("sf0.01"), as_of="2025-06-24")
+    assert out.columns[0] == "spike_rank"
