@@ -1,6 +1,7 @@
 """Command line: ``python -m spikewatch JOB TABLES_DIR [--as-of D] [--param k=v] [--output PATH]``.
 
-Runs one job and writes its result as Parquet (``--output``) or prints the first rows.
+Runs one job and writes its result as Parquet to a new ``--output`` folder (an existing
+one is an error, never overwritten) or prints the first rows.
 Session settings come from ``spark-submit`` / ``spark-defaults.conf``; the ones set here
 only fill gaps (adaptive execution and UTC for printing).
 """
@@ -41,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
         params[k] = int(v) if v.lstrip("-").isdigit() else v
     df = jobs.run(spark, args.job, args.tables_dir, **params)
     if args.output:
-        df.write.mode("overwrite").parquet(args.output)
+        df.write.mode("errorifexists").parquet(args.output)
     else:
         df.show(args.rows, truncate=80)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,26 +21,16 @@ log = logging.getLogger(__name__)
 EVENT_COLUMNS = [f.name for f in ISSUE_EVENTS_SCHEMA.fields]
 
 
-def _read_state(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_into_state(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str],
                      order: tuple[str, ...]) -> DataFrame:
     """Merge rows into the current-state table at ``path`` (created when absent).
 
-    The merged result is checkpointed before the table is overwritten, so the new
-    version never reads the files it replaces. Rerunning after a stop is safe: the
-    merge is idempotent.
+    The newest complete version is merged with the incoming rows and written as the next
+    version, so a stopped merge leaves the last good version in place. Rerunning is safe:
+    the merge is idempotent.
     """
-    storage.shared_root(spark)
-    current = _read_state(spark, path, incoming.schema)
-    merged = dedup.merge_latest(current, incoming, keys, order).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(incoming.schema).parquet(path)
+    current = storage.read_latest(spark, path, incoming.schema)
+    return storage.write_table(dedup.merge_latest(current, incoming, keys, order), path)
 
 
 def issue_event_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

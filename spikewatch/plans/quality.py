@@ -114,8 +114,7 @@ def quarantine_daily_rows(spark: SparkSession, tables_dir: str, out_dir: str | N
     annotated = quality.quarantine_reasons(daily, products, issue_types)
     routed = annotated.withColumn(
         "routing", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("staging")))
-    routed.write.mode("overwrite").partitionBy("routing").parquet(root)
-    back = spark.read.schema(routed.schema).parquet(root)
+    back = storage.write_table(routed, root, partition_by=["routing"])
     return back.where(F.col("routing") == "quarantine").select(*DAILY_COLUMNS, "reasons")
 
 

@@ -90,8 +90,10 @@ def spike_report_documents(spark: SparkSession, tables_dir: str, as_of: dt.date
                                  f"{root}/scores")
     docs = storage.write_table(reports.report_documents(grouped_spikes(spark, tables_dir, d, scores), d),
                                f"{root}/documents_table")
-    docs.select("report_group", "text").repartition("report_group").write.mode("overwrite") \
-        .partitionBy("report_group").text(f"{root}/documents")
+    folder = storage.new_version(f"{root}/documents")
+    docs.select("report_group", "text").repartition("report_group").write.mode("errorifexists") \
+        .partitionBy("report_group").text(folder)
+    storage.commit_version(spark, f"{root}/documents", folder)
     return docs
 
 

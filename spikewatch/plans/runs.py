@@ -145,7 +145,7 @@ def score_table_reload(spark: SparkSession, tables_dir: str, as_of: dt.date | st
     path = out_dir or storage.job_dir(spark, "score_csv", tables_dir, d)
     files.write_csv(mtd_scores(dated_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
                     .select(*score_columns(PRODUCT_KEYS)), path)
-    return files.read_scores(spark, path, missing_ok=True)
+    return files.read_latest_scores(spark, path)
 
 
 # DuckDB references: every month's scores by a dense grid per as_of.

@@ -57,8 +57,9 @@ def expected_vs_observed(spark: SparkSession, tables_dir: str, out_dir: str | No
     metrics = obs.get
     log.info("expected_vs_observed: %s of %s rows have no matching base rate",
              metrics.get("rows_without_rate"), metrics.get("rows"))
-    spark.createDataFrame([(int(metrics.get("rows", 0)), int(metrics.get("rows_without_rate", 0)))],
-                          "rows bigint, rows_without_rate bigint").write.mode("overwrite").parquet(f"{root}/unmatched")
+    storage.write_table(spark.createDataFrame(
+        [(int(metrics.get("rows", 0)), int(metrics.get("rows_without_rate", 0)))],
+        "rows bigint, rows_without_rate bigint"), f"{root}/unmatched")
     return out
 
 

@@ -31,9 +31,15 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headered CSV folder (no index column), text kept exactly."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, table: str) -> str:
+    """Write a complete new version of a headered CSV table (no index column), text kept
+    exactly; returns the folder written. Earlier versions stay in place."""
+    from spikewatch.sources.storage import commit_version, new_version
+
+    target = new_version(table)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    commit_version(df.sparkSession, table, target)
+    return target
 
 
 def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: str = "csv") -> DataFrame:
@@ -54,6 +60,16 @@ def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: s
         return spark.createDataFrame([], SCORE_SCHEMA)
 
 
+def read_latest_scores(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a CSV score table; no scores when there is none."""
+    from spikewatch.sources.storage import latest_version
+
+    folder = latest_version(spark, table)
+    if folder is None:
+        return spark.createDataFrame([], SCORE_SCHEMA)
+    return read_scores(spark, folder)
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Saved text documents, one row per file: its path and its whole text.
 

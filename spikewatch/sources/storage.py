@@ -1,18 +1,29 @@
-"""Where jobs write their tables.
+"""Where jobs write their tables, and how tables are versioned.
 
-Outputs go under the folder the cluster names in ``spark.checkpoint.dir``, which
-every executor can reach. A folder is only chosen here when the session has none
-(a local run): then a ``spikewatch`` folder under the SQL warehouse is used and set
-as the checkpoint folder.
+Outputs go under the folder the cluster names in ``spark.checkpoint.dir``, which every
+executor can reach. A folder is only chosen here when the session has none (a local
+run): then a ``spikewatch`` folder under the SQL warehouse is used.
+
+Nothing is ever deleted or overwritten. Rebuilding a table writes a complete new
+version in a fresh folder ``<table>/v-<time>-<id>`` and then appends the folder's name
+to the table's small commit table ``<table>/commits``. Readers take the newest committed
+version, so a job stopped half-way never leaves a damaged table behind: its folder was
+never committed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SUBDIR = "spikewatch"
+_VERSION_PREFIX = "v-"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,17 +52,51 @@ def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     return f"{shared_root(spark)}/{_SUBDIR}/{job}-{tag}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Rebuild a Parquet table in full and return a DataFrame reading it back.
+def new_version(table: str) -> str:
+    """A fresh folder for one complete version of ``table``; names sort by creation time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{table.rstrip('/')}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, table: str, folder: str) -> None:
+    """Record ``folder`` as a complete version of ``table`` (an append; nothing is removed)."""
+    name = folder.rstrip("/").rsplit("/", 1)[1]
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    (spark.createDataFrame([(name, stamp)], "version string, committed_at timestamp")
+     .coalesce(1).write.mode("append").parquet(f"{table.rstrip('/')}/commits"))
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest committed version of ``table``, or None when there is none."""
+    try:
+        commits = spark.read.schema("version string, committed_at timestamp").parquet(
+            f"{table.rstrip('/')}/commits")
+        newest = commits.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        return None
+    return None if newest is None else f"{table.rstrip('/')}/{newest}"
+
+
+def read_latest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
+    """The newest committed version of a Parquet table, or None when there is none."""
+    folder = latest_version(spark, table)
+    return None if folder is None else spark.read.schema(schema).parquet(folder)
+
+
+def write_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a complete new version of ``table``, commit it, and return a
+    DataFrame reading it.
 
-    Reading the written files cuts the lineage, so later steps and retries start
-    from the stored table instead of recomputing the plan.
+    Reading the written files cuts the lineage, so later steps and retries start from
+    the stored table instead of recomputing the plan. Earlier versions stay in place.
     """
-    writer = df.write.mode("overwrite")
+    target = new_version(table)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    writer.parquet(target)
+    commit_version(df.sparkSession, table, target)
+    return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -62,7 +107,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
     """Publish a model: ``kind="view"`` as a lazy temporary view, ``kind="table"`` as a
-    Parquet table rebuilt in full at ``path`` and also published as a view."""
+    new complete version of the Parquet table at ``path``, also published as a view."""
     if kind == "view":
         return publish_view(df, name)
     if kind != "table" or path is None:

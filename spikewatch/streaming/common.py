@@ -27,8 +27,13 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigg
 
 
 def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
-    """Store one micro-batch's changed rows; a replay of the batch overwrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+    """Store one micro-batch's changed rows under its batch id.
+
+    Rows are appended and nothing is deleted: a replayed batch (after a stop) appends the
+    same rows again, and every reader of a log keeps one value per key (the latest batch,
+    or a maximum), so repeats change nothing.
+    """
+    df.write.mode("append").parquet(f"{log_dir}/batch_id={batch_id}")
 
 
 def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame | None:

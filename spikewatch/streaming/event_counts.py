@@ -31,16 +31,15 @@ def current_counts(spark: SparkSession, root: str, source_dir: str, schema: T.St
             .groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("issue_count")))
 
 
-def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1,
-        materialize: bool = True) -> DataFrame:
+def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
     """Stream issue records, keeping each issue's latest version in the stream's state.
 
     The state is a built-in streaming aggregation per issue_id of the two narrow maxima
     that decide the latest version's count key (no summaries, no Python), with no
     watermark, so redeliveries weeks late still replace it. In update mode each
     micro-batch emits the issues it changed; they are stored under the batch id (a replay
-    overwrites the same folder) and, with ``materialize``, the counts table is rewritten
-    from the stored maxima.
+    repeats the same rows, which the maxima absorb). After the available input is
+    processed, a new version of the counts table is stored.
     """
     ev = common.read_stream(spark, source_dir, "issue_events", files_per_trigger)
     maxima = ev.where(F.col("issue_id").isNotNull()).groupBy("issue_id").agg(*dedup.event_maxima(ev))
@@ -48,12 +47,10 @@ def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int
 
     def store(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{root}/maxima_log", batch_id)
-        if materialize:
-            storage.write_table(current_counts(spark, root, source_dir, schema), f"{root}/counts")
 
     common.run_available(maxima.writeStream.outputMode("update").foreachBatch(common.foreach_batch(store)),
                          f"{root}/checkpoint")
-    return current_counts(spark, root, source_dir, schema)
+    return storage.write_table(current_counts(spark, root, source_dir, schema), f"{root}/counts")
 
 
 def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

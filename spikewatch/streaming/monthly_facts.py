@@ -43,8 +43,9 @@ def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int
 
     The grouped sums live in the stream's state; in update mode each micro-batch emits
     only the months and keys it changed, and those rows replace the stored versions
-    (stored per batch id, so a replayed batch overwrites itself); the current facts table
-    is rewritten after each batch. Late and restated rows update their own month.
+    (stored per batch id; a replayed batch repeats the same rows). After the available
+    input is processed a current copy of the facts table is stored. Late and restated
+    rows update their own month.
     """
     rows = counted_rows(common.read_stream(spark, source_dir, "daily_issues", files_per_trigger))
     agg = _aggregate(rows)
@@ -52,12 +53,11 @@ def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{root}/facts_log", batch_id)
-        # The facts table (months x series) is small; keep a current copy beside the log.
-        storage.write_table(current_facts(spark, root, schema), f"{root}/facts")
 
     common.run_available(agg.writeStream.outputMode("update").foreachBatch(common.foreach_batch(upsert)),
                          f"{root}/checkpoint")
-    return current_facts(spark, root, schema)
+    # The facts table (months x series) is small: store a current copy of it per run.
+    return storage.write_table(current_facts(spark, root, schema), f"{root}/facts")
 
 
 def streaming_monthly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ def current_scores(spark: SparkSession, root: str, as_of: dt.date, schema) -> Da
 
 def run(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str = DEFAULT_AS_OF,
         files_per_trigger: int = 1) -> DataFrame:
-    """Stream the daily feed into per-series daily sums and, after every micro-batch,
-    rewrite the score table for ``as_of`` from them.
+    """Stream the daily feed into per-series daily sums, then store a new version of the
+    score table for ``as_of`` computed from them.
 
     The streaming state (one sum per series and calendar day) does not depend on
     ``as_of``, so one stream serves every run date, and it is bounded by series x days,
@@ -43,13 +43,12 @@ def run(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str =
     sums = _day_sums(rows)
     schema = sums.schema
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{root}/day_sums_log", batch_id)
-        storage.write_table(current_scores(spark, root, d, schema), f"{root}/scores/as_of={d.isoformat()}")
 
-    common.run_available(sums.writeStream.outputMode("update").foreachBatch(common.foreach_batch(refresh)),
+    common.run_available(sums.writeStream.outputMode("update").foreachBatch(common.foreach_batch(store)),
                          f"{root}/checkpoint")
-    return current_scores(spark, root, d, schema)
+    return storage.write_table(current_scores(spark, root, d, schema), f"{root}/scores/as_of={d.isoformat()}")
 
 
 def streaming_spike_monitor(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

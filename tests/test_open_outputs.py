@@ -50,6 +50,8 @@ def test_preview_is_the_head_of_the_insights(spark, odd):
 
 
 def test_weekly_run_writes_marts(spark, odd, scratch_dir):
+    from spikewatch.sources import storage
+
     runs.weekly_monitor_run(spark, odd, out_dir=scratch_dir).collect()
     for part in ("monthly_facts", "mtd_scores", "insights", "chat_alerts"):
-        assert spark.read.parquet(os.path.join(scratch_dir, part)).count() > 0
+        assert spark.read.parquet(storage.latest_version(spark, os.path.join(scratch_dir, part))).count() > 0

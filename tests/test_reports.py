@@ -172,7 +172,9 @@ def test_documents_written_as_files_read_back(spark, scratch_dir):
     d = tables("sf0.01")
     docs = {r["report_group"]: r["text"] for r in
             report_jobs.spike_report_documents(spark, d, out_dir=scratch_dir).collect()}
-    files = read_documents(spark, scratch_dir + "/documents")
+    from spikewatch.sources import storage
+
+    files = read_documents(spark, storage.latest_version(spark, scratch_dir + "/documents"))
     back = {r["report_group"]: (r["text"], r["b"]) for r in files.select(
         "report_group", "text", reports.extract_body(F.col("text")).alias("b")).collect()}
     assert back.keys() == docs.keys()

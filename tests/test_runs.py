@@ -61,5 +61,7 @@ def test_weekly_run_early_in_month_scores_from_the_feed(spark, scratch_dir):
            runs.weekly_monitor_run(spark, d, run_date, out_dir=scratch_dir).collect()}
     want = {r["report_group"]: r["payload"] for r in reports.chat_alert_payloads(spark, d, run_date).collect()}
     assert got == want
-    scores = spark.read.parquet(scratch_dir + "/mtd_scores")
+    from spikewatch.sources import storage
+
+    scores = spark.read.parquet(storage.latest_version(spark, scratch_dir + "/mtd_scores"))
     assert {r["window_days"] for r in scores.select("window_days").distinct().collect()} == {2}

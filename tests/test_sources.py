@@ -18,9 +18,8 @@ def test_daily_csv_round_trip_keeps_text_and_nulls(spark, scratch_dir):
     rows = [(" 2025-06-01", 1, "Team ", " Invoicing", 3, TS), ("06/01/2025", 2, None, "Setup", None, TS),
             ("2025-06-02", 3, "", "Add-on: Insights", -1, None), ("2025-06-02", 4, "Ünited, \"Plan\"", "x\ny", 0, TS)]
     df = spark.createDataFrame(rows, DAILY_ISSUES_SCHEMA)
-    path = os.path.join(scratch_dir, "daily_csv")
-    files.write_csv(df, path)
-    back = read_daily_csv(spark, path, multi_line=True, null_value="\\N")
+    written = files.write_csv(df, os.path.join(scratch_dir, "daily_csv"))
+    back = read_daily_csv(spark, written, multi_line=True, null_value="\\N")
     assert back.schema == DAILY_ISSUES_SCHEMA
     got = normalized(back.collect())
     assert got == normalized(df.collect())
@@ -42,3 +41,13 @@ def test_materialize_view_and_table(spark, scratch_dir):
     t = storage.materialize(df, "sw_test_table", "table", os.path.join(scratch_dir, "t"))
     assert sorted(map(tuple, t.collect())) == [(1, "a"), (2, "b")]
     assert spark.table("sw_test_table").count() == 2
+
+
+def test_tables_are_versioned_never_overwritten(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "t")
+    assert storage.latest_version(spark, table) is None
+    first = storage.write_table(spark.createDataFrame([(1,)], "k int"), table)
+    second = storage.write_table(spark.createDataFrame([(2,)], "k int"), table)
+    assert [r[0] for r in first.collect()] == [1] and [r[0] for r in second.collect()] == [2]
+    assert len([d for d in os.listdir(table) if d.startswith("v-")]) == 2
+    assert [r[0] for r in storage.read_latest(spark, table, first.schema).collect()] == [2]
