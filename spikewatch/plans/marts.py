@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.functions.dates import as_date
 from spikewatch.operators import marts
-from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores, score_columns
+from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores
 from spikewatch.operators.staging import stage_daily
 from spikewatch.plans.defaults import DEFAULT_AS_OF
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, half_away, mtd_scores_sql
@@ -63,9 +63,10 @@ def build_insights(spark: SparkSession, tables_dir: str, as_of: dt.date | str =
                    job: str = "insights") -> DataFrame:
     """Rebuild the insights table for ``as_of`` from the facts and the scores.
 
-    Both are written first (under the job's own folder) when not given. Scores are read
-    off the facts when the active windows are fact buckets, so the daily feed is
-    scanned once.
+    The facts are written first (under the job's own folder) when not given. Scores,
+    when not given, are built first from the stored facts when the active windows are
+    fact buckets (a small aggregation of the facts, so the daily feed is scanned once),
+    else from the feed.
     """
     d = as_date(as_of)
     root = storage.job_dir(spark, f"{job}_{window}", tables_dir, d)
@@ -77,7 +78,6 @@ def build_insights(spark: SparkSession, tables_dir: str, as_of: dt.date | str =
             from spikewatch.operators.staging import dated_rows
 
             scores = mtd_scores(dated_rows(read_daily(spark, tables_dir)), d, PRODUCT_KEYS)
-        scores = storage.write_table(scores.select(*score_columns(PRODUCT_KEYS)), f"{root}/mtd_scores")
     ins = marts.insights(facts, scores, d, PRODUCT_KEYS, window=window)
     return storage.write_table(ins, out_dir or f"{root}/insights")
 
