@@ -26,7 +26,7 @@ def daily_scores(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DE
 def mtd_spike_monitor(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                       threshold: float = detect.DEFAULT_THRESHOLD, out_dir: str | None = None) -> DataFrame:
     """Score each product and issue type's month-to-date count per elapsed window against
-    the same days of the previous 18 months; write the score table, replacing the last one.
+    the same days of the previous 18 months; write the score table as its new current version.
 
     The feed is read with its declared schema; rows with malformed dates are skipped.
     With no counted rows the result is an empty table with the nine typed columns.
