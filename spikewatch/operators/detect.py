@@ -309,9 +309,3 @@ def trailing_baseline(rows: DataFrame, as_of: dt.date | str, keys: Sequence[str]
 def split_spikes(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Flagged rows and normal rows; together they partition the scores."""
     return scores.where(F.col("is_spike")), scores.where(~F.col("is_spike"))
-
-
-def comparison_months(as_of: dt.date | str, history: int = DEFAULT_HISTORY) -> list[tuple[int, int]]:
-    """(year, month) of the current month and the ``history`` months before it."""
-    d = as_date(as_of)
-    return [shift_month(d.year, d.month, k) for k in range(history + 1)]

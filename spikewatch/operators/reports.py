@@ -40,8 +40,6 @@ MISSING_NARRATIVE = "No analyst narrative was provided for this report group."
 MISSING_DOCUMENT_BODY = "No narrative found — run monitor.py first."
 LEGEND = "🔴 z ≥ 5  |  🟠 z ≥ 3  |  🟡 z ≥ 2"
 
-SPIKE_ORDER = ("neg_z", "product", "issue_type", "window_days")
-
 
 def ranked_order() -> list[Column]:
     """Flagged rows by rounded z-score descending, then product, issue type and window."""

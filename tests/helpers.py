@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROW_SCHEMA = T.StructType([
@@ -35,6 +34,3 @@ def frame(spark, rows):
 def by_key(df, *keys):
     return {tuple(r[k] for k in keys): r for r in df.collect()}
 
-
-def lit_date(d):
-    return F.lit(d)

@@ -135,3 +135,9 @@ def test_trailing_baseline_matches_dense_grid(spark):
     r = base[("sparse history",)]
     assert r["months_with_rows"] == 1 and r["hist_mean"] == 1.0
     assert abs(r["hist_std"] - 4.242640687119285) < 1e-12
+
+
+def test_distinct_series_keeps_null_parts(spark):
+    rows = [(AS_OF, "P", "T", 1), (AS_OF, "P", "T", 2), (AS_OF, None, "T", 3), (AS_OF, "P", None, None)]
+    got = sorted(detect.distinct_series(frame(spark, rows)).collect(), key=repr)
+    assert [tuple(r) for r in got] == sorted([("P", "T"), (None, "T"), ("P", None)], key=repr)
