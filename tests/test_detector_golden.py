@@ -69,9 +69,11 @@ def test_active_windows(day, expected):
 
 
 def test_history_crosses_year_end(spark):
-    p = {(r["months_back"]): (r["period_year"], r["period_month"])
-         for r in comparison_periods(spark, dt.date(2024, 1, 15)).collect()}
-    assert p[0] == (2024, 1) and p[1] == (2023, 12) and p[18] == (2022, 7)
+    rows = comparison_periods(spark, dt.date(2024, 1, 15)).collect()
+    p = {(r["window_days"], r["months_back"]): (r["period_year"], r["period_month"], r["label"]) for r in rows}
+    assert len(rows) == 2 * 19
+    assert p[(7, 0)] == (2024, 1, "January 2024 1–7") and p[(14, 1)] == (2023, 12, "December 2023 1–14")
+    assert p[(7, 18)][:2] == (2022, 7)
 
 
 def test_series_only_outside_lookback_scores_zero(spark):
