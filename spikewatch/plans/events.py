@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +15,6 @@ from spikewatch.plans.reference_sql import mtd_scores_sql
 from spikewatch.sources import storage
 from spikewatch.sources.tables import ISSUE_EVENTS_SCHEMA, read_events, read_table
 
-log = logging.getLogger(__name__)
-
 EVENT_COLUMNS = [f.name for f in ISSUE_EVENTS_SCHEMA.fields]
 
 
