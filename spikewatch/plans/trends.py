@@ -99,3 +99,11 @@ SELECT p.product, p.issue_type, p.window_days, p.months_scored, p.flagged_months
 FROM per p, latest l, tails t
 WHERE t.product IS NOT DISTINCT FROM p.product AND t.issue_type IS NOT DISTINCT FROM p.issue_type
   AND t.window_days = p.window_days"""
+
+
+def account_spike_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag streaks per account, product and issue type over the account spike history."""
+    from spikewatch.operators.detect import ACCOUNT_KEYS
+    from spikewatch.plans.accounts import account_spike_history
+
+    return persistence(account_spike_history(spark, tables_dir), ACCOUNT_KEYS)

@@ -90,3 +90,13 @@ def test_account_history_equals_history_of_each_account_alone(spark, scratch_dir
     got = sorted(map(tuple, out.where(F.col("account_id") == acc).select(*cols).collect()), key=repr)
     want = sorted(map(tuple, alone.select(*cols).collect()), key=repr)
     assert got == want and got
+
+
+def test_account_persistence_agrees_with_its_history(spark):
+    from pyspark.sql import functions as F
+
+    out = trends.account_spike_persistence(spark, tables("sf0.01"))
+    rows = out.collect()
+    assert rows and all(r["current_streak"] <= r["flagged_months"] <= r["months_scored"] for r in rows)
+    assert out.select("account_id", "product", "issue_type", "window_days").distinct().count() == len(rows)
+    assert out.agg(F.countDistinct("latest_as_of")).first()[0] == 1
