@@ -51,3 +51,17 @@ def test_tables_are_versioned_never_overwritten(spark, scratch_dir):
     assert [r[0] for r in first.collect()] == [1] and [r[0] for r in second.collect()] == [2]
     assert len([d for d in os.listdir(table) if d.startswith("v-")]) == 2
     assert [r[0] for r in storage.read_latest(spark, table, first.schema).collect()] == [2]
+
+
+def test_scores_written_by_other_tools_read_with_declared_types(spark, scratch_dir):
+    # A score file as a pandas job would write it (made up for the test): capitalised
+    # booleans, plain floats, no NULL token.
+    folder = os.path.join(scratch_dir, "pandas_scores")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "scores.csv"), "w") as f:
+        f.write("product,issue_type,window_days,current_count,hist_mean,hist_std,z_score,pct_above_mean,is_spike\n")
+        f.write("Team,Invoicing,7,15,10.0,2.06,2.43,50.0,True\n")
+        f.write("Basic,Setup,14,3,0.0,0.0,0.0,0.0,False\n")
+    rows = {r["product"]: r for r in files.read_scores(spark, folder).collect()}
+    assert rows["Team"]["is_spike"] is True and rows["Basic"]["is_spike"] is False
+    assert rows["Team"]["current_count"] == 15 and rows["Team"]["z_score"] == 2.43
