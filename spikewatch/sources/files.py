@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spikewatch.sources.storage import commit_version, latest_version, new_version
+
 SCORE_SCHEMA = T.StructType([
     T.StructField("product", T.StringType()),
     T.StructField("issue_type", T.StringType()),
@@ -34,8 +37,6 @@ CSV_OPTIONS = {
 def write_csv(df: DataFrame, table: str) -> str:
     """Write a complete new version of a headered CSV table (no index column), text kept
     exactly; returns the folder written. Earlier versions stay in place."""
-    from spikewatch.sources.storage import commit_version, new_version
-
     target = new_version(table)
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
     commit_version(df.sparkSession, table, target)
@@ -62,8 +63,6 @@ def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: s
 
 def read_latest_scores(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete version of a CSV score table; no scores when there is none."""
-    from spikewatch.sources.storage import latest_version
-
     folder = latest_version(spark, table)
     if folder is None:
         return spark.createDataFrame([], SCORE_SCHEMA)
@@ -76,7 +75,5 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     Partition folders written by the document job (``report_group=...``) come back as a
     ``report_group`` column.
     """
-    from pyspark.sql import functions as F
-
     return spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("file"), "*").withColumnRenamed("value", "text")
