@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spikewatch.operators.detect import PRODUCT_KEYS
+from spikewatch.operators.detect import ACCOUNT_KEYS, PRODUCT_KEYS
 from spikewatch.operators.staging import counted_rows
 from spikewatch.plans import runs
+from spikewatch.plans.accounts import account_spike_history
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE
 from spikewatch.plans.runs import SPIKE_HISTORY_CTE
 from spikewatch.sources.tables import read_daily
@@ -103,7 +104,4 @@ WHERE t.product IS NOT DISTINCT FROM p.product AND t.issue_type IS NOT DISTINCT
 
 def account_spike_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag streaks per account, product and issue type over the account spike history."""
-    from spikewatch.operators.detect import ACCOUNT_KEYS
-    from spikewatch.plans.accounts import account_spike_history
-
     return persistence(account_spike_history(spark, tables_dir), ACCOUNT_KEYS)
