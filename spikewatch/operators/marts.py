@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date, month_label
@@ -176,8 +176,6 @@ def ordered_insights(ins: DataFrame, limit: int | None = None, keys: Sequence[st
     if limit is None:
         return ordered
     top = ordered.limit(limit)
-    from pyspark.sql import Window
-
     w = Window.orderBy(*dashboard_order(keys))
     return top.withColumn("row_no", F.row_number().over(w))
 
