@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     rest = [c for c in df.columns if c not in keys and c not in order]
     fields = [*order, *rest]
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields]) \
+    # Few keys repeat: shuffled first, rows are sorted once and not also before the shuffle.
+    return df.repartition(*keys).groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields]) \
         .select(*df.columns)
 
 
@@ -57,26 +58,29 @@ def keys_from_maxima(per: DataFrame, events: DataFrame) -> DataFrame:
 
     When both agree, every version tied on the leading fields has the same opened_at and
     account_id, so the summary tie-break cannot change the key. Issues where they
-    disagree are resolved from ``events`` with the full comparison, summaries included;
-    that set is normally empty, and the planner broadcasts it when it is small.
+    disagree are resolved from ``events`` with the full comparison, summaries included.
+    That set is normally empty, which is looked up first: then ``events`` is not read and no
+    summary is shuffled, whatever the size of the log. Pass stored maxima.
     """
     clear = F.coalesce((F.col("hi.o") == -F.col("lo.o")) & (F.col("hi.a") == -F.col("lo.a")), F.lit(False))
     decided = per.where(clear).select(
         "issue_id", F.timestamp_micros(F.col("hi.o")).alias("opened_at"), F.col("hi.a").alias("account_id"),
         F.col("hi.product").alias("product"), F.col("hi.issue_type").alias("issue_type"))
     unsure = per.where(~clear).select("issue_id")
+    if unsure.isEmpty():
+        return decided
     resolved = latest_events(events.join(unsure, "issue_id", "left_semi")).select(
         "issue_id", "opened_at", "account_id", "product", "issue_type")
     return decided.unionByName(resolved)
 
 
-def latest_event_keys(events: DataFrame) -> DataFrame:
+def latest_event_keys(events: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda per: per) -> DataFrame:
     """Per issue_id, the count key (opened_at, account_id, product, issue_type) of its
     latest version, without moving summaries through the shuffle: one narrow aggregation
     of the two maxima, and the full comparison only for issues they leave undecided.
+    ``store`` writes the maxima and returns them reading the files, so that looking for
+    undecided issues does not compute them twice.
     """
-    # issue_id is never NULL in the log; stating it keeps both uses of ``per`` identical,
-    # so its shuffle is computed once and reused.
     events = events.where(F.col("issue_id").isNotNull())
-    per = events.groupBy("issue_id").agg(*event_maxima(events))
+    per = store(events.groupBy("issue_id").agg(*event_maxima(events)))
     return keys_from_maxima(per, events)

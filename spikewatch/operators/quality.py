@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from spikewatch.functions.dates import parse_iso_date
 
 
+def total(c: Column) -> Column:
+    """Sum of a column, zero for no rows."""
+    return F.coalesce(F.sum(c), F.lit(0))
+
+
 def unpivot_counts(agg_row: DataFrame, entries: Sequence[tuple[tuple[str, ...], str]],
                    label_cols: Sequence[str], value_col: str = "failures",
                    keep: Sequence[str] = ()) -> DataFrame:

@@ -214,22 +214,21 @@ def chat_payloads(grouped: DataFrame, as_of: dt.date | str) -> DataFrame:
     Missing fields are omitted from the JSON."""
     d = as_date(as_of)
     entries = F.transform(F.col("spikes"), lambda e: F.concat(
-        severity_marker(e["z_score"]), F.lit(" "), severity_label(e["z_score"]), F.lit("  *"), e["product"],
-        F.lit("  /  "), e["issue_type"], F.lit("*\n       "), int_text(e["current_count"]),
-        F.lit(" issues in first "), int_text(e["window_days"]), F.lit(" days  vs. "), num_text(e["hist_mean"]),
-        F.lit(" historical avg  (z="), num_text(e["z_score"]), F.lit(",  "), num_text(e["pct_above_mean"]),
-        F.lit("% above mean)")))
+        F.lit("• "), e["issue_type"], F.lit(" in "), e["product"], F.lit(" — "), severity_marker(e["z_score"]),
+        F.lit(" "), severity_label(e["z_score"]), F.lit(": "), int_text(e["current_count"]), F.lit(" by day "),
+        int_text(e["window_days"]), F.lit(", usually "), num_text(e["hist_mean"]), F.lit("; up "),
+        num_text(e["pct_above_mean"]), F.lit("%, z-score "), num_text(e["z_score"])))
     n = F.col("spike_count")
-    spikes_text = F.when(n > 0, F.concat(F.lit("*"), n.cast("string"), F.lit(" spike(s) detected this month:*\n\n"),
+    spikes_text = F.when(n > 0, F.concat(F.lit("Series above their usual level: "), n.cast("string"), F.lit("\n"),
                                          F.array_join(entries, "\n"))).otherwise(
-        F.lit("✅ *No spikes detected.* Every series is within its usual range for this point of the month."))
+        F.lit("All clear: every series is within its usual range for this point of the month."))
     blocks = F.array(
-        _block("header", F.lit(f"📋 {TITLE_PREFIX}{english_long_date(d)}"), "plain_text", True),
-        _block("context", element=F.lit(f"Day *{d.day}* of month  |  Automated month-to-date report")),
+        _block("header", F.lit(f"Issue counts to {english_long_date(d)}"), "plain_text", False),
+        _block("context", element=F.lit(f"Month to date, {d.day} days in")),
         _block("divider"),
         _block("section", spikes_text),
         _block("divider"),
-        _block("section", F.concat(F.lit("*Analyst Briefing:*\n"), narrative_text(F.col("narrative")))),
+        _block("section", narrative_text(F.col("narrative"))),
         _block("divider"),
         _block("context", element=F.lit(LEGEND)),
     )

@@ -42,13 +42,13 @@ def comparison_periods(spark: SparkSession, as_of: dt.date | str,
                        windows: tuple[int, ...] = DEFAULT_WINDOWS,
                        history: int = DEFAULT_HISTORY) -> DataFrame:
     """One row per active window and month back (0 = the current month), labelled
-    like ``June 2025 1–14``. Its size is windows x (history + 1), fixed by the parameters."""
+    like ``May 2025 1–14``, the current month without its year. Its size is windows x (history + 1), fixed by the parameters."""
     d = as_date(as_of)
     rows = []
     for w in active_windows(d, windows):
         for k in range(history + 1):
             y, m = shift_month(d.year, d.month, k)
-            rows.append((w, k, y, m, f"{MONTH_NAMES[m - 1]} {y} 1–{w}"))
+            rows.append((w, k, y, m, f"{MONTH_NAMES[m - 1]}{f' {y}' if k else ''} 1–{w}"))
     schema = T.StructType([
         T.StructField("window_days", T.IntegerType(), False),
         T.StructField("months_back", T.IntegerType(), False),

@@ -115,7 +115,8 @@ def account_spike_history(spark: SparkSession, tables_dir: str, out_dir: str | N
     last = facts.agg(F.max("month_end_observed")).first()[0]
     if last is None:
         empty = mtd_scores(dated_rows(read_daily(spark, tables_dir)), DEFAULT_AS_OF, ACCOUNT_KEYS)
-        return empty.withColumn("as_of", F.lit(DEFAULT_AS_OF)).select(*cols)
+        return storage.write_table(empty.withColumn("as_of", F.lit(DEFAULT_AS_OF)).select(*cols).limit(0),
+                                   f"{root}/history", partition_by=["as_of"])
     hist = history_scores(facts, last, ACCOUNT_KEYS).select(*cols)
     if last.day < min(DEFAULT_WINDOWS):
         tail = mtd_scores(dated_rows(read_daily(spark, tables_dir)), last, ACCOUNT_KEYS)

@@ -38,7 +38,8 @@ def issue_event_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def _event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated events as counted rows: UTC issue date, keys and a count of one."""
-    latest = dedup.latest_event_keys(read_events(spark, tables_dir))
+    path = storage.job_dir(spark, "issue_maxima", tables_dir)
+    latest = dedup.latest_event_keys(read_events(spark, tables_dir), lambda per: storage.write_table(per, path))
     return latest.select(utc_date("opened_at").alias("issue_date"), "account_id", "product", "issue_type",
                          F.lit(1).alias("issue_count"))
 
@@ -99,7 +100,7 @@ def event_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     products = read_table(spark, tables_dir, "products")
     issue_types = read_table(spark, tables_dir, "issue_types")
     accounts = read_table(spark, tables_dir, "accounts")
-    per_key = ev.groupBy("product", "issue_type").agg(
+    per_key = ev.groupBy("account_id", "product", "issue_type").agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in EVENT_COLUMNS],
         F.count_if(F.col("loaded_at") < F.col("opened_at")).alias("early"),
@@ -108,31 +109,28 @@ def event_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     okp = cats.where(F.col("column_name") == "product").select(F.col("value").alias("_p"), F.lit(True).alias("_okp"))
     oki = cats.where(F.col("column_name") == "issue_type").select(F.col("value").alias("_i"),
                                                                    F.lit(True).alias("_oki"))
-    marked = (per_key.join(okp, per_key["product"] == okp["_p"], "left")
+    known = accounts.where(F.col("account_id").isNotNull()).select("account_id", F.lit(True).alias("_known")).distinct()
+    marked = (per_key.join(known, "account_id", "left").join(okp, per_key["product"] == okp["_p"], "left")
               .join(oki, per_key["issue_type"] == oki["_i"], "left"))
-    rows = F.col("rows")
+    rows, total = F.col("rows"), quality.total
     main = marked.agg(
-        *[F.sum(f"null_{c}").alias(f"nn_{c}") for c in EVENT_COLUMNS],
-        F.sum(F.when(F.col("product").isNotNull() & F.col("_okp").isNull(), rows).otherwise(0)).alias("acc_p"),
-        F.sum(F.when(F.col("issue_type").isNotNull() & F.col("_oki").isNull(), rows).otherwise(0)).alias("acc_i"),
-        F.sum("early").alias("early"),
+        *[total(F.col(f"null_{c}")).alias(f"nn_{c}") for c in EVENT_COLUMNS],
+        total(F.when(F.col("product").isNotNull() & F.col("_okp").isNull(), rows)).alias("acc_p"),
+        total(F.when(F.col("issue_type").isNotNull() & F.col("_oki").isNull(), rows)).alias("acc_i"),
+        total(F.col("early")).alias("early"),
+        total(F.when(F.col("_known").isNull(), rows)).alias("unknown"),
     )
     repeated = ev.groupBy("issue_id").agg(F.count(F.lit(1)).alias("c")).agg(
         F.count_if(F.col("c") >= 2).alias("repeated"))
-    per_account = ev.groupBy("account_id").agg(F.count(F.lit(1)).alias("c"))
-    known = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
-    unknown = per_account.join(known, "account_id", "left_anti").agg(
-        F.coalesce(F.sum("c"), F.lit(0)).alias("unknown"))
     entries = [(("not_null", c), f"nn_{c}") for c in EVENT_COLUMNS] + [
         (("accepted_values", "product"), "acc_p"),
         (("accepted_values", "issue_type"), "acc_i"),
         (("loaded_before_opened", "loaded_at"), "early"),
+        (("unknown_account", "account_id"), "unknown"),
     ]
     out = quality.unpivot_counts(main, entries, ["test", "column_name"], "failures")
     out = out.unionByName(repeated.select(F.lit("repeated_id").alias("test"), F.lit("issue_id").alias("column_name"),
                                           F.col("repeated").alias("failures")))
-    out = out.unionByName(unknown.select(F.lit("unknown_account").alias("test"),
-                                         F.lit("account_id").alias("column_name"), F.col("unknown").alias("failures")))
     return out.select("test", "column_name", F.col("failures").cast("bigint").alias("failures"),
                       (F.col("failures") == 0).alias("passed"))
 

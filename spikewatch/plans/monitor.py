@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date
-from spikewatch.operators import detect
+from spikewatch.operators import detect, windows
 from spikewatch.operators.detect import ACCOUNT_KEYS, PRODUCT_KEYS, score_columns
 from spikewatch.operators.staging import counted_rows, dated_rows
-from spikewatch.operators.windows import mtd_filter
+from spikewatch.operators.windows import DEFAULT_HISTORY, mtd_filter
 from spikewatch.plans.defaults import DEFAULT_AS_OF
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, mtd_scores_sql
 from spikewatch.sources import storage
@@ -34,8 +35,14 @@ def mtd_spike_monitor(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     """
     as_of = as_date(as_of)
     scores = daily_scores(spark, tables_dir, as_of, threshold)
-    path = out_dir or storage.job_dir(spark, "mtd_scores", tables_dir, as_of, threshold)
-    return storage.write_table(scores.select(*score_columns(PRODUCT_KEYS)), path)
+    return storage.write_table(scores.select(*score_columns(PRODUCT_KEYS)),
+                               out_dir or score_table(spark, tables_dir, as_of, threshold))
+
+
+def score_table(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                threshold: float = detect.DEFAULT_THRESHOLD) -> str:
+    """Folder of the score table that the monitor keeps for these tables and this date."""
+    return storage.job_dir(spark, "mtd_scores", tables_dir, as_date(as_of), threshold)
 
 
 def mtd_spike_monitor_by_account(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
@@ -106,6 +113,28 @@ def series_slice(spark: SparkSession, tables_dir: str, product: str = "Team",
         "issue_date", "account_id", "product", "issue_type", "issue_count", "loaded_at")
 
 
+def comparison_periods(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                       history: int = DEFAULT_HISTORY) -> DataFrame:
+    """The labelled calendar periods that the detector compares, and how much of the feed each holds.
+
+    The feed is reduced to one row per day before it meets the periods.
+    """
+    days = (dated_rows(read_daily(spark, tables_dir)).groupBy("issue_date")
+            .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("issue_count"), F.lit(0)).alias("issues")))
+    periods = windows.comparison_periods(spark, as_of, history=history)
+    first = F.make_date("period_year", "period_month", F.lit(1))
+    periods = periods.select("window_days", "months_back", "label", first.alias("period_start"),
+                             F.date_add(first, F.col("window_days") - 1).alias("period_end"))
+    month = F.trunc("issue_date", "month")
+    found = days.join(periods, (month == F.col("period_start")) & (F.col("issue_date") <= F.col("period_end")))
+    held = found.groupBy("window_days", "months_back").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("days"), F.sum("issues").alias("issues"))
+    return periods.join(held, ["window_days", "months_back"], "left").select(
+        "window_days", "months_back", "label", "period_start", "period_end",
+        F.coalesce("n", F.lit(0)).alias("feed_rows"), F.coalesce("days", F.lit(0)).cast("int").alias("days_with_rows"),
+        F.coalesce("issues", F.lit(0)).cast("bigint").alias("total_issues"))
+
+
 # DuckDB reference for the product x issue-type scores at the default as_of.
 MTD_SCORES_SQL = f"""WITH {COUNTED_DAILY_CTE},
 {mtd_scores_sql(DEFAULT_AS_OF.isoformat(), PRODUCT_KEYS)}

@@ -11,6 +11,7 @@ from spikewatch.functions.dates import as_date, month_index
 from spikewatch.operators import quality
 from spikewatch.operators.detect import PRODUCT_KEYS
 from spikewatch.operators.staging import dated_rows, stage_daily
+from spikewatch.plans import marts
 from spikewatch.plans.defaults import DEFAULT_AS_OF
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE
 from spikewatch.sources import storage
@@ -36,20 +37,27 @@ def accepted_value_violations(spark: SparkSession, tables_dir: str) -> DataFrame
     return quality.accepted_value_violations(read_daily(spark, tables_dir), _catalogue_pairs(spark, tables_dir))
 
 
+def mart_failures(facts: DataFrame, insights: DataFrame) -> DataFrame:
+    """One row with the NULLs in the tested columns of the built facts and insights."""
+    def nulls(table: DataFrame, prefix: str, columns: tuple[str, ...]) -> DataFrame:
+        return table.agg(*[F.count_if(F.col(c).isNull()).alias(f"{prefix}_{c}") for c in columns])
+
+    return nulls(facts, "facts", ("total_issues", *PRODUCT_KEYS)).crossJoin(nulls(insights, "insights", PRODUCT_KEYS))
+
+
 def mart_quality_tests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The eleven declared column tests on staging, facts and insights, failures per test.
 
-    The feed is folded once into per-(month, product, issue type) counters; staging,
-    fact and insight tests are all read off that small table, which is written so the
-    results table and the list of distinct failing values reuse it. Results are written
-    (and returned) whether or not tests fail.
+    The facts and insights are built, stored and then tested as they are. The staged feed is
+    folded once into a small table of counters per month, product and issue type, which is
+    written so that the list of distinct failing values reuses it. Results are written (and
+    returned) whether or not tests fail; an empty feed fails none.
     """
     root = out_dir or storage.job_dir(spark, "mart_quality_tests", tables_dir)
     staged = stage_daily(read_daily(spark, tables_dir))
     groups = staged.groupBy("issue_year", "issue_month", "product", "issue_type").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("issue_count").isNull()).alias("null_counts"),
-        F.count(F.col("issue_count")).alias("counts"),
     )
     pairs = _catalogue_pairs(spark, tables_dir)
     cats = quality.catalogue_values(pairs)
@@ -59,19 +67,17 @@ def mart_quality_tests(spark: SparkSession, tables_dir: str, out_dir: str | None
     marked = (groups.join(okp, groups["product"] == okp["_p"], "left")
               .join(oki, groups["issue_type"] == oki["_i"], "left").drop("_p", "_i"))
     marked = storage.write_table(marked, f"{root}/groups")
-    dated = F.col("issue_year").isNotNull()
-    rows = F.col("rows")
+    facts = marts.build_facts(spark, tables_dir, f"{root}/monthly_facts")
+    insights = marts.build_insights(spark, tables_dir, DEFAULT_AS_OF, "all", facts=facts, out_dir=f"{root}/insights")
+    rows, total = F.col("rows"), quality.total
     agg = marked.agg(
-        F.sum(F.when(~dated, rows).otherwise(0)).alias("stg_date"),
-        F.sum(F.when(F.col("product").isNull(), rows).otherwise(0)).alias("stg_product"),
-        F.sum(F.when(F.col("issue_type").isNull(), rows).otherwise(0)).alias("stg_issue_type"),
-        F.sum("null_counts").alias("stg_count"),
-        F.sum(F.when(F.col("product").isNotNull() & F.col("_okp").isNull(), rows).otherwise(0)).alias("stg_acc_p"),
-        F.sum(F.when(F.col("issue_type").isNotNull() & F.col("_oki").isNull(), rows).otherwise(0)).alias("stg_acc_i"),
-        F.count_if(dated & (F.col("counts") == 0)).alias("fct_total"),
-        F.count_if(dated & F.col("product").isNull()).alias("fct_product"),
-        F.count_if(dated & F.col("issue_type").isNull()).alias("fct_issue_type"),
-    )
+        total(F.when(F.col("issue_year").isNull(), rows)).alias("stg_date"),
+        total(F.when(F.col("product").isNull(), rows)).alias("stg_product"),
+        total(F.when(F.col("issue_type").isNull(), rows)).alias("stg_issue_type"),
+        total(F.col("null_counts")).alias("stg_count"),
+        total(F.when(F.col("product").isNotNull() & F.col("_okp").isNull(), rows)).alias("stg_acc_p"),
+        total(F.when(F.col("issue_type").isNotNull() & F.col("_oki").isNull(), rows)).alias("stg_acc_i"),
+    ).crossJoin(mart_failures(facts, insights))  # one row each
     entries = [
         (("staging", "issue_date", "not_null"), "stg_date"),
         (("staging", "product", "not_null"), "stg_product"),
@@ -79,11 +85,8 @@ def mart_quality_tests(spark: SparkSession, tables_dir: str, out_dir: str | None
         (("staging", "issue_count", "not_null"), "stg_count"),
         (("staging", "product", "accepted_values"), "stg_acc_p"),
         (("staging", "issue_type", "accepted_values"), "stg_acc_i"),
-        (("facts", "total_issues", "not_null"), "fct_total"),
-        (("facts", "product", "not_null"), "fct_product"),
-        (("facts", "issue_type", "not_null"), "fct_issue_type"),
-        (("insights", "product", "not_null"), "fct_product"),
-        (("insights", "issue_type", "not_null"), "fct_issue_type"),
+        *[(("facts", c, "not_null"), f"facts_{c}") for c in ("total_issues", *PRODUCT_KEYS)],
+        *[(("insights", c, "not_null"), f"insights_{c}") for c in PRODUCT_KEYS],
     ]
     results = quality.unpivot_counts(agg, entries, ["model", "column_name", "test"], "failures") \
         .select("model", "column_name", "test", F.col("failures").cast("bigint").alias("failures"),

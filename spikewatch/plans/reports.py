@@ -11,9 +11,11 @@ from spikewatch.functions.dates import as_date
 from spikewatch.operators import reports
 from spikewatch.operators.detect import PRODUCT_KEYS, score_columns
 from spikewatch.plans.defaults import ALL_PRODUCTS, DEFAULT_AS_OF
+from spikewatch.plans import monitor
 from spikewatch.plans.monitor import daily_scores
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, mtd_scores_sql
 from spikewatch.sources import storage
+from spikewatch.sources.files import SCORE_SCHEMA
 from spikewatch.sources.tables import read_table
 
 
@@ -97,6 +99,32 @@ def spike_report_documents(spark: SparkSession, tables_dir: str, as_of: dt.date
     return docs
 
 
+def notifications(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                  score_table: str | None = None) -> DataFrame:
+    """Chat alert and email of every report group, from stored scores and the latest report
+    document; nothing is scored anew or sent.
+
+    ``score_table`` is the folder of a stored score table, by default the monitor's for these
+    tables and this date. If there is none yet, every group is all clear.
+    """
+    stored = storage.read_latest(spark, score_table or monitor.score_table(spark, tables_dir, as_of), SCORE_SCHEMA)
+    scores = spark.createDataFrame([], SCORE_SCHEMA) if stored is None else stored
+    bodies = latest_report_narratives(spark, tables_dir, as_of).select("report_group", F.col("body").alias("narrative"))
+    groups = _narratives(spark, tables_dir).select("report_group").join(bodies, "report_group", "left").select(
+        "report_group", F.coalesce("narrative", F.lit(reports.MISSING_DOCUMENT_BODY)).alias("narrative"))
+    grouped = reports.group_spikes(scores, groups, ALL_PRODUCTS)
+    emails = reports.email_html(grouped, as_of)
+    return (emails.join(groups, "report_group").join(
+        reports.chat_payloads(grouped, as_of).select("report_group", "payload"), "report_group")
+        .select("report_group", "spike_count", "status", "subject", "narrative", "payload", "html"))
+
+
+def saved_run_notifications(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the monitor, which stores its scores, and build both messages from what it stored."""
+    monitor.mtd_spike_monitor(spark, tables_dir, as_of)
+    return notifications(spark, tables_dir, as_of)
+
+
 def report_body_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analyst narrative recovered from every saved report document."""
     t = read_table(spark, tables_dir, "report_texts")

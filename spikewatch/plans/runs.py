@@ -65,8 +65,8 @@ def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, hist
     ``last_date`` when that is earlier, using only fact buckets.
 
     The fact rows are shuffled once, by series. Within a series, each fact row expands to
-    the months up to the next fact row (or the last month of the feed), so every month
-    from the series' first one on has a row; a month-index window ``rangeBetween(-history,
+    the feed's months up to the next fact row, so every month that holds data from the
+    series' first one on has a row, and a mistyped far date adds one month, not centuries; a month-index window ``rangeBetween(-history,
     -1)`` then sums the previous months' buckets and their squares, absent months adding
     nothing. Window partitions hold one row per month of a series, bounded by the
     calendar span. The months that hold data, with their ``as_of`` (a table bounded by
@@ -76,10 +76,10 @@ def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, hist
     below 7 (``last_date`` before the 7th) is not a bucket and is left to the caller.
     """
     mi = F.col("issue_year") * 12 + F.col("issue_month") - 1
-    last_mi = last_date.year * 12 + last_date.month - 1
     months = (facts.select(mi.alias("mi"), "issue_year", "issue_month").distinct()
               .select("mi", F.least(F.make_date("issue_year", "issue_month", F.lit(day)), F.lit(last_date))
                       .alias("as_of")))
+    held = F.lit(sorted(r["mi"] for r in months.select("mi").collect()))
     present = None
     for k in keys:
         c = F.col(k).isNotNull()
@@ -93,7 +93,7 @@ def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, hist
     grid = (rows.withColumn("_next", F.lead("mi").over(ordered))
             .withColumn("_first", F.min("month_start").over(series))
             .select(*keys, "_first", *[F.col(f"s{w}") for w in DEFAULT_WINDOWS], "mi",
-                    F.explode(F.sequence(F.col("mi"), F.coalesce(F.col("_next") - 1, F.lit(last_mi))))
+                    F.explode(F.filter(held, lambda m: (m >= F.col("mi")) & F.coalesce(m < F.col("_next"), F.lit(True))))
                     .alias("_m"))
             .select(*keys, "_first", F.col("_m").alias("mi"),
                     *[F.when(F.col("_m") == F.col("mi"), F.col(f"s{w}")).otherwise(F.lit(0)).alias(f"s{w}")

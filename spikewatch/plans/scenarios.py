@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date
@@ -44,23 +44,17 @@ def planted_spike_detection(spark: SparkSession, tables_dir: str, as_of: dt.date
 def expected_vs_observed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each counted daily row with its series' expected base rate and the excess over it.
 
-    The enriched rows are written once; an observation on that write counts the rows
-    without a matching rate, which is logged and stored beside the table.
+    The number of rows without a matching rate is counted per product and issue type, logged
+    and stored; the enriched rows themselves stay lazy.
     """
     rows = counted_rows(read_daily(spark, tables_dir)).select(*DAILY_ROW_COLUMNS)
-    enriched = scenarios.expected_counts(rows, read_table(spark, tables_dir, "base_rates"))
-    obs = Observation("expected_vs_observed")
-    observed = enriched.observe(obs, F.count(F.lit(1)).alias("rows"),
-                                F.count_if(F.col("base_rate").isNull()).alias("rows_without_rate"))
+    rates = read_table(spark, tables_dir, "base_rates")
+    unmatched = (rows.groupBy(*PRODUCT_KEYS).agg(F.count(F.lit(1)).alias("rows"))
+                 .join(rates, list(PRODUCT_KEYS), "left_anti"))
     root = out_dir or storage.job_dir(spark, "expected_vs_observed", tables_dir)
-    out = storage.write_table(observed, f"{root}/rows")
-    metrics = obs.get
-    log.info("expected_vs_observed: %s of %s rows have no matching base rate",
-             metrics.get("rows_without_rate"), metrics.get("rows"))
-    storage.write_table(spark.createDataFrame(
-        [(int(metrics.get("rows", 0)), int(metrics.get("rows_without_rate", 0)))],
-        "rows bigint, rows_without_rate bigint"), f"{root}/unmatched")
-    return out
+    missing = storage.write_table(unmatched, f"{root}/unmatched").agg(F.sum("rows")).first()[0]
+    log.info("expected_vs_observed: %s rows have no matching base rate", missing or 0)
+    return scenarios.expected_counts(rows, rates)
 
 
 def calendar_spine_fill(spark: SparkSession, tables_dir: str, start: dt.date | str = dt.date(2023, 10, 1),

@@ -16,14 +16,21 @@ from spikewatch.sources.tables import read_daily
 
 def persistence(history: DataFrame, keys=PRODUCT_KEYS) -> DataFrame:
     """Per series and window of a spike history: months scored, months flagged, the run of
-    consecutive flagged months ending at the history's latest month, and the last flagged
-    month. A series not scored in the latest month has no current run.
+    consecutive flagged months ending at the latest month in which its window was scored,
+    and the last flagged month. A part month at the end has no scores for windows that have
+    not elapsed, so each window has its own latest month. A series not scored in it has no
+    current run. ``latest_as_of`` is the history's last month.
 
     The window partitions hold one row per month of a series and window, so they are
     bounded by the calendar span, not by the feed size.
     """
     part = Window.partitionBy(*keys, "window_days")
-    latest = history.agg(F.max("as_of")).first()[0]  # one scalar: the history's last month
+    # One date for each window length, of which there are as many as days in a month at most.
+    by_window = {r[0]: r[1] for r in history.groupBy("window_days").agg(F.max("as_of")).collect()}
+    latest = max(by_window.values(), default=None)
+    in_latest = F.lit(False)
+    for window, month in by_window.items():
+        in_latest |= (F.col("window_days") == window) & (F.col("_series_latest") == F.lit(month))
     marked = history.withColumn("_last_clear", F.max(F.when(~F.col("is_spike"), F.col("as_of"))).over(part))
     per = marked.groupBy(*keys, "window_days").agg(
         F.count(F.lit(1)).alias("months_scored"),
@@ -35,7 +42,7 @@ def persistence(history: DataFrame, keys=PRODUCT_KEYS) -> DataFrame:
     )
     return per.select(
         *keys, "window_days", "months_scored", "flagged_months",
-        F.when(F.col("_series_latest") == F.lit(latest), F.col("_tail")).otherwise(F.lit(0))
+        F.when(in_latest, F.col("_tail")).otherwise(F.lit(0))
         .cast("bigint").alias("current_streak"),
         "last_flagged_as_of", F.lit(latest).cast("date").alias("latest_as_of"))
 
@@ -80,6 +87,7 @@ FROM gaps GROUP BY product, issue_type"""
 
 SPIKE_PERSISTENCE_SQL = f"""WITH {SPIKE_HISTORY_CTE},
 latest AS (SELECT max(as_of) AS latest_as_of FROM history),
+window_latest AS (SELECT window_days, max(as_of) AS as_of FROM history GROUP BY window_days),
 per AS (
     SELECT product, issue_type, window_days, count(*) AS months_scored,
            count(*) FILTER (WHERE is_spike) AS flagged_months, max(as_of) AS series_latest,
@@ -95,10 +103,10 @@ tails AS (
     GROUP BY ALL
 )
 SELECT p.product, p.issue_type, p.window_days, p.months_scored, p.flagged_months,
-       CAST(CASE WHEN p.series_latest = l.latest_as_of THEN t.tail ELSE 0 END AS BIGINT) AS current_streak,
+       CAST(CASE WHEN p.series_latest = w.as_of THEN t.tail ELSE 0 END AS BIGINT) AS current_streak,
        p.last_flagged_as_of, l.latest_as_of
-FROM per p, latest l, tails t
-WHERE t.product IS NOT DISTINCT FROM p.product AND t.issue_type IS NOT DISTINCT FROM p.issue_type
+FROM per p, latest l, tails t, window_latest w
+WHERE w.window_days = p.window_days AND t.product IS NOT DISTINCT FROM p.product AND t.issue_type IS NOT DISTINCT FROM p.issue_type
   AND t.window_days = p.window_days"""
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikewatch.sources.storage import commit_version, latest_version, new_version
+from spikewatch.sources.storage import commit_version, is_missing, latest_version, new_version
 
 SCORE_SCHEMA = T.StructType([
     T.StructField("product", T.StringType()),
@@ -55,8 +55,8 @@ def read_scores(spark: SparkSession, path: str, missing_ok: bool = False, fmt: s
         if missing_ok:
             df.schema  # resolves the path now, so a missing table is caught here
         return df.select(*SCORE_SCHEMA.fieldNames())
-    except AnalysisException:
-        if not missing_ok:
+    except AnalysisException as error:
+        if not missing_ok or not is_missing(error):
             raise
         return spark.createDataFrame([], SCORE_SCHEMA)
 

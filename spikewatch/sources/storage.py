@@ -1,8 +1,11 @@
 """Where jobs write their tables, and how tables are versioned.
 
 Outputs go under the folder the cluster names in ``spark.checkpoint.dir``, which every
-executor can reach. A folder is only chosen here when the session has none (a local
-run): then a ``spikewatch`` folder under the SQL warehouse is used.
+executor can reach, or the one set with ``SparkContext.setCheckpointDir``. Only a local run
+may do without either: then a ``spikewatch`` folder under the SQL warehouse is used.
+
+Every table has one writer at a time: two merges into one table at once would start from
+the same version, and the later commit would hide the earlier one's rows.
 
 Nothing is ever deleted or overwritten. Rebuilding a table writes a complete new
 version in a fresh folder ``<table>/v-<time>-<id>`` and then appends the folder's name
@@ -30,19 +33,21 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
     It must be stable across sessions, so that a restarted stream finds its checkpoint:
-    the configured ``spark.checkpoint.dir``, else a folder under the SQL warehouse. The
-    context's checkpoint folder (used by ``DataFrame.checkpoint``) is set to it when the
-    session has none.
+    the configured ``spark.checkpoint.dir``, else the parent of the context's checkpoint
+    folder (Spark adds a new subfolder for each session), else, in a local run, a folder
+    under the SQL warehouse. On a cluster a missing setting is an error, as executors would
+    each write to their own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    own = spark.sparkContext.getCheckpointDir()
+    if not root and own:
+        root = own.rstrip("/").rsplit("/", 1)[0]
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + _SUBDIR + "-checkpoints"
-    try:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-    except Exception:
-        pass
+    if own is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -52,6 +57,11 @@ def job_dir(spark: SparkSession, job: str, *inputs: object) -> str:
     return f"{shared_root(spark)}/{_SUBDIR}/{job}-{tag}"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written at its path."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def new_version(table: str) -> str:
     """A fresh folder for one complete version of ``table``; names sort by creation time."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -72,7 +82,9 @@ def latest_version(spark: SparkSession, table: str) -> str | None:
         commits = spark.read.schema("version string, committed_at timestamp").parquet(
             f"{table.rstrip('/')}/commits")
         newest = commits.agg(F.max("version")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     return None if newest is None else f"{table.rstrip('/')}/{newest}"
 

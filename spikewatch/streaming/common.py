@@ -9,21 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spikewatch.sources.tables import SCHEMAS
+from spikewatch.sources.storage import is_missing
+from spikewatch.sources.tables import SCHEMAS, table_path
 
 # Bumped whenever a streaming plan or its state layout changes, so that an old
 # checkpoint is never resumed by an incompatible plan.
-STATE_VERSION = 3
+STATE_VERSION = 4
+# Input of one micro-batch, in bytes.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1,
-                schema: T.StructType | None = None) -> DataFrame:
-    """Stream the Parquet files of one table (``<name>.parquet`` or ``<name>*.parquet`` in
-    ``source_dir``) in file order, one file per micro-batch by default."""
-    return (spark.readStream.schema(schema or SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .parquet(source_dir))
+def read_stream(spark: SparkSession, source_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files of one table, ``<name>.parquet`` in ``source_dir``, in file
+    order and in batches of about ``batch_bytes``.
+
+    The table is a folder of part files or a single file. A plain path to a single file is
+    refused by streams, so the path is written as a pattern that only this name fits.
+    """
+    path = table_path(source_dir, name)
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", str(batch_bytes))
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def write_batch(df: DataFrame, log_dir: str, batch_id: int) -> None:
@@ -41,7 +46,9 @@ def read_log(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFra
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     try:
         return spark.read.schema(full).parquet(log_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from spikewatch.functions.dates import utc_date
 from spikewatch.operators import dedup
 from spikewatch.sources import storage
-from spikewatch.sources.tables import ISSUE_EVENTS_SCHEMA
+from spikewatch.sources.tables import read_events
 from spikewatch.streaming import common
 
 COUNT_KEYS = ["issue_date", "account_id", "product", "issue_type"]
@@ -24,33 +24,36 @@ def current_counts(spark: SparkSession, root: str, source_dir: str, schema: T.St
     """
     log = common.read_log(spark, f"{root}/maxima_log", schema) or common.empty_log(spark, schema)
     per = log.groupBy("issue_id").agg(F.max("hi").alias("hi"), F.max("lo").alias("lo"))
-    source = (spark.read.schema(ISSUE_EVENTS_SCHEMA).option("pathGlobFilter", "issue_events*.parquet")
-              .parquet(source_dir).where(F.col("issue_id").isNotNull()))
+    source = read_events(spark, source_dir).where(F.col("issue_id").isNotNull())
     keys = dedup.keys_from_maxima(per, source)
     return (keys.select(utc_date("opened_at").alias("issue_date"), "account_id", "product", "issue_type")
             .groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("issue_count")))
 
 
-def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def run(spark: SparkSession, source_dir: str, root: str, batch_bytes: int = common.BATCH_BYTES) -> DataFrame:
     """Stream issue records, keeping each issue's latest version in the stream's state.
 
     The state is a built-in streaming aggregation per issue_id of the two narrow maxima
     that decide the latest version's count key (no summaries, no Python), with no
     watermark, so redeliveries weeks late still replace it. In update mode each
     micro-batch emits the issues it changed; they are stored under the batch id (a replay
-    repeats the same rows, which the maxima absorb). After the available input is
-    processed, a new version of the counts table is stored.
+    repeats the same rows, which the maxima absorb), and a new version of the counts table
+    follows at once, so readers are never further behind than one batch.
     """
-    ev = common.read_stream(spark, source_dir, "issue_events", files_per_trigger)
+    ev = common.read_stream(spark, source_dir, "issue_events", batch_bytes)
     maxima = ev.where(F.col("issue_id").isNotNull()).groupBy("issue_id").agg(*dedup.event_maxima(ev))
     schema = maxima.schema
 
     def store(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{root}/maxima_log", batch_id)
+        storage.write_table(current_counts(spark, root, source_dir, schema), f"{root}/counts")
 
     common.run_available(maxima.writeStream.outputMode("update").foreachBatch(common.foreach_batch(store)),
                          f"{root}/checkpoint")
-    return storage.write_table(current_counts(spark, root, source_dir, schema), f"{root}/counts")
+    counts = storage.latest_version(spark, f"{root}/counts")
+    if counts is None:  # no input yet
+        return storage.write_table(current_counts(spark, root, source_dir, schema), f"{root}/counts")
+    return spark.read.parquet(counts)
 
 
 def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

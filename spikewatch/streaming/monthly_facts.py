@@ -38,26 +38,29 @@ def current_facts(spark: SparkSession, root: str, schema) -> DataFrame:
         *PRODUCT_KEYS, "total_issues", *[bucket_column(w) for w in BUCKETS], "month_start", "month_end_observed")
 
 
-def run(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1) -> DataFrame:
+def run(spark: SparkSession, source_dir: str, root: str, batch_bytes: int = common.BATCH_BYTES) -> DataFrame:
     """Stream the daily feed in ``source_dir`` into the facts table under ``root``.
 
     The grouped sums live in the stream's state; in update mode each micro-batch emits
     only the months and keys it changed, and those rows replace the stored versions
-    (stored per batch id; a replayed batch repeats the same rows). After the available
-    input is processed a current copy of the facts table is stored. Late and restated
-    rows update their own month.
+    (stored per batch id; a replayed batch repeats the same rows), and a current copy of
+    the small facts table (months x series) follows at once. Late and restated rows update
+    their own month.
     """
-    rows = counted_rows(common.read_stream(spark, source_dir, "daily_issues", files_per_trigger))
+    rows = counted_rows(common.read_stream(spark, source_dir, "daily_issues", batch_bytes))
     agg = _aggregate(rows)
     schema = agg.schema
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{root}/facts_log", batch_id)
+        storage.write_table(current_facts(spark, root, schema), f"{root}/facts")
 
     common.run_available(agg.writeStream.outputMode("update").foreachBatch(common.foreach_batch(upsert)),
                          f"{root}/checkpoint")
-    # The facts table (months x series) is small: store a current copy of it per run.
-    return storage.write_table(current_facts(spark, root, schema), f"{root}/facts")
+    facts = storage.latest_version(spark, f"{root}/facts")
+    if facts is None:  # no input yet
+        return storage.write_table(current_facts(spark, root, schema), f"{root}/facts")
+    return spark.read.parquet(facts)
 
 
 def streaming_monthly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

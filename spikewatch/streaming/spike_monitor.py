@@ -29,9 +29,9 @@ def current_scores(spark: SparkSession, root: str, as_of: dt.date, schema) -> Da
 
 
 def run(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str = DEFAULT_AS_OF,
-        files_per_trigger: int = 1) -> DataFrame:
-    """Stream the daily feed into per-series daily sums, then store a new version of the
-    score table for ``as_of`` computed from them.
+        batch_bytes: int = common.BATCH_BYTES) -> DataFrame:
+    """Stream the daily feed into per-series daily sums, and store a new version of the score
+    table for ``as_of`` after every batch and at the end.
 
     The streaming state (one sum per series and calendar day) does not depend on
     ``as_of``, so one stream serves every run date, and it is bounded by series x days,
@@ -39,12 +39,13 @@ def run(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str =
     a series exists through any dated row.
     """
     d = as_date(as_of)
-    rows = counted_rows(common.read_stream(spark, source_dir, "daily_issues", files_per_trigger))
+    rows = counted_rows(common.read_stream(spark, source_dir, "daily_issues", batch_bytes))
     sums = _day_sums(rows)
     schema = sums.schema
 
     def store(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{root}/day_sums_log", batch_id)
+        storage.write_table(current_scores(spark, root, d, schema), f"{root}/scores/as_of={d.isoformat()}")
 
     common.run_available(sums.writeStream.outputMode("update").foreachBatch(common.foreach_batch(store)),
                          f"{root}/checkpoint")

@@ -72,7 +72,7 @@ def test_history_crosses_year_end(spark):
     rows = comparison_periods(spark, dt.date(2024, 1, 15)).collect()
     p = {(r["window_days"], r["months_back"]): (r["period_year"], r["period_month"], r["label"]) for r in rows}
     assert len(rows) == 2 * 19
-    assert p[(7, 0)] == (2024, 1, "January 2024 1–7") and p[(14, 1)] == (2023, 12, "December 2023 1–14")
+    assert p[(7, 0)] == (2024, 1, "January 1–7") and p[(14, 1)] == (2023, 12, "December 2023 1–14")
     assert p[(7, 18)][:2] == (2022, 7)
 
 

@@ -17,13 +17,13 @@ from spikewatch.sources.tables import read_daily
 from spikewatch.streaming import event_counts, monthly_facts, spike_monitor
 
 
-def _split(src: str, dst: str, name: str, parts: int) -> list[str]:
+def _split(src: str, dst: str, parts: int) -> list[str]:
     """Copy a table into ``parts`` files in row order, as deliveries would arrive."""
     t = pq.read_table(src)
     step = -(-t.num_rows // parts)
     paths = []
     for i in range(parts):
-        p = os.path.join(dst, f"{name}-{i}.parquet")
+        p = os.path.join(dst, f"part-{i}.parquet")
         paths.append(p)
         pq.write_table(t.slice(i * step, step), p)
     return paths
@@ -40,10 +40,11 @@ def _stage(files: list[str], staging: str, live: str, upto: int) -> None:
 def test_restart_and_rerun_match_batch(spark, scratch_dir, job):
     d = tables("sf0.01")
     staging, live, out = (os.path.join(scratch_dir, x) for x in ("staging", "live", "out"))
-    for p in (staging, live):
-        os.makedirs(p)
     name = "issue_events" if job == "counts" else "daily_issues"
-    files = _split(os.path.join(d, f"{name}.parquet"), staging, name, 4)
+    table, neighbour = (os.path.join(live, f"{name}{x}.parquet") for x in ("", "_old"))
+    for p in (staging, table, neighbour):
+        os.makedirs(p)
+    files = _split(os.path.join(d, f"{name}.parquet"), staging, 4)
 
     def run():
         if job == "facts":
@@ -52,9 +53,10 @@ def test_restart_and_rerun_match_batch(spark, scratch_dir, job):
             return spike_monitor.run(spark, live, out)
         return event_counts.run(spark, live, out)
 
-    _stage(files, staging, live, 2)
+    _stage(files, staging, neighbour, 3)  # another table of a similar name is not read
+    _stage(files, staging, table, 2)
     run()
-    _stage(files, staging, live, 4)
+    _stage(files, staging, table, 4)
     first = normalized(run().collect())
     again = normalized(run().collect())
     if job == "facts":
@@ -71,10 +73,17 @@ def test_restart_and_rerun_match_batch(spark, scratch_dir, job):
 def test_one_stream_serves_any_run_date(spark, scratch_dir):
     d = tables("sf0.01")
     live, out = os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "out")
-    os.makedirs(live)
-    _split(os.path.join(d, "daily_issues.parquet"), live, "daily_issues", 2)
+    table = os.path.join(live, "daily_issues.parquet")
+    os.makedirs(table)
+    _split(os.path.join(d, "daily_issues.parquet"), table, 2)
     spike_monitor.run(spark, live, out, "2025-06-24")
     for as_of in ("2025-05-31", "2025-06-03"):
         got = normalized(spike_monitor.run(spark, live, out, as_of).collect())
         want = normalized(mtd_scores(counted_rows(read_daily(spark, d)), as_of, PRODUCT_KEYS).collect())
         assert got == want
+
+
+def test_single_file_table_streams_in_batches(spark, scratch_dir):
+    d = tables("sf0.001")
+    got = normalized(monthly_facts.run(spark, d, scratch_dir, batch_bytes=1000).collect())
+    assert got == normalized(marts.facts_frame(spark, d).collect())

@@ -42,6 +42,14 @@ def test_persistence_streaks(spark):
     assert got["stopped"]["current_streak"] == 0 and got["stopped"]["latest_as_of"] == months[-1]
 
 
+def test_streak_of_a_window_that_a_part_month_has_not_reached(spark):
+    # A spike history made up for the test; it ends on the 10th.
+    days = [dt.date(2025, 4, 28), dt.date(2025, 5, 28), dt.date(2025, 6, 10)]
+    rows = [(d, "P", "T", w, True) for d in days for w in (7, 28) if w <= d.day]
+    got = {r["window_days"]: r["current_streak"] for r in trends.persistence(spark.createDataFrame(rows, HIST_SCHEMA)).collect()}
+    assert got == {7: 3, 28: 2}
+
+
 def test_spike_persistence_runs_on_tables(spark):
     out = trends.spike_persistence(spark, tables("sf0.01")).collect()
     assert out and all(r["current_streak"] <= r["flagged_months"] <= r["months_scored"] for r in out)
