@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from operator import eq, mul
 
 import numpy as np
 import pandas as pd
@@ -22,33 +23,59 @@ LEARNING_RATE = 0.5
 GRAM_SIZES = (2, 3, 4)
 KEEP_SCORE = 0.3
 _CACHED_WORDS = 200_000
+_GROUP_LETTERS = 200_000
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _REPEATED = "<again>"
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of a word and of its character n-grams, with marks at both ends."""
-    marked = f"<{word}>"
-    grams = {marked[i:i + n] for n in GRAM_SIZES for i in range(len(marked) - n + 1)}
-    return [zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in [word, *sorted(grams)]]
+def subwords(words: list[str]) -> np.ndarray:
+    """Buckets of the words and of their character n-grams, with marks at both ends.
+
+    ``words`` are all of one length; a row for each. A rolling hash gives every n-gram's value
+    from the sums at its two ends.
+    """
+    n = len(words[0]) + 2
+    letters = np.array([f"<{w}>" for w in words], f"<U{n}").view(np.uint32).reshape(-1, n).astype(np.uint64)
+    sums = np.zeros((len(words), n + 1), np.uint64)
+    for j in range(n):
+        sums[:, j + 1] = sums[:, j] * _BASE + letters[:, j] + np.uint64(1)
+    grams = [sums[:, size:] - sums[:, :-size] * np.uint64(pow(int(_BASE), size, 1 << 64))
+             for size in GRAM_SIZES if size < n]
+    hashes = np.concatenate([sums[:, -1:], *grams], axis=1)
+    return ((hashes ^ hashes >> np.uint64(31)) * _BASE >> np.uint64(40)).astype(np.int64) % BUCKETS
+
+
+def by_length(words: Iterable[str]) -> Iterator[list[str]]:
+    """Words in groups of one length and of bounded size."""
+    groups: dict[int, list[str]] = defaultdict(list)
+    for w in words:
+        groups[len(w)].append(w)
+    for n, group in groups.items():
+        step = max(1, _GROUP_LETTERS // (n + 2))
+        yield from (group[i:i + step] for i in range(0, len(group), step))
 
 
 def word_counts(text: str | None) -> Counter:
-    """Words of a text with their counts. A word that repeats the one before it counts as one
+    """Words of a text with their counts. Every word that repeats the one before it adds a
     shared token, so that stuttering text looks alike whatever word it repeats."""
     words = (text or "").split()
-    return Counter([_REPEATED if w == before else w for before, w in zip([None, *words], words, strict=False)])
+    counts = Counter(words)
+    if again := sum(map(eq, words, words[1:])):
+        counts[_REPEATED] += again
+    return counts
 
 
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct buckets of a text and their shares; every word carries the same weight."""
-    weights: dict[int, float] = {}
     counts = word_counts(text)
-    for word, n in counts.items():
-        ids = subwords(word)
-        for i in ids:
-            weights[i] = weights.get(i, 0.0) + n / len(ids)
-    return (np.fromiter(weights, np.int64, len(weights)),
-            np.fromiter(weights.values(), np.float32, len(weights)) / max(1, counts.total()))
+    ids, shares = [np.empty(0, np.int64)], [np.empty(0)]
+    for group in by_length(counts):
+        found = subwords(group)
+        ids.append(found.ravel())
+        shares.append(np.repeat([counts[w] / found.shape[1] for w in group], found.shape[1]))
+    distinct, place = np.unique(np.concatenate(ids), return_inverse=True)
+    weights = np.bincount(place, np.concatenate(shares), len(distinct)) / max(1, counts.total())
+    return distinct, weights.astype(np.float32)
 
 
 @dataclass
@@ -61,19 +88,17 @@ class QualityModel:
     def __post_init__(self) -> None:
         self._words: dict[str, float] = {}
 
-    def score(self, text: str | None) -> float:
-        """Probability that the text is good."""
-        counts = word_counts(text)
+    def score(self, texts: Iterable[str | None]) -> list[float]:
+        """Probability of each text that it is good."""
+        counted = [word_counts(t) for t in texts]
         if len(self._words) > _CACHED_WORDS:
             self._words.clear()
-        known, logits, total = self._words, self.bucket_logits, 0.0
-        for word, n in counts.items():
-            if (value := known.get(word)) is None:
-                ids = subwords(word)
-                value = known[word] = float(logits[ids].sum()) / len(ids)
-            total += n * value
-        logit = self.bias + total / max(1, counts.total())
-        return float(1 / (1 + np.exp(-np.clip(logit, -50, 50))))
+        known = self._words
+        for group in by_length({w for c in counted for w in c}.difference(known)):
+            known.update(zip(group, self.bucket_logits[subwords(group)].mean(axis=1).tolist(), strict=True))
+        logits = np.array([self.bias + sum(map(mul, map(known.__getitem__, c), c.values())) / max(1, c.total())
+                           for c in counted])
+        return (1 / (1 + np.exp(-np.clip(logits, -50, 50)))).tolist()
 
 
 def train(texts: list[str | None], labels: list[int], seed: int = 0) -> QualityModel:
@@ -130,7 +155,8 @@ def quality_score(docs: DataFrame, model: QualityModel, text: Column) -> Column:
 
     @F.pandas_udf(T.DoubleType())
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(t) for t in texts], dtype="float64")
+        found = [s for i in range(0, len(texts), 500) for s in shared.value.score(texts[i:i + 500])]
+        return pd.Series(found, dtype="float64")
 
     return score(text)
 
