@@ -89,7 +89,7 @@ def test_chat_payload_is_json_with_eight_blocks(frames):
     spikes = blocks[3]["text"]["text"]
     assert spikes.index("Basic") < spikes.index("Team") and "🔴" in spikes and "usual level: 3" in spikes
     clear = json.loads(out["Corporate"]["payload"])["blocks"][3]["text"]["text"]
-    assert "No spikes detected" in clear
+    assert clear.startswith("All clear")
     assert reports.MISSING_NARRATIVE in json.loads(out["Basic"]["payload"])["blocks"][5]["text"]["text"]
 
 
