@@ -9,10 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
     """Every job that takes ``(spark, tables_dir, **parameters)``."""
-    from spikewatch.plans import accounts, arrivals, events, marts, monitor, quality, reports, runs, scenarios, trends
+    from spikewatch.plans import (
+        accounts,
+        arrivals,
+        comparisons,
+        conforming,
+        drivers,
+        events,
+        marts,
+        monitor,
+        quality,
+        reports,
+        runs,
+        scenarios,
+        trends,
+    )
     from spikewatch.streaming import event_counts, monthly_facts, spike_monitor
 
-    modules = [monitor, marts, quality, events, scenarios, arrivals, accounts, reports, runs, trends]
+    modules = [monitor, marts, quality, events, scenarios, arrivals, accounts, reports, runs, trends,
+               comparisons, conforming, drivers]
     jobs: dict[str, Callable[..., DataFrame]] = {}
     for m in modules:
         for name in getattr(m, "__all__", None) or [n for n in dir(m) if not n.startswith("_")]:

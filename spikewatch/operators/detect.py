@@ -146,6 +146,11 @@ def scores_from_month_sums(stage1: DataFrame, active: Sequence[int], keys: Seque
                            history: int = DEFAULT_HISTORY, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Stage 2 and 3 of the detector: fold the month sums of each series into the current
     sum and exact history moments, then score every active window."""
+    return moments_to_scores(month_sum_moments(stage1, active, keys), keys, history, threshold)
+
+
+def month_sum_moments(stage1: DataFrame, active: Sequence[int], keys: Sequence[str] = PRODUCT_KEYS) -> DataFrame:
+    """One row ``m = struct(w, c, s1, s2)`` per series and active window, from its month sums."""
     kb = F.col("months_back")
     aggs = [F.sum("_dated").alias("_dated")]
     for w in active:
@@ -164,18 +169,26 @@ def scores_from_month_sums(stage1: DataFrame, active: Sequence[int], keys: Seque
                  F.col(f"b{w}").cast("decimal(38,0)").alias("s2"))
         for w in active
     ])).alias("m")
-    exploded = per_series.select(*keys, per_window)
-    return moments_to_scores(exploded, keys, history, threshold)
+    return per_series.select(*keys, per_window)
+
+
+def _mean_and_std(s1: Column, s2: Column, history: int) -> tuple[Column, Column]:
+    """Mean and sample standard deviation of the history, from its moments."""
+    std = F.coalesce(sample_std_from_moments(history, s1.cast("decimal(38,0)"), s2.cast("decimal(38,0)")),
+                     F.lit(0.0)) if history > 1 else F.lit(0.0)
+    return s1.cast("double") / F.lit(float(history)), std
+
+
+def exact_z(c: Column, s1: Column, s2: Column, history: int = DEFAULT_HISTORY) -> Column:
+    """The unrounded z-score of the current sum ``c`` against the history moments."""
+    return z_score(c.cast("bigint"), *_mean_and_std(s1, s2, history))
 
 
 def score_values(c: Column, s1: Column, s2: Column, history: int, threshold: float) -> dict[str, Column]:
     """Score expressions from the current sum ``c`` and the history moments ``s1``, ``s2``."""
-    n = history
     current = c.cast("bigint")
-    mean = s1.cast("double") / F.lit(float(n))
-    std = F.coalesce(sample_std_from_moments(n, s1.cast("decimal(38,0)"), s2.cast("decimal(38,0)")),
-                     F.lit(0.0)) if n > 1 else F.lit(0.0)
-    z = z_score(current, mean, std)
+    mean, std = _mean_and_std(s1, s2, history)
+    z = exact_z(c, s1, s2, history)
     return {
         "current_count": current,
         "hist_mean": round_half_even(mean, 2),

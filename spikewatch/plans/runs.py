@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from spikewatch.functions.dates import as_date, last_day_of_previous_month
 from spikewatch.operators import marts as mart_ops
 from spikewatch.operators import reports as report_ops
-from spikewatch.operators.detect import PRODUCT_KEYS, moments_to_scores, mtd_scores, score_columns
+from spikewatch.operators.detect import (
+    PRODUCT_KEYS,
+    moments_to_scores,
+    month_sum_moments,
+    month_window_sums,
+    mtd_scores,
+    score_columns,
+)
 from spikewatch.operators.staging import dated_rows
 from spikewatch.operators.windows import DEFAULT_HISTORY, DEFAULT_WINDOWS
 from spikewatch.plans import marts, reports
@@ -61,7 +68,13 @@ def monthly_close_run(spark: SparkSession, tables_dir: str, run_date: dt.date |
 
 def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, history: int = DEFAULT_HISTORY,
                    threshold: float = 2.0, day: int = 28) -> DataFrame:
-    """Detector rows for every month of the facts at ``as_of(M)`` = day ``day`` of M, or
+    """Detector rows for every month of the facts, from ``history_moments``."""
+    return moments_to_scores(history_moments(facts, last_date, keys, history, day), ["as_of", *keys], history, threshold)
+
+
+def history_moments(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, history: int = DEFAULT_HISTORY,
+                    day: int = 28) -> DataFrame:
+    """Current sums and history moments for every month of the facts at ``as_of(M)`` = day ``day`` of M, or
     ``last_date`` when that is earlier, using only fact buckets.
 
     The fact rows are shuffled once, by series. Within a series, each fact row expands to
@@ -110,8 +123,19 @@ def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, hist
         F.struct(F.lit(w).alias("w"), F.col(f"c{w}").alias("c"), F.col(f"a{w}").alias("s1"),
                  F.col(f"b{w}").cast("decimal(38,0)").alias("s2"))
         for w in DEFAULT_WINDOWS]), lambda e: e["w"] <= F.dayofmonth(F.col("as_of")))
-    exploded = scored_months.select(F.col("as_of").alias("_as_of"), *keys, F.explode(entries).alias("m"))
-    return moments_to_scores(exploded, ["_as_of", *keys], history, threshold).withColumnRenamed("_as_of", "as_of")
+    return scored_months.select("as_of", *keys, F.explode(entries).alias("m"))
+
+
+def feed_moments(spark: SparkSession, tables_dir: str, facts: DataFrame) -> DataFrame:
+    """``history_moments`` of the feed's ``facts``; a last month that ends before the 7th has a
+    window that is no fact bucket, so it is summed from the feed."""
+    last = facts.agg(F.max("month_end_observed")).first()[0] or DEFAULT_AS_OF
+    moments = history_moments(facts, last)
+    if last.day >= min(DEFAULT_WINDOWS):
+        return moments
+    sums = month_window_sums(dated_rows(read_daily(spark, tables_dir)), last, PRODUCT_KEYS)
+    tail = month_sum_moments(sums, [last.day]).select(F.lit(last).alias("as_of"), *PRODUCT_KEYS, "m")
+    return moments.where(F.col("as_of") != F.lit(last)).unionByName(tail)
 
 
 def spike_history_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,21 @@ import pytest
 from conftest import tables
 from oracle import assert_same
 
-from spikewatch.plans import accounts, arrivals, events, marts, monitor, quality, reports, runs, scenarios, trends
+from spikewatch.plans import (
+    accounts,
+    arrivals,
+    comparisons,
+    conforming,
+    drivers,
+    events,
+    marts,
+    monitor,
+    quality,
+    reports,
+    runs,
+    scenarios,
+    trends,
+)
 from spikewatch.streaming import event_counts, monthly_facts, spike_monitor
 
 CHECKS = [
@@ -67,6 +81,13 @@ CHECKS = [
     (runs.score_table_reload, runs.SCORE_TABLE_RELOAD_SQL),
     (trends.spike_persistence, trends.SPIKE_PERSISTENCE_SQL),
     (trends.series_gap_report, trends.SERIES_GAP_REPORT_SQL),
+    (comparisons.feed_reconciliation, comparisons.FEED_RECONCILIATION_SQL),
+    (comparisons.weekly_alert_changes, comparisons.WEEKLY_ALERT_CHANGES_SQL),
+    (comparisons.month_over_month_context, comparisons.MONTH_OVER_MONTH_CONTEXT_SQL),
+    (comparisons.threshold_backtest, comparisons.THRESHOLD_BACKTEST_SQL),
+    (conforming.conformed_daily_feed, conforming.CONFORMED_DAILY_FEED_SQL),
+    (drivers.spike_account_drivers, drivers.SPIKE_ACCOUNT_DRIVERS_SQL),
+    (drivers.spike_summary_terms, drivers.SPIKE_SUMMARY_TERMS_SQL),
     (event_counts.streaming_event_counts, events.DAILY_COUNTS_FROM_EVENTS_SQL),
     (monthly_facts.streaming_monthly_facts, marts.MONTHLY_FACTS_SQL),
     (spike_monitor.streaming_spike_monitor, monitor.MTD_SCORES_SQL),
