@@ -35,6 +35,7 @@ def catalogue() -> dict[str, Callable[..., DataFrame]]:
             if callable(fn) and getattr(fn, "__module__", None) == m.__name__ and name.islower() \
                     and fn.__code__.co_varnames[:2] == ("spark", "tables_dir"):
                 jobs[name] = fn
+    jobs["csv_feed_monitor"] = monitor.csv_feed_monitor  # takes the feed's own path
     jobs["streaming_event_counts"] = event_counts.streaming_event_counts
     jobs["streaming_monthly_facts"] = monthly_facts.streaming_monthly_facts
     jobs["streaming_spike_monitor"] = spike_monitor.streaming_spike_monitor

@@ -15,6 +15,7 @@ from spikewatch.operators.windows import DEFAULT_HISTORY, mtd_filter
 from spikewatch.plans.defaults import DEFAULT_AS_OF
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, mtd_scores_sql
 from spikewatch.sources import storage
+from spikewatch.sources.csv_feed import read_feed
 from spikewatch.sources.tables import read_daily
 
 
@@ -45,6 +46,13 @@ def score_table(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEF
     return storage.job_dir(spark, "mtd_scores", tables_dir, as_date(as_of), threshold)
 
 
+def csv_feed_monitor(spark: SparkSession, feed_path: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                     threshold: float = detect.DEFAULT_THRESHOLD) -> DataFrame:
+    """The detector on a feed delivered as CSV files: the same scores as from the table."""
+    rows = dated_rows(read_feed(spark, feed_path))
+    return detect.mtd_scores(rows, as_of, PRODUCT_KEYS, threshold=threshold).select(*score_columns(PRODUCT_KEYS))
+
+
 def mtd_spike_monitor_by_account(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
                                  threshold: float = detect.DEFAULT_THRESHOLD,
                                  out_dir: str | None = None) -> DataFrame:

@@ -41,29 +41,38 @@ def weekly_monitor_run(spark: SparkSession, tables_dir: str, run_date: dt.date |
     """The weekly run for ``run_date``: rebuild the monthly facts (one scan of the feed),
     write the month-to-date scores, rebuild the insights and build the chat alerts.
 
-    Returns the chat alert payloads per report group; nothing is sent.
+    All tables go to one new folder that is committed last, so a run that stops half-way
+    leaves the previous set in use. Returns the chat alert payloads per report group;
+    nothing is sent.
     """
     d = as_date(run_date)
-    root = out_dir or storage.job_dir(spark, "weekly_run", tables_dir, d)
+    base = out_dir or storage.job_dir(spark, "weekly_run", tables_dir, d)
+    root = storage.new_version(base)
     facts = marts.build_facts(spark, tables_dir, f"{root}/monthly_facts")
     scores = storage.write_table(_scores_for(spark, tables_dir, facts, d), f"{root}/mtd_scores")
     marts.build_insights(spark, tables_dir, d, "all", facts=facts, scores=scores, out_dir=f"{root}/insights")
     payloads = reports.chat_alert_payloads(spark, tables_dir, d, scores=scores)
-    return storage.write_table(payloads, f"{root}/chat_alerts")
+    alerts = storage.write_table(payloads, f"{root}/chat_alerts")
+    storage.commit_version(spark, base, root)
+    return alerts
 
 
 def monthly_close_run(spark: SparkSession, tables_dir: str, run_date: dt.date | str = dt.date(2025, 6, 1),
                       out_dir: str | None = None) -> DataFrame:
     """The run on the 1st: score the closed month as of its last day (all four windows),
-    write the scores, rebuild facts and insights, and build the email digests (not sent)."""
+    write the scores, rebuild facts and insights, and build the email digests (not sent).
+    The tables are committed together, as in the weekly run."""
     as_of = last_day_of_previous_month(as_date(run_date))
-    root = out_dir or storage.job_dir(spark, "monthly_close", tables_dir, as_of)
+    base = out_dir or storage.job_dir(spark, "monthly_close", tables_dir, as_of)
+    root = storage.new_version(base)
     facts = marts.build_facts(spark, tables_dir, f"{root}/monthly_facts")
     scores = storage.write_table(_scores_for(spark, tables_dir, facts, as_of), f"{root}/mtd_scores")
     marts.build_insights(spark, tables_dir, as_of, "all", facts=facts, scores=scores, out_dir=f"{root}/insights")
     grouped = report_ops.group_spikes(scores, read_table(spark, tables_dir, "narratives"), ALL_PRODUCTS)
     digests = report_ops.email_html(grouped, as_of, with_as_of=True)
-    return storage.write_table(digests, f"{root}/email_digests")
+    digests = storage.write_table(digests, f"{root}/email_digests")
+    storage.commit_version(spark, base, root)
+    return digests
 
 
 def history_scores(facts: DataFrame, last_date: dt.date, keys=PRODUCT_KEYS, history: int = DEFAULT_HISTORY,

@@ -43,7 +43,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root and own:
         root = own.rstrip("/").rsplit("/", 1)[0]
     if not root:
-        if not spark.sparkContext.master.startswith("local["):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + _SUBDIR + "-checkpoints"
     if own is None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from conftest import tables
 from oracle import normalized
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores
 from spikewatch.operators.staging import counted_rows
 from spikewatch.plans import reports, runs
-from spikewatch.sources import files
+from spikewatch.sources import files, storage
 from spikewatch.sources.tables import read_daily
 
 
@@ -61,7 +62,20 @@ def test_weekly_run_early_in_month_scores_from_the_feed(spark, scratch_dir):
            runs.weekly_monitor_run(spark, d, run_date, out_dir=scratch_dir).collect()}
     want = {r["report_group"]: r["payload"] for r in reports.chat_alert_payloads(spark, d, run_date).collect()}
     assert got == want
-    from spikewatch.sources import storage
-
-    scores = spark.read.parquet(storage.latest_version(spark, scratch_dir + "/mtd_scores"))
+    run = storage.latest_version(spark, scratch_dir)
+    scores = spark.read.parquet(storage.latest_version(spark, run + "/mtd_scores"))
     assert {r["window_days"] for r in scores.select("window_days").distinct().collect()} == {2}
+
+
+def test_a_run_stopped_half_way_leaves_the_previous_tables(spark, scratch_dir, monkeypatch):
+    d = tables("sf0.001")
+    runs.weekly_monitor_run(spark, d, out_dir=scratch_dir)
+    before = storage.latest_version(spark, scratch_dir)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(reports, "chat_alert_payloads", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        runs.weekly_monitor_run(spark, d, out_dir=scratch_dir)
+    assert before is not None and storage.latest_version(spark, scratch_dir) == before
