@@ -6,6 +6,7 @@ import json
 import os
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -92,6 +93,12 @@ class WordTokenizer:
         return np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<u4")
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process; loading it takes seconds, so tasks that follow each other share it."""
+    return WordTokenizer(path)
+
+
 def plan_cuts(points: np.ndarray, penalties: np.ndarray, capacity: int) -> list[int]:
     """Positions in ``points`` at which to cut so that padding plus penalties are least.
 
@@ -188,7 +195,7 @@ class _Packer:
 
 def _pack_partition(tokenizer_path: str, capacity: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordTokenizer(tokenizer_path)
+        encode = shared_tokenizer(tokenizer_path)
         packer = _Packer(capacity, encode.sentence_ends, TaskContext.get().partitionId() << 32)
         end = np.array([END_TOKEN], np.uint32)
         for batch in batches:
