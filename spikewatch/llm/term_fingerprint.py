@@ -54,8 +54,8 @@ def with_fingerprint(df: DataFrame, text: str, name: str, lexicon: Lexicon) -> D
 
     The document's terms that are in the lexicon are sorted, and each random subset of the
     lexicon gives eight hex digits: a hash of those of its terms that the document has, or
-    ``-`` if there are none. The parts are joined by dots. A document without any lexicon term
-    has one part, a hash of all its terms, so it matches only texts of the same terms.
+    ``-`` if there are none. The parts are joined by dots. A document without a term in any
+    subset has one part, a hash of all its terms, so it matches only texts of the same terms.
     """
     raw, known = f"__{name}_terms", f"__{name}_known"
     found = df.withColumn(raw, term_hashes(F.col(text))).withColumn(
@@ -68,7 +68,9 @@ def with_fingerprint(df: DataFrame, text: str, name: str, lexicon: Lexicon) -> D
     empty = F.xxhash64(F.array().cast("array<bigint>"))
     parts = [F.when(part(k, r) == empty, F.lit("-")).otherwise(_digits(part(k, r))) for k, r in enumerate(SUBSETS)]
     whole = _digits(F.xxhash64(F.array_sort(raw)))
-    return found.withColumn(name, F.when(F.size(known) == 0, whole).otherwise(F.concat_ws(".", *parts))).drop(raw, known)
+    blank = ".".join("-" for _ in SUBSETS)
+    return (found.withColumn(name, F.concat_ws(".", *parts))
+            .withColumn(name, F.when(F.col(name) == blank, whole).otherwise(F.col(name))).drop(raw, known))
 
 
 def _digits(h: Column) -> Column:
