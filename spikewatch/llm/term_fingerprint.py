@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 # Terms in the lexicon occur in at least and at most these shares of the documents.
 LEAST_SHARE = 0.002
 MOST_SHARE = 0.05
-SLOTS = 1 << 14
 # One lexicon subset for each entry: it keeps one in so many terms. Sparse subsets suit long
 # documents, dense ones short documents.
 SUBSETS = (8,) * 6 + (32,) * 7 + (128,) * 7
@@ -24,29 +24,30 @@ def term_hashes(text: Column) -> Column:
 
 @dataclass
 class Lexicon:
-    """The terms that fingerprints are made of, each in the slot that its hash names."""
+    """Hashes of the terms that fingerprints are made of."""
 
     terms: list[int]
 
     def holds(self, term: Column) -> Column:
-        """Whether a term's hash is in the lexicon."""
-        table = F.split(F.lit(",".join(map(str, self.terms))), ",").cast("array<bigint>")  # folded to a constant
-        return F.get(table, F.pmod(term, F.lit(len(self.terms))).cast("int")) == term
+        """Whether a term's hash is in the lexicon, looked up in as many slots as there are terms."""
+        slots: list[list[int]] = [[] for _ in self.terms or [0]]
+        for t in self.terms:
+            slots[t % len(slots)].append(t)
+        table = F.from_json(F.lit(json.dumps(slots)), "array<array<bigint>>")  # folded to a constant
+        return F.exists(F.get(table, F.pmod(term, F.lit(len(slots))).cast("int")), lambda t: t == term)
 
 
-def build_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE, size: int = SLOTS) -> Lexicon:
+def build_lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> Lexicon:
     """The lexicon of ``docs`` (``text``): terms by document frequency over all rows.
 
-    The lower bound on a term's share limits the number of terms whatever the corpus size (a
-    document has only so many terms). Where two of them fall into one slot the lower hash
-    stays. At most ``size`` terms reach Spark's driver. Null texts count as documents without terms.
+    All terms between the bounds are kept and reach Spark's driver. The lower bound limits their
+    number whatever the corpus size, to the mean number of terms in a document divided by
+    ``least``. Null texts count as documents without terms.
     """
     n = docs.count()
     terms = (docs.select(F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term")
              .agg(F.count(F.lit(1)).alias("n")).where(F.col("n").between(max(2.0, least * n), max(2.0, most * n))))
-    slots = terms.groupBy(F.pmod("term", F.lit(size)).alias("slot")).agg(F.min("term").alias("term")).collect()
-    held = {r["slot"]: r["term"] for r in slots}
-    return Lexicon([held.get(i, i + 1) for i in range(size)])  # i + 1 belongs to another slot: none is held
+    return Lexicon(sorted(r["term"] for r in terms.select("term").collect()))
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str, lexicon: Lexicon) -> DataFrame:
@@ -66,10 +67,11 @@ def with_fingerprint(df: DataFrame, text: str, name: str, lexicon: Lexicon) -> D
         return F.xxhash64(own)
 
     empty = F.xxhash64(F.array().cast("array<bigint>"))
-    parts = [F.when(part(k, r) == empty, F.lit("-")).otherwise(_digits(part(k, r))) for k, r in enumerate(SUBSETS)]
+    parts = F.transform(F.array(*[part(k, r) for k, r in enumerate(SUBSETS)]),
+                        lambda h: F.when(h == empty, F.lit("-")).otherwise(_digits(h)))
     whole = _digits(F.xxhash64(F.array_sort(raw)))
     blank = ".".join("-" for _ in SUBSETS)
-    return (found.withColumn(name, F.concat_ws(".", *parts))
+    return (found.withColumn(name, F.concat_ws(".", parts))
             .withColumn(name, F.when(F.col(name) == blank, whole).otherwise(F.col(name))).drop(raw, known))
 
 
