@@ -11,6 +11,7 @@ from spikewatch.llm import (
     chat_tree,
     decontamination,
     language,
+    mixing,
     packing,
     quality,
     secret_scan,
@@ -19,11 +20,15 @@ from spikewatch.llm import (
     term_fingerprint,
     url_filter,
 )
+from spikewatch.llm.ranges import in_ranges, with_running
 from spikewatch.llm.tables import read, stored
 
 # Hosts and paths with a fixed verdict; the longest fitting rule decides.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
+# Weights of the sources in the document mix, by turns in the order of their names.
+SOURCE_WEIGHTS = (3, 1, 2)
+
 
 def vocabulary(name: str) -> str:
     """Path of a public tokenizer's file, in the folder that ``TOKENIZER_DIR`` names."""
@@ -133,3 +138,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page by its url."""
     return url_filter.judge_urls(read(spark, tables_dir, "pages"), URL_RULES, vocabulary("word_bpe_49k.json"))
+
+
+def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document go into a mix one and a half times the corpus."""
+    docs = read(spark, tables_dir, "documents")
+    sources = docs.select("source").distinct().select(
+        "source", F.col("source").isNull().alias("unnamed"), F.lit(0).alias("all"), F.lit(1).alias("one"))
+    order = ["unnamed", "source"]
+    numbered = with_running(in_ranges(sources, order, "source-names"), "all", order, ["one"])
+    weights = numbered.select("source", F.get(F.lit(list(SOURCE_WEIGHTS)), F.expr(
+        f"int(one_before % {len(SOURCE_WEIGHTS)})")).alias("weight"))
+    plan = mixing.plan_mix(docs, weights, share=1.5)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
