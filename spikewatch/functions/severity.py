@@ -38,6 +38,12 @@ def severity_marker(z: Column) -> Column:
     return _pick(z, 2)
 
 
+def severity_legend() -> str:
+    """What the markers mean, worst tier first."""
+    ranges = (f"z-score of {CRITICAL_Z:g} or more", f"{HIGH_Z:g} or more", "any lower alert")
+    return "; ".join(f"{marker} {label.lower()}: {which}" for (label, _, marker), which in zip(TIERS, ranges))
+
+
 def severity_rank(z: Column) -> Column:
     """3 for CRITICAL, 2 for HIGH, 1 for ELEVATED; used to take the worst tier of a group."""
     return F.when(z >= CRITICAL_Z, F.lit(3)).when(z >= HIGH_Z, F.lit(2)).otherwise(F.lit(1))

@@ -163,8 +163,10 @@ def insights(facts: DataFrame, scores: DataFrame, as_of: dt.date | str,
 
 
 def dashboard_order(keys: Sequence[str] = PRODUCT_KEYS) -> list:
-    """Newest month first, then keys ascending with NULLs last (binary string order)."""
-    return [F.col("issue_year").desc(), F.col("issue_month").desc(), *[F.col(k).asc_nulls_last() for k in keys]]
+    """Newest month first, then keys ascending with NULLs last (binary string order); the
+    windows of one month and key follow by falling z-score, spikes first."""
+    return [F.col("issue_year").desc(), F.col("issue_month").desc(), *[F.col(k).asc_nulls_last() for k in keys],
+            F.col("z_score").desc_nulls_last(), F.col("is_current_spike").desc()]
 
 
 def ordered_insights(ins: DataFrame, limit: int | None = None, keys: Sequence[str] = PRODUCT_KEYS) -> DataFrame:

@@ -91,17 +91,24 @@ def key_duplicates(df: DataFrame, keys: Sequence[str], value: str = "issue_count
 
 
 def profile(daily: DataFrame, date_col: str = "date") -> DataFrame:
-    """One row: row count, malformed-date rows, valid date range and exact distinct counts."""
-    d = parse_iso_date(F.col(date_col))
-    return daily.select(d.alias("_d"), "account_id", "product", "issue_type").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(F.col("_d").isNull()).alias("bad_date_rows"),
-        F.min("_d").alias("min_date"),
-        F.max("_d").alias("max_date"),
+    """One row: row count, malformed-date rows, valid date range and exact distinct counts.
+
+    The feed is grouped once by account and series; distinct values are then counted among
+    these groups, so that rows are not multiplied for each of the counts.
+    """
+    series = ["product", "issue_type"]
+    groups = daily.select(parse_iso_date(F.col(date_col)).alias("_d"), "account_id", *series).groupBy("account_id", *series).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("_d").isNull()).alias("bad"),
+        F.min("_d").alias("first"), F.max("_d").alias("last"))
+    return groups.agg(
+        total(F.col("n")).alias("row_count"),
+        total(F.col("bad")).alias("bad_date_rows"),
+        F.min("first").alias("min_date"),
+        F.max("last").alias("max_date"),
         F.count_distinct("account_id").alias("distinct_accounts"),
         F.count_distinct("product").alias("distinct_products"),
         F.count_distinct("issue_type").alias("distinct_issue_types"),
-        F.count_distinct(F.struct("product", "issue_type")).alias("distinct_series"),
+        F.count_distinct(F.struct(*series)).alias("distinct_series"),
     )
 
 

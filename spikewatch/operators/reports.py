@@ -20,6 +20,7 @@ from spikewatch.functions.severity import (
     SPIKE_STATUS_COLOR,
     severity_color,
     severity_label,
+    severity_legend,
     severity_marker,
     severity_of_rank,
     severity_rank,
@@ -38,7 +39,7 @@ SUBJECT_PREFIX = "Compliance Monthly Report — "
 MISSING_NARRATIVE = "No analyst narrative was provided for this report group."
 # Body given for a saved document whose text is missing, as the notifier jobs expect it.
 MISSING_DOCUMENT_BODY = "No narrative found — run monitor.py first."
-LEGEND = "🔴 z ≥ 5  |  🟠 z ≥ 3  |  🟡 z ≥ 2"
+LEGEND = severity_legend()
 
 
 def ranked_order() -> list[Column]:

@@ -195,6 +195,14 @@ COMPLIANCE_INSIGHTS_LATEST_SQL = f"""WITH {_INSIGHTS_CTE}
 SELECT {_INSIGHT_COLS} FROM insights
 WHERE _w IS NULL OR _w = (SELECT max(w) FROM wins)"""
 
+ORDERED_INSIGHTS_PREVIEW_SQL = f"""WITH {_INSIGHTS_CTE}
+SELECT CAST(row_number() OVER (
+           ORDER BY issue_year DESC, issue_month DESC, product NULLS LAST, issue_type NULLS LAST,
+                    z_score DESC NULLS LAST, is_current_spike DESC) AS INTEGER) AS row_no,
+       issue_year, issue_month, product, issue_type, total_issues, avg_monthly_issues, z_score,
+       is_current_spike, is_above_1std
+FROM insights ORDER BY row_no LIMIT 10"""
+
 INSIGHTS_FANOUT_SQL = f"""WITH {_INSIGHTS_CTE}
 SELECT issue_year, issue_month, product, issue_type, count(*) AS insight_rows
 FROM insights GROUP BY ALL HAVING count(*) >= 2"""

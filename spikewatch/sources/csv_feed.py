@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEED_COLUMNS = {"date": "string", "product": "string", "issue_type": "string", "issue_count": "int"}
@@ -24,30 +24,47 @@ def write_feed(daily: DataFrame, folder: str) -> str:
     return folder
 
 
+def _layouts(spark: SparkSession, path: str) -> DataFrame:
+    """``file``, its first line ``head`` and ``whole``: whether text in it holds line breaks.
+
+    Such a text opens its quotes on one line and closes them on another, so both lines have an
+    odd number of quotes. This pass reads plain lines, which many tasks share out.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.col("_metadata.file_block_start").alias("at"),
+        F.monotonically_increasing_id().alias("line"))
+    first = F.min_by(F.when(F.col("at") == 0, F.col("value")), F.struct("at", "line"))
+    return lines.groupBy("file").agg(first.alias("head"), F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("whole"))
+
+
+def _without_return(value: Column) -> Column:
+    return F.regexp_replace(value, r"\r\z", "")
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """``date``, ``product``, ``issue_type`` and ``issue_count`` of all CSV files at ``path``.
 
     Every file starts with a header. Columns may stand in any order, which may differ between
     files, and further ones are ignored; a missing one is an error. Types are declared, not
-    guessed. As text may hold line breaks, a file is read by one task: deliver large feeds in
-    many files.
+    guessed. Lines end with a line feed or, where the header's does, with carriage return and
+    line feed. A file is split between tasks unless text in it holds line breaks; then one
+    task reads it.
     """
-    first = (spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-             .select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line"))
-             .groupBy("file").agg(F.min_by("value", "line").alias("head")))
-    heads = [r["head"] for r in first.select("head").distinct().collect()]  # as many as there are layouts
+    files = _layouts(spark, path)
+    kinds = files.select("head", "whole").distinct().collect()  # as many as there are layouts
     parts = []
-    for head in heads:
+    for head, whole in kinds:
         names = next(csv.reader([head.removeprefix("\ufeff").rstrip("\r")]), [])
         if missing := [c for c in FEED_COLUMNS if c not in names]:
             raise ValueError(f"no column {', '.join(missing)} in the CSV header {head!r}")
-        places = {names.index(c): kind for c, kind in FEED_COLUMNS.items()}
-        schema = ", ".join(f"c{i} {places.get(i, 'string')}" for i in range(len(names)))
-        rows = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, nullValue=_ABSENT, emptyValue="").csv(path)
-        if len(heads) > 1:
-            own = first.where(F.col("head") == head).select("file")
+        schema = ", ".join(f"c{i} string" for i in range(len(names)))
+        rows = spark.read.schema(schema).options(**CSV_FORMAT, multiLine=whole, nullValue=_ABSENT, emptyValue="").csv(path)
+        if len(kinds) > 1:
+            own = files.where((F.col("head") == head) & (F.col("whole") == whole)).select("file")
             rows = rows.select("*", F.col("_metadata.file_path").alias("file")).join(own, "file", "left_semi")
-        parts.append(rows.select(*[F.col(f"c{names.index(c)}").alias(c) for c in FEED_COLUMNS]))
+        if head.endswith("\r"):
+            rows = rows.withColumn(f"c{len(names) - 1}", _without_return(F.col(f"c{len(names) - 1}")))
+        parts.append(rows.select(*[F.col(f"c{names.index(c)}").try_cast(kind).alias(c) for c, kind in FEED_COLUMNS.items()]))
     if not parts:
         return spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in FEED_COLUMNS.items()))
     out = parts[0]

@@ -37,23 +37,19 @@ def run(spark: SparkSession, source_dir: str, root: str, batch_bytes: int = comm
     that decide the latest version's count key (no summaries, no Python), with no
     watermark, so redeliveries weeks late still replace it. In update mode each
     micro-batch emits the issues it changed; they are stored under the batch id (a replay
-    repeats the same rows, which the maxima absorb), and a new version of the counts table
-    follows at once, so readers are never further behind than one batch.
+    repeats the same rows, which the maxima absorb). So a batch costs what it holds, however
+    much came before it. Once all available input is in, the counts are built from the stored
+    maxima as a new version of their table.
     """
     ev = common.read_stream(spark, source_dir, "issue_events", batch_bytes)
     maxima = ev.where(F.col("issue_id").isNotNull()).groupBy("issue_id").agg(*dedup.event_maxima(ev))
-    schema = maxima.schema
 
     def store(batch: DataFrame, batch_id: int) -> None:
         common.write_batch(batch, f"{root}/maxima_log", batch_id)
-        storage.write_table(current_counts(spark, root, source_dir, schema), f"{root}/counts")
 
     common.run_available(maxima.writeStream.outputMode("update").foreachBatch(common.foreach_batch(store)),
                          f"{root}/checkpoint")
-    counts = storage.latest_version(spark, f"{root}/counts")
-    if counts is None:  # no input yet
-        return storage.write_table(current_counts(spark, root, source_dir, schema), f"{root}/counts")
-    return spark.read.parquet(counts)
+    return storage.write_table(current_counts(spark, root, source_dir, maxima.schema), f"{root}/counts")
 
 
 def streaming_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

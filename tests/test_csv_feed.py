@@ -41,6 +41,30 @@ def test_columns_are_found_by_name(spark, scratch_dir):
     assert normalized(read_feed(spark, folder).collect()) == [(f"2025-06-0{n}", "P", "T", n) for n in (1, 2, 3)]
 
 
+def test_plain_files_are_split_between_tasks(spark, scratch_dir):
+    head = "date,product,issue_type,issue_count\n"
+    plain = "".join(f'2025-06-01,"P, ""x""",T,{n}\n' for n in range(20_000))
+    folder = write(os.path.join(scratch_dir, "large"), a=head + plain)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        feed = read_feed(spark, folder)
+        assert feed.rdd.getNumPartitions() > 3
+        assert sorted(r["issue_count"] for r in feed.collect()) == list(range(20_000))
+        # One text with a line break: this file is read whole, the other one still in parts.
+        both = write(os.path.join(scratch_dir, "both"), a=head + plain, b=head + plain + '2025-06-01,"x\ny",T,-5\n')
+        rows = read_feed(spark, both).collect()
+        assert len(rows) == 40_001 and [r["product"] for r in rows if r["issue_count"] == -5] == ["x\ny"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_carriage_returns_end_lines_where_the_header_has_one(spark, scratch_dir):
+    folder = write(os.path.join(scratch_dir, "crlf"), a="date,product,issue_type,issue_count\r\n2025-06-01,P,T,7\r\n",
+                   b="issue_count,date,product,issue_type\r\n8,2025-06-02,P,\"T\"\r\n")
+    assert normalized(read_feed(spark, folder).collect()) == [("2025-06-01", "P", "T", 7), ("2025-06-02", "P", "T", 8)]
+
+
 def test_missing_column_and_header_alone(spark, scratch_dir):
     with pytest.raises(ValueError, match="issue_count"):
         read_feed(spark, write(os.path.join(scratch_dir, "short"), a="date,product,issue_type\n2025-06-01,P,T\n"))

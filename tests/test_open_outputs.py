@@ -45,7 +45,7 @@ def test_preview_is_the_head_of_the_insights(spark, odd):
     preview = marts.ordered_insights_preview(spark, odd).collect()
     assert [r["row_no"] for r in preview] == list(range(1, len(preview) + 1))
     full = marts.compliance_insights(spark, odd).collect()
-    key = ("issue_year", "issue_month", "product", "issue_type", "total_issues")
+    key = ("issue_year", "issue_month", "product", "issue_type", "total_issues", "z_score", "is_current_spike")
     assert [tuple(r[k] for k in key) for r in preview] == [tuple(r[k] for k in key) for r in full[:10]]
 
 
@@ -53,5 +53,6 @@ def test_weekly_run_writes_marts(spark, odd, scratch_dir):
     from spikewatch.sources import storage
 
     runs.weekly_monitor_run(spark, odd, out_dir=scratch_dir).collect()
+    run = storage.latest_version(spark, scratch_dir)
     for part in ("monthly_facts", "mtd_scores", "insights", "chat_alerts"):
-        assert spark.read.parquet(storage.latest_version(spark, os.path.join(scratch_dir, part))).count() > 0
+        assert spark.read.parquet(storage.latest_version(spark, os.path.join(run, part))).count() > 0

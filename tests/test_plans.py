@@ -46,6 +46,13 @@ def test_key_duplicates_aggregate_before_every_shuffle(spark):
     assert plan.count("partial_count") >= 1 and "Exchange hashpartitioning(date" in plan
 
 
+def test_profile_counts_distinct_values_among_groups(spark):
+    plan = _plan(quality.daily_issues_profile(spark, tables("sf0.01")))
+    # Printed from the result down to the scan: the feed is grouped before anything is expanded.
+    expand, first_grouping = plan.index("Expand"), plan.rindex("HashAggregate(keys=[account_id")
+    assert expand < first_grouping < plan.index("FileScan parquet")
+
+
 def test_approx_distinct_accounts_within_bounds(spark):
     from pyspark.sql import functions as F
 

@@ -42,6 +42,7 @@ CHECKS = [
     (marts.monthly_baseline, marts.MONTHLY_BASELINE_SQL),
     (marts.compliance_insights, marts.COMPLIANCE_INSIGHTS_SQL),
     (marts.compliance_insights_latest_window, marts.COMPLIANCE_INSIGHTS_LATEST_SQL),
+    (marts.ordered_insights_preview, marts.ORDERED_INSIGHTS_PREVIEW_SQL),
     (marts.insights_fanout_check, marts.INSIGHTS_FANOUT_SQL),
     (marts.bucket_reconciliation, marts.BUCKET_RECONCILIATION_SQL),
     (quality.daily_null_counts, quality.DAILY_NULL_COUNTS_SQL),
