@@ -13,6 +13,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.llm.tables import in_small_batches
+
 # Piece probabilities are fitted on at most this many documents of each language, each of at
 # most so many characters, and on the commonest words of those.
 TRAINING_ROWS = 400
@@ -179,7 +181,7 @@ def language_of(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
 
     Texts that are null or have no letter give ``und`` with score zero.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
