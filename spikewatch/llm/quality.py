@@ -5,31 +5,34 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from operator import eq, mul
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-# The classifier is fitted on at most this many labelled documents of at most so many characters.
+from spikewatch.llm.tables import in_small_batches
+
+# The classifier is fitted on at most this many labelled documents, and of each label on no
+# more documents than have this many characters together (one document may go beyond).
 TRAINING_ROWS = 1_500
-TRAINING_CHARS = 10_000
+TRAINING_CHARS = 16_000_000
 BUCKETS = 1 << 17
 DIMENSIONS = 8
 EPOCHS = 5
 LEARNING_RATE = 0.5
 GRAM_SIZES = (2, 3, 4)
 KEEP_SCORE = 0.3
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 100_000
 _GROUP_LETTERS = 200_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_REPEATED = "<again>"
+_PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def subwords(words: list[str]) -> np.ndarray:
-    """Buckets of the words and of their character n-grams, with marks at both ends.
+def subword_hashes(words: list[str]) -> np.ndarray:
+    """Hashes of the words (first column) and of their character n-grams, with marks at both ends.
 
     ``words`` are all of one length; a row for each. A rolling hash gives every n-gram's value
     from the sums at its two ends.
@@ -41,10 +44,19 @@ def subwords(words: list[str]) -> np.ndarray:
         sums[:, j + 1] = sums[:, j] * _BASE + letters[:, j] + np.uint64(1)
     grams = [sums[:, size:] - sums[:, :-size] * np.uint64(pow(int(_BASE), size, 1 << 64))
              for size in GRAM_SIZES if size < n]
-    hashes = np.concatenate([sums[:, -1:], *grams], axis=1)
+    return np.concatenate([sums[:, -1:], *grams], axis=1)
+
+
+def bucket_of(hashes: np.ndarray) -> np.ndarray:
+    """The bucket, and so the vector, that belongs to a hash."""
     return ((hashes ^ hashes >> np.uint64(31)) * _BASE >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
+def pair_hashes(words: np.ndarray) -> np.ndarray:
+    """Hashes of all neighbouring words, from those of the words in order."""
+    return words[:-1] * _PAIR + words[1:]
+
+
 def by_length(words: Iterable[str]) -> Iterator[list[str]]:
     """Words in groups of one length and of bounded size."""
     groups: dict[int, list[str]] = defaultdict(list)
@@ -55,27 +67,21 @@ def by_length(words: Iterable[str]) -> Iterator[list[str]]:
         yield from (group[i:i + step] for i in range(0, len(group), step))
 
 
-def word_counts(text: str | None) -> Counter:
-    """Words of a text with their counts. Every word that repeats the one before it adds a
-    shared token, so that stuttering text looks alike whatever word it repeats."""
-    words = (text or "").split()
-    counts = Counter(words)
-    if again := sum(map(eq, words, words[1:])):
-        counts[_REPEATED] += again
-    return counts
-
-
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets of a text and their shares; every word carries the same weight."""
-    counts = word_counts(text)
+    """Distinct buckets of a text and their shares. Every word and every pair of neighbouring
+    words carries the same weight; a word's is shared out between itself and its n-grams."""
+    words = (text or "").split()
+    counts, hashes = Counter(words), {}
     ids, shares = [np.empty(0, np.int64)], [np.empty(0)]
     for group in by_length(counts):
-        found = subwords(group)
-        ids.append(found.ravel())
+        found = subword_hashes(group)
+        hashes.update(zip(group, found[:, 0].tolist(), strict=True))
+        ids.append(bucket_of(found).ravel())
         shares.append(np.repeat([counts[w] / found.shape[1] for w in group], found.shape[1]))
-    distinct, place = np.unique(np.concatenate(ids), return_inverse=True)
-    weights = np.bincount(place, np.concatenate(shares), len(distinct)) / max(1, counts.total())
-    return distinct, weights.astype(np.float32)
+    pairs = pair_hashes(np.array([hashes[w] for w in words], np.uint64))
+    distinct, place = np.unique(np.concatenate([*ids, bucket_of(pairs)]), return_inverse=True)
+    weights = np.bincount(place, np.concatenate([*shares, np.ones(len(pairs))]), len(distinct))
+    return distinct, (weights / max(1, len(words) + len(pairs))).astype(np.float32)
 
 
 @dataclass
@@ -86,18 +92,31 @@ class QualityModel:
     bias: float
 
     def __post_init__(self) -> None:
-        self._words: dict[str, float] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._place: dict[str, int] = {}
+        self._hashes, self._logits = np.empty(0, np.uint64), np.empty(0)
+
+    def _learn(self, words: set[str]) -> None:
+        for group in by_length(words):
+            found = subword_hashes(group)
+            self._place.update(zip(group, range(len(self._place), len(self._place) + len(group)), strict=True))
+            self._hashes = np.r_[self._hashes, found[:, 0]]
+            self._logits = np.r_[self._logits, self.bucket_logits[bucket_of(found)].mean(axis=1)]
 
     def score(self, texts: Iterable[str | None]) -> list[float]:
         """Probability of each text that it is good."""
-        counted = [word_counts(t) for t in texts]
-        if len(self._words) > _CACHED_WORDS:
-            self._words.clear()
-        known = self._words
-        for group in by_length({w for c in counted for w in c}.difference(known)):
-            known.update(zip(group, self.bucket_logits[subwords(group)].mean(axis=1).tolist(), strict=True))
-        logits = np.array([self.bias + sum(map(mul, map(known.__getitem__, c), c.values())) / max(1, c.total())
-                           for c in counted])
+        split = [(t or "").split() for t in texts]
+        if len(self._place) > _CACHED_WORDS:
+            self._forget()
+        self._learn({w for words in split for w in words}.difference(self._place))
+        logits = np.full(len(split), self.bias)
+        for i, words in enumerate(split):
+            if words:
+                at = np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
+                pairs = self.bucket_logits[bucket_of(pair_hashes(self._hashes[at]))]
+                logits[i] += (self._logits[at].sum() + pairs.sum(dtype=float)) / (len(words) + len(pairs))
         return (1 / (1 + np.exp(-np.clip(logits, -50, 50)))).tolist()
 
 
@@ -136,22 +155,24 @@ def train(texts: list[str | None], labels: list[int], seed: int = 0) -> QualityM
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, chars: int = TRAINING_CHARS) -> QualityModel:
-    """Fit on a fixed pseudo-random sample of the labelled documents.
+    """Fit on a fixed pseudo-random sample of the labelled documents, whatever their length.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor); null labels are left out. Of
     documents with several rows or labels each combination may be drawn.
     """
     drawn = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
-    sample = (docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= chars)
-              .join(F.broadcast(drawn), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "text")
-              .limit(rows).toPandas())
+    order = [F.xxhash64("doc_id"), "doc_id", "text"]
+    before = F.sum(F.coalesce(F.length("text"), F.lit(0))).over(
+        Window.partitionBy("quality").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("before", before)
+    sample = found.where(F.coalesce("before", F.lit(0)) < chars).orderBy(*order, "quality").limit(rows).toPandas()
     return train(sample["text"].tolist(), sample["quality"].astype(int).tolist())
 
 
 def quality_score(docs: DataFrame, model: QualityModel, text: Column) -> Column:
     """The model's score of ``text``, a column of ``docs``; empty and null texts get the bias alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(T.DoubleType())
     def score(texts: pd.Series) -> pd.Series:
