@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spikewatch.llm.components import connected_components
-from spikewatch.llm.tables import stored
+from spikewatch.llm.tables import in_small_batches, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -182,7 +182,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     that has another id, and other columns of ``docs`` are ignored. Copies are merged before
     the search, so a large group of equal texts costs one row there.
     """
-    rows = stored(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "simhash")
+    rows = stored(in_small_batches(docs).select("doc_id", fingerprint(F.col("text"), words).alias("fp")), "simhash")
     first = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     linked = connected_components(link_fingerprints(first, max_bits, segments))
     named = stored(first.join(linked.withColumnRenamed("node", "fp"), "fp", "left")
@@ -197,11 +197,21 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
 
     All columns are kept as they are. Of repeated rows one stays, and a component whose
     doc_ids are all null keeps one row too.
+
+    Texts are read, not shuffled, as long as the planner can send the kept ids around. Only
+    where a kept doc_id stands on several rows are those rows fingerprinted again and compared.
     """
+    found = stored(near_duplicates(docs, words, max_bits), "near-duplicates")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp")
-    kept = (near_duplicates(docs, words, max_bits).groupBy("root").agg(F.min(order).alias("k"))
-            .select(F.col("k.doc_id").alias("__kept_id"), F.col("k.fp").alias("__kept_fp")))
-    marked = docs.withColumn("__simhash", fingerprint(F.col("text"), words))
-    same = F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (F.col("__simhash") == F.col("__kept_fp"))
-    return (marked.join(kept, same).dropDuplicates(["__kept_id", "__kept_fp"])
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    first = found.groupBy("root").agg(F.min(order).alias("k")).select("k.doc_id", "k.fp")
+    counts = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    kept = stored(first.join(counts.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).select(
+        F.col("doc_id").alias("__kept_id"), F.col("fp").alias("__kept_fp"),
+        (F.col("doc_id").isNull() | (F.col("n") > 1)).alias("repeated")), "kept")
+    single = docs.join(kept.where("not repeated"), F.col("doc_id") == F.col("__kept_id"), "left_semi")
+    repeated = kept.where("repeated").drop("repeated")
+    if repeated.isEmpty():
+        return single
+    named = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("__kept_id")))
+    same = named.where(fingerprint(F.col("text"), words) == F.col("__kept_fp")).dropDuplicates(["__kept_id", "__kept_fp"])
+    return single.unionByName(same.select(*[F.col(f"`{c}`") for c in docs.columns]))
