@@ -16,18 +16,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from spikewatch.llm.tables import in_small_batches
+
 WINDOW_TOKENS = 4096
 END_TOKEN = 2
-# Costs of a cut, in tokens of padding: inside a document after a sentence, and inside a sentence.
+# Costs of a cut, in tokens of padding: inside a document after a sentence, and inside a long sentence.
 SENTENCE_CUT = 4
 WORD_CUT = 24
-# Stretches without a sentence end get a possible cut at every so many tokens.
+# Only stretches without a sentence end that are longer than this part of a window get other
+# possible cuts.
+LONG_SENTENCE = 1 / 32
 _FILL_STEP = 32
-# Of the sentence ends in as many tokens the last one is a possible cut.
-_POINT_STEP = 16
 # Windows planned together; all but the last are then final.
 _PLANNED_WINDOWS = 64
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 100_000
 _WORD_END = "</w>"
 # The word separator used here, and white space to str.split that is none to the tokenizer.
 _ODD_CHARACTERS = "\0\x1c\x1d\x1e\x1f"
@@ -135,13 +137,12 @@ def plan_cuts(points: np.ndarray, penalties: np.ndarray, capacity: int) -> list[
     return cuts[::-1]
 
 
-def _cut_points(ids: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cut_points(ids: np.ndarray, ends: np.ndarray, sentence_ends: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Possible cuts of a stream of documents that end at ``ends``, with their penalties."""
     sentences = np.flatnonzero(sentence_ends[ids]) + 1
-    sentences = sentences[np.diff(sentences // _POINT_STEP, append=-1) != 0]
     points = np.unique(np.concatenate([[0], sentences, ends]))
-    gaps = np.flatnonzero(np.diff(points) > _FILL_STEP)
-    fill = [np.arange(points[g] + _FILL_STEP, points[g + 1], _FILL_STEP) for g in gaps]
+    gaps, step = np.flatnonzero(np.diff(points) > LONG_SENTENCE * capacity), min(_FILL_STEP, capacity)
+    fill = [np.arange(points[g] + step, points[g + 1], step) for g in gaps]
     points = np.unique(np.concatenate([points, *fill]))
     penalties = np.where(np.isin(points, ends), 0, np.where(np.isin(points, sentences), SENTENCE_CUT, WORD_CUT))
     return points, penalties
@@ -163,7 +164,7 @@ class _Packer:
         """The windows that are final; what follows them is kept for the next call."""
         stream = np.concatenate([p[3] for p in self.parts])
         ends = np.cumsum([len(p[3]) for p in self.parts])
-        points, penalties = _cut_points(stream, ends, self.sentence_ends)
+        points, penalties = _cut_points(stream, ends, self.sentence_ends, self.capacity)
         cuts = points[plan_cuts(points, penalties, self.capacity)].tolist()
         if last:
             # The rest of the partition is cut into powers of two, which need no padding.
@@ -212,14 +213,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = WINDOW_
     """Token sequences of at most ``capacity`` tokens, one row for each piece of a document.
 
     Documents (``doc_id``, ``text``) keep their stored order. Each is tokenized whole and
-    closed with ``END_TOKEN``; null and empty texts give that token alone. Windows are cut at
-    document or sentence ends where padding plus cut costs are least, and the rest of a
+    closed with ``END_TOKEN``; null and empty texts give that token alone, and control strings in
+    a text are ordinary text. Windows are cut at document or sentence ends (and inside sentences
+    longer than ``LONG_SENTENCE`` of a window) where padding plus cut costs are least, and the rest of a
     partition into powers of two. Columns: ``sequence_id``, ``offset`` of the piece in it,
     ``doc_id``, ``start`` (the document's tokens before the piece), ``length``,
     ``doc_tokens`` and ``ids``, the tokens as little-endian unsigned 32-bit numbers. Every
     partition packs its own run of documents, so nothing is shuffled, and a task holds
     some ``_PLANNED_WINDOWS`` windows or one document. Repeated rows are packed each.
     """
-    return docs.select("doc_id", "text").mapInPandas(
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(
         _pack_partition(tokenizer_path, capacity),
         "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary")
