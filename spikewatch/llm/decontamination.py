@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spikewatch.llm.tables import in_small_batches
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 HASH_FUNCTIONS = 48
@@ -84,7 +86,9 @@ def _multipliers(functions: int) -> np.ndarray:
 class ItemIndex:
     """MinHash tables of a block of benchmark items, one for each size class.
 
-    An item with n distinct shingles belongs to the class of the next power of two.
+    An item with n distinct shingles belongs to the class of the next power of two. Items of
+    the smallest class would resemble their windows too little, so ``short`` holds every
+    shingle of theirs.
     """
 
     size: int
@@ -92,28 +96,48 @@ class ItemIndex:
     item_ids: list = field(default_factory=list)
     shingles: list[set[str]] = field(default_factory=list)
     tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
+    short: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
     @classmethod
     def build(cls, items: pd.DataFrame, size: int, functions: int) -> ItemIndex:
-        out, entries = cls(size, functions), defaultdict(list)
+        out, entries, short = cls(size, functions), defaultdict(list), []
         factors = _multipliers(functions)
         for item_id, text in zip(items["item_id"], items["text"], strict=True):
             words = words_of(text)
             if shingles := shingles_of(words, size):
+                if len(shingles) <= _SMALLEST_SIZE:
+                    hashes = shingle_hashes(words, size)
+                    short.append((hashes, np.full(len(hashes), len(out.item_ids))))
+                    out._name(item_id, shingles)
+                    continue
                 least = (shingle_hashes(words, size)[None, :] * factors).min(axis=1)
                 keys = least.astype(np.uint64) | (np.arange(functions, dtype=np.uint64) << np.uint64(32))
-                entries[max(_SMALLEST_SIZE, 1 << (len(shingles) - 1).bit_length())].append(
-                    (keys, np.full(functions, len(out.item_ids))))
-                out.item_ids.append(None if pd.isna(item_id) else int(item_id))
-                out.shingles.append(shingles)
-        for upper, found in entries.items():
-            keys, owners = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.argsort(keys, kind="stable")
-            seen = np.zeros(1 << 20, bool)
-            seen[(keys & np.uint64(0xFFFFFFFF)) >> np.uint64(12)] = True
-            out.tables[upper] = keys[order], owners[order], seen
+                entries[1 << (len(shingles) - 1).bit_length()].append((keys, np.full(functions, len(out.item_ids))))
+                out._name(item_id, shingles)
+        out.tables = {upper: cls._table(found) for upper, found in entries.items()}
+        out.short = cls._table(short) if short else None
         return out
 
+    def _name(self, item_id: object, shingles: set[str]) -> None:
+        self.item_ids.append(None if pd.isna(item_id) else int(item_id))
+        self.shingles.append(shingles)
+
+    @staticmethod
+    def _table(entries: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted keys, their items, and a filter on the upper bits of the hashes in the keys."""
+        keys, owners = (np.concatenate(x) for x in zip(*entries, strict=True))
+        order = np.argsort(keys, kind="stable")
+        seen = np.zeros(1 << 20, bool)
+        seen[(keys & np.uint64(0xFFFFFFFF)) >> np.uint64(12)] = True
+        return keys[order], owners[order], seen
+
+    @staticmethod
+    def _owners(table: tuple[np.ndarray, np.ndarray, np.ndarray], probe: np.ndarray) -> set[int]:
+        keys, owners, _ = table
+        first, last = np.searchsorted(keys, probe), np.searchsorted(keys, probe, "right")
+        hits = {*zip(first[last > first].tolist(), last[last > first].tolist(), strict=True)}
+        return {k for a, b in hits for k in owners[a:b].tolist()}
+
     def candidates(self, hashes: np.ndarray) -> set[int]:
         """Items that share a minimum with a window of the document.
 
@@ -122,6 +146,10 @@ class ItemIndex:
         is then at least a fifth, however long the document is.
         """
         found: set[int] = set()
+        if self.short:
+            found |= self._owners(self.short, hashes[self.short[2][hashes >> np.uint32(12)]])
+        if not self.tables:
+            return found
         factors = _multipliers(self.functions)
         levels: dict[int, list[np.ndarray]] = defaultdict(list)
         wanted = sorted(self.tables)
@@ -138,12 +166,9 @@ class ItemIndex:
         while True:
             if upper in self.tables:
                 windows = np.minimum(minima[:, :-1], minima[:, 1:]) if minima.shape[1] > 1 else minima
-                keys, owners, seen = self.tables[upper]
-                row, column = np.nonzero(seen[windows >> np.uint32(12)])
+                row, column = np.nonzero(self.tables[upper][2][windows >> np.uint32(12)])
                 probe = windows[row, column].astype(np.uint64) | (row.astype(np.uint64) << np.uint64(32))
-                first, last = np.searchsorted(keys, probe), np.searchsorted(keys, probe, "right")
-                for a, b in {*zip(first[last > first].tolist(), last[last > first].tolist(), strict=True)}:
-                    found.update(owners[a:b].tolist())
+                found |= self._owners(self.tables[upper], probe)
             if upper >= wanted[-1]:
                 return found
             if minima.shape[1] % 2:
@@ -153,7 +178,7 @@ class ItemIndex:
     def search(self, text: str | None, least: float) -> tuple[list, list[float]]:
         """Item ids and exact containments of the items held by a text."""
         words = words_of(text)
-        possible = self.candidates(shingle_hashes(words, self.size)) if words and self.tables else ()
+        possible = self.candidates(shingle_hashes(words, self.size)) if words and self.item_ids else ()
         ids, shares = [], []
         if possible:
             own = shingles_of(words, self.size)
@@ -181,11 +206,13 @@ def found_items(docs: DataFrame, items: DataFrame, text: Column, min_containment
     """A column with the benchmark items held by ``text``, a column of ``docs``.
 
     It is an array of ``item_id, containment``: the share of the item's distinct word
-    shingles that the document has, at least ``min_containment``. Items (``item_id``,
-    ``text``) without words are never found, repeated items are found each, and null texts
+    shingles that the document has, at least ``min_containment``. An item shorter than a
+    shingle is found only where it is the whole text: a few words stand in clean texts by
+    chance. Items (``item_id``, ``text``) without words are never found, repeated items are found each, and null texts
     hold nothing. The items are a query set: they are sent to every task in blocks of bounded
     size, and each block is searched for in the one pass over the documents.
     """
+    in_small_batches(docs)
     items = items.select("item_id", "text")
     n, chars = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
     blocks = max(1, math.ceil(n / BLOCK_ITEMS), math.ceil(chars / BLOCK_CHARS))
