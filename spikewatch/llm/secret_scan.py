@@ -70,8 +70,8 @@ def labelled_strings(docs: DataFrame, most: int = TRAINING_STRINGS) -> DataFrame
     names = docs.select(F.explode(F.regexp_extract_all(text, F.lit(_IDENTIFIER), F.lit(0))).alias("value"))
 
     def drawn(strings: DataFrame, secret: bool) -> DataFrame:
-        key = F.pmod(F.xxhash64("value"), F.lit(most))
-        return strings.groupBy(key).agg(F.min("value").alias("value")).select("value", F.lit(secret).alias("secret"))
+        lowest = F.min_by("value", F.xxhash64("value"))
+        return strings.groupBy(F.pmod(F.xxhash64("value"), F.lit(most))).agg(lowest.alias("value")).select("value", F.lit(secret).alias("secret"))
 
     return drawn(secrets, True).unionByName(drawn(names, False))
 
@@ -131,15 +131,15 @@ def mask_secrets(docs: DataFrame, table: list[float], mask: str = MASK) -> DataF
 
     ``n_chars``, where there is such a column, is counted anew for changed texts. No row goes.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
 
     def step(state: Column, s: Column) -> Column:
         gap = F.substring("text", state["at"] + 1, s["start"] - state["at"])
-        masked = F.when(s["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), masked.alias("out"))
+        pieces = F.when(s["start"] >= state["at"], F.concat(state["out"], F.array(gap, F.lit(mask)))).otherwise(state["out"])
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), pieces.alias("out"))
 
     def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substring("text", state["at"] + 1, F.length("text")))
+        return F.concat(F.array_join(state["out"], ""), F.substring("text", state["at"] + 1, F.length("text")))
 
     changed = F.size("__spans") > 0
     found = find_secrets(docs, table, "__spans").withColumn(
