@@ -18,6 +18,7 @@ def catalogue() -> dict[str, Callable[..., DataFrame]]:
         events,
         marts,
         monitor,
+        outlook,
         quality,
         reports,
         runs,
@@ -27,7 +28,7 @@ def catalogue() -> dict[str, Callable[..., DataFrame]]:
     from spikewatch.streaming import event_counts, monthly_facts, spike_monitor
 
     modules = [monitor, marts, quality, events, scenarios, arrivals, accounts, reports, runs, trends,
-               comparisons, conforming, drivers]
+               comparisons, conforming, drivers, outlook]
     jobs: dict[str, Callable[..., DataFrame]] = {}
     for m in modules:
         for name in getattr(m, "__all__", None) or [n for n in dir(m) if not n.startswith("_")]:

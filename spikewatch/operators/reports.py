@@ -321,3 +321,26 @@ def narrative_paragraphs(narratives: DataFrame) -> DataFrame:
     """One row per non-blank narrative line, numbered from 1 in text order."""
     return narratives.select("report_group", F.posexplode(narrative_paragraph_array(F.col("narrative")))) \
         .select("report_group", (F.col("pos") + 1).cast("int").alias("paragraph_no"), F.col("col").alias("paragraph"))
+
+
+def reported_spikes(documents: DataFrame) -> DataFrame:
+    """Every spike line in the data section of saved report documents, numbered within each.
+
+    A spike line has six fields, two or more spaces apart; headings and other lines are skipped.
+    ``in_narrative`` tells whether the document's own narrative names both product and issue type.
+    """
+    lines = split_lines(F.col("text"))
+    marker = F.array_position(F.transform(lines, lambda s: s.startswith(RAW_DATA_PREFIX)), True).cast("int")
+    table = F.when(marker > 0, F.slice(lines, marker + 1, F.size(lines)))
+    whole, decimal = r"^-?[0-9]+$", r"^-?[0-9]+(\.[0-9]+)?$"
+    fields = F.filter(F.transform(table, lambda s: F.split(F.trim(s), " {2,}")), lambda f: (F.size(f) == 6) & (
+        F.get(f, F.lit(2)).rlike(whole) & F.get(f, F.lit(3)).rlike(whole)
+        & F.get(f, F.lit(4)).rlike(decimal) & F.get(f, F.lit(5)).rlike(decimal)))
+    kinds = {"product": "string", "issue_type": "string", "window_days": "int", "reported_count": "bigint",
+             "reported_mean": "double", "reported_z": "double"}
+    found = documents.select("report_id", "report_group", "as_of", F.lower(extract_body(F.col("text"))).alias("body"),
+                             F.posexplode(fields).alias("place", "f"))
+    rows = found.select("report_id", (F.col("place") + 1).alias("line_no"), "report_group", "as_of", "body",
+                        *[F.get("f", F.lit(i)).try_cast(kind).alias(c) for i, (c, kind) in enumerate(kinds.items())])
+    named = F.contains("body", F.lower("product")) & F.contains("body", F.lower("issue_type"))
+    return rows.withColumn("in_narrative", named).drop("body")

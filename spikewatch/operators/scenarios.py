@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikewatch.functions.numeric import round_half_away
@@ -88,3 +88,26 @@ def calendar_spine(daily: DataFrame, products: DataFrame, issue_types: DataFrame
     return (grid.join(sums, ["issue_date", "product", "issue_type"], "left")
             .select("issue_date", "product", "issue_type",
                     F.coalesce(F.col("_sum"), F.lit(0)).cast("bigint").alias("issue_count")))
+
+
+def uniform(*keys: Column | str) -> Column:
+    """A number from 0 to 1 that follows from the keys alone."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1 << 52)) / F.lit(float(1 << 52))
+
+
+def poisson_chances(mean: Column) -> Column:
+    """The chance of at most 0, 1, 2, ... events for a Poisson mean, up to nearly one.
+
+    As many of these as lie at or below a uniform number make a Poisson number. Chances are
+    built from their logarithms, so large means don't vanish.
+    """
+    most = F.ceil(mean + 12 * F.sqrt(mean) + 12).cast("int")
+    start = F.struct((-mean).alias("log"), F.exp(-mean).alias("sum"), F.array(F.exp(-mean)).alias("all"))
+
+    def step(state: Column, k: Column) -> Column:
+        log = state["log"] + F.ln(mean) - F.ln(k.cast("double"))
+        total = state["sum"] + F.exp(log)
+        return F.struct(log.alias("log"), total.alias("sum"), F.concat(state["all"], F.array(total)).alias("all"))
+
+    return F.when(mean > 0, F.aggregate(F.sequence(F.lit(1), most), start, step, lambda s: s["all"])).otherwise(
+        F.array().cast("array<double>"))

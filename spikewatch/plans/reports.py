@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date
-from spikewatch.operators import reports
+from spikewatch.operators import replay, reports
 from spikewatch.operators.detect import PRODUCT_KEYS, score_columns
+from spikewatch.operators.staging import dated_rows
 from spikewatch.plans.defaults import ALL_PRODUCTS, DEFAULT_AS_OF
 from spikewatch.plans import monitor
 from spikewatch.plans.monitor import daily_scores
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, mtd_scores_sql
 from spikewatch.sources import storage
 from spikewatch.sources.files import SCORE_SCHEMA
-from spikewatch.sources.tables import read_table
+from spikewatch.sources.tables import read_daily, read_table
 
 
 def _narratives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +138,24 @@ def latest_report_narratives(spark: SparkSession, tables_dir: str,
     return reports.latest_documents(read_table(spark, tables_dir, "report_texts"), as_of)
 
 
+def reported_spike_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spike in the report archive against today's data and the narrative sent with it.
+
+    The detector is replayed for all report dates at once, from one scan of the feed. Rows that
+    arrived since, or were restated, show as counts that differ from the reported ones.
+    """
+    spikes = reports.reported_spikes(read_table(spark, tables_dir, "report_texts"))
+    # Report dates are as many as the calendar has run dates.
+    dates = [r[0] for r in spikes.select("as_of").distinct().collect() if r[0] is not None]
+    sums = replay.month_sums(dated_rows(read_daily(spark, tables_dir)))
+    now = replay.replay_scores(sums, [(replay.ALL_LOADED, d) for d in dates]).select(
+        "as_of", "product", "issue_type", "window_days", F.col("current_count").alias("count_now"),
+        F.col("z_score").alias("z_now"), F.col("is_spike").alias("is_spike_now"))
+    return spikes.join(now, ["as_of", "product", "issue_type", "window_days"], "left").select(
+        "report_id", "line_no", "report_group", "as_of", "product", "issue_type", "window_days", "reported_count",
+        "reported_mean", "reported_z", "count_now", "z_now", "is_spike_now", "in_narrative")
+
+
 def narrative_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each group's narrative split into its non-blank, trimmed lines."""
     return reports.narrative_paragraphs(_narratives(spark, tables_dir))
@@ -224,3 +243,42 @@ FROM (
     FROM narratives WHERE narrative IS NOT NULL
 ), LATERAL (SELECT regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS p)
 WHERE p <> ''"""
+
+REPORTED_SPIKE_AUDIT_SQL = f"""WITH {COUNTED_DAILY_CTE},
+documents AS (
+    SELECT report_id, report_group, as_of, lower({_BODY}) AS body, string_split_regex(text, '\\r\\n|\\r|\\n') AS lines,
+           list_position(list_transform(lines, lambda s: starts_with(s, '── Raw Spike Data')), true) AS marker
+    FROM report_texts
+),
+tables AS (
+    SELECT *, list_filter(list_transform(lines[marker + 1:], lambda s: string_split_regex(trim(s), ' {{2,}}')), lambda f:
+        len(f) = 6 AND regexp_full_match(f[3], '-?[0-9]+') AND regexp_full_match(f[4], '-?[0-9]+')
+        AND regexp_full_match(f[5], '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(f[6], '-?[0-9]+(\\.[0-9]+)?')) AS rows
+    FROM documents WHERE marker > 0
+),
+spikes AS (
+    SELECT report_id, report_group, as_of, body, unnest(rows) AS f, generate_subscripts(rows, 1) AS n FROM tables
+),
+wanted AS (
+    SELECT DISTINCT as_of, f[1] AS product, f[2] AS issue_type, CAST(f[3] AS INTEGER) AS w FROM spikes
+    WHERE CAST(f[3] AS INTEGER) <= day(as_of) AND CAST(f[3] AS INTEGER) IN (7, 14, 21, 28)
+       OR day(as_of) < 7 AND CAST(f[3] AS INTEGER) = day(as_of)
+),
+months AS (
+    SELECT as_of, q.product, q.issue_type, w, date_diff('month', d, as_of) AS k,
+           coalesce(sum(issue_count) FILTER (WHERE day(d) <= w AND k BETWEEN 0 AND 18), 0) AS x
+    FROM wanted q JOIN counted c ON c.product = q.product AND c.issue_type = q.issue_type GROUP BY ALL
+),
+moments AS (
+    SELECT as_of, product, issue_type, w, coalesce(sum(x) FILTER (WHERE k = 0), 0) AS cur,
+           coalesce(sum(x) FILTER (WHERE k > 0), 0) AS s1, coalesce(sum(x * x) FILTER (WHERE k > 0), 0) AS s2,
+           CASE WHEN 18 * s2 > s1 * s1
+                THEN (cur - CAST(s1 AS DOUBLE) / 18) / sqrt(CAST(18 * s2 - s1 * s1 AS DOUBLE) / 306) ELSE 0.0 END AS z
+    FROM months GROUP BY ALL
+)
+SELECT s.report_id, CAST(s.n AS INTEGER) AS line_no, s.report_group, s.as_of, f[1] AS product, f[2] AS issue_type,
+       CAST(f[3] AS INTEGER) AS window_days, CAST(f[4] AS BIGINT) AS reported_count, CAST(f[5] AS DOUBLE) AS reported_mean,
+       CAST(f[6] AS DOUBLE) AS reported_z, CAST(m.cur AS BIGINT) AS count_now, round_even(m.z * 100, 0) / 100 + 0.0 AS z_now,
+       m.z >= 2 AS is_spike_now, contains(body, lower(f[1])) AND contains(body, lower(f[2])) AS in_narrative
+FROM spikes s LEFT JOIN moments m
+  ON m.as_of = s.as_of AND m.product = f[1] AND m.issue_type = f[2] AND m.w = CAST(f[3] AS INTEGER)"""

@@ -65,6 +65,35 @@ def calendar_spine_fill(spark: SparkSession, tables_dir: str, start: dt.date | s
                                     read_table(spark, tables_dir, "issue_types"), as_date(start), as_date(end))
 
 
+def synthetic_daily_feed(spark: SparkSession, tables_dir: str, as_of: dt.date | str = DEFAULT_AS_OF, seed: int = 42,
+                         days: int = 600, out_dir: str | None = None) -> DataFrame:
+    """A feed shaped like the real one, with known spikes: for demonstrations and load tests.
+
+    Every series of the feed that has a base rate gets a row for each day. Its count is drawn
+    from the Poisson distribution around the rate, scaled by the what-if rules. The draw depends
+    on the seed and the row's own key alone. The feed is written as ``daily_issues.parquet`` in a
+    new folder under ``out_dir``, which the other jobs take as their tables folder
+    (``storage.latest_version`` names it).
+    """
+    last = as_date(as_of)
+    series = read_daily(spark, tables_dir).select("account_id", *PRODUCT_KEYS).distinct()
+    rates = read_table(spark, tables_dir, "base_rates").select(*PRODUCT_KEYS, "base_rate").distinct()
+    dates = F.explode(F.sequence(F.lit(last - dt.timedelta(days=days)), F.lit(last))).alias("issue_date")
+    planned = scenarios.apply_scenarios(rates.select("*", dates), read_table(spark, tables_dir, "spike_scenarios"), value="base_rate")
+    # One table of chances for each rate in use, not one for each row.
+    expected = planned.select(*PRODUCT_KEYS, "issue_date", F.greatest("adjusted_count", F.lit(0.0)).alias("expected_count"))
+    chances = expected.select("expected_count").distinct().withColumn("chances", scenarios.poisson_chances(F.col("expected_count")))
+    drawn = series.join(expected.join(chances, "expected_count"), list(PRODUCT_KEYS))
+    level = scenarios.uniform(F.lit(seed), "account_id", *PRODUCT_KEYS, "issue_date")
+    feed = drawn.select(F.date_format("issue_date", "yyyy-MM-dd").alias("date"), "account_id", *PRODUCT_KEYS,
+                        F.size(F.filter("chances", lambda c: c <= level)).alias("issue_count"), "expected_count")
+    root = out_dir or storage.job_dir(spark, "synthetic_feed", tables_dir, last, seed, days)
+    folder = storage.new_version(root)
+    feed.write.parquet(f"{folder}/daily_issues.parquet")
+    storage.commit_version(spark, root, folder)
+    return spark.read.schema(feed.schema).parquet(f"{folder}/daily_issues.parquet")
+
+
 # DuckDB references.
 SCENARIO_MULTIPLIERS_SQL = """
 SELECT product, issue_type, year, month, arg_min(multiplier, rule_order) AS multiplier,

@@ -18,6 +18,7 @@ from spikewatch.plans import (
     events,
     marts,
     monitor,
+    outlook,
     quality,
     reports,
     runs,
@@ -78,6 +79,10 @@ CHECKS = [
     (reports.report_body_extract, reports.REPORT_BODY_EXTRACT_SQL),
     (reports.latest_report_narratives, reports.LATEST_REPORT_NARRATIVES_SQL),
     (reports.narrative_paragraphs, reports.NARRATIVE_PARAGRAPHS_SQL),
+    (reports.reported_spike_audit, reports.REPORTED_SPIKE_AUDIT_SQL),
+    (outlook.month_end_forecast, outlook.MONTH_END_FORECAST_SQL),
+    (outlook.spike_onset_dates, outlook.SPIKE_ONSET_DATES_SQL),
+    (outlook.alert_lead_time, outlook.ALERT_LEAD_TIME_SQL),
     (runs.spike_history_backfill, runs.SPIKE_HISTORY_SQL),
     (runs.score_table_reload, runs.SCORE_TABLE_RELOAD_SQL),
     (trends.spike_persistence, trends.SPIKE_PERSISTENCE_SQL),
