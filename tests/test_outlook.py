@@ -81,7 +81,8 @@ def test_synthetic_feed_keeps_its_rates_and_feeds_the_monitor(spark, scratch_dir
 def test_episode_of_a_made_up_burst(spark, monkeypatch):
     as_of = dt.date(2024, 3, 20)
     days = [as_of - dt.timedelta(days=i) for i in range(580)]
-    rows = [(x, "P", "T", 30 if dt.date(2024, 3, 11) <= x <= dt.date(2024, 3, 14) else x.day % 3 + x.month % 2) for x in days]
+    rows = [(x, "P", "T", 30 if dt.date(2024, 3, 11) <= x <= dt.date(2024, 3, 14) else 0 if x >= dt.date(2024, 3, 1)
+             else x.day % 3 + x.month % 2) for x in days]
     monkeypatch.setattr(outlook, "read_daily", lambda *_: frame(spark, rows).withColumn("date", F.col("issue_date").cast("string")).drop("issue_date"))
     row = outlook.spike_onset_dates(spark, "", as_of).first()
     assert (row["started_on"], row["ended_on"], row["ongoing"], row["issues"]) == (dt.date(2024, 3, 11), dt.date(2024, 3, 14), False, 120)
