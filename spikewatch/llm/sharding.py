@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spikewatch.llm.ranges import in_ranges, with_running
+
 SHARDS = 16
 BITS = 3
 # Rows of one curve cell are ranked in this many independent groups.
 CELL_GROUPS = 1024
-_PREFIX_BYTES = 7
 
 
 def hilbert_positions(dimensions: int, bits: int) -> list[int]:
@@ -43,10 +44,16 @@ def hilbert_positions(dimensions: int, bits: int) -> list[int]:
     return [position(c) for c in range(1 << dimensions * bits)]
 
 
-def as_number(value: Column) -> Column:
-    """A string's first bytes as a number in the same order; null sorts first."""
-    padded = F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, _PREFIX_BYTES)), 2 * _PREFIX_BYTES, "0")
-    return F.coalesce(F.conv(padded, 16, 10).cast("long"), F.lit(-1))
+def with_rank(df: DataFrame, column: str, name: str) -> DataFrame:
+    """``df`` with ``name``: in how many of its rows ``column`` is smaller; null is the smallest.
+
+    This turns values of any length into numbers in the same order. Only distinct values are
+    ranked, with their row counts.
+    """
+    values = df.groupBy(F.col(column).alias("__value")).agg(F.count(F.lit(1)).alias("__n")).withColumn("__all", F.lit(0))
+    ranked = with_running(in_ranges(values, ["__value"], "values"), "__all", ["__value"], ["__n"])
+    ranks = ranked.select("__value", F.col("__n_before").alias(name))
+    return df.join(ranks, F.col(column).eqNullSafe(F.col("__value"))).drop("__value")
 
 
 def quantised(df: DataFrame, dimensions: Sequence[Column], bits: int = BITS) -> list[Column]:
@@ -69,23 +76,27 @@ def shard_by_curve(df: DataFrame, dimensions: Sequence[Column], order_by: Sequen
     The rank of a row is the count of rows in earlier cells, plus those in earlier groups of
     its cell, plus its place in its group. Only counts are summed across groups, so a cell
     with a third of all rows is still ranked by many tasks. Repeated rows get a slot each;
-    an empty table stays empty. Pass narrow rows and join the result to wide ones.
+    an empty table stays empty, and input columns named like the new ones are replaced. Pass
+    narrow rows and join the result to wide ones.
     """
     cell = F.lit(0)
     for step in quantised(df, dimensions, bits):
         cell = cell * (1 << bits) + step
     curve = F.get(F.lit(hilbert_positions(len(dimensions), bits)), cell)
-    placed = df.withColumn("curve", curve).withColumn("__group", F.pmod(F.xxhash64(*order_by), F.lit(CELL_GROUPS)))
-    sizes = placed.groupBy("curve", "__group").agg(F.count(F.lit(1)).alias("__n"))
+    group = ["__curve", "__group"]
+    placed = df.withColumn("__curve", curve).withColumn("__group", F.pmod(F.xxhash64(*order_by), F.lit(CELL_GROUPS)))
+    sizes = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    cells = (sizes.groupBy("curve").agg(F.sum("__n").alias("__cell_n"))
-             .select("curve", F.coalesce(F.sum("__cell_n").over(before.orderBy("curve")), F.lit(0)).alias("__cell_start"),
+    cells = (sizes.groupBy("__curve").agg(F.sum("__n").alias("__cell_n"))
+             .select("__curve", F.coalesce(F.sum("__cell_n").over(before.orderBy("__curve")), F.lit(0)).alias("__cell_start"),
                      F.sum("__cell_n").over(Window.partitionBy()).alias("__total")))
-    groups = sizes.select("curve", "__group", F.coalesce(
-        F.sum("__n").over(before.partitionBy("curve").orderBy("__group")), F.lit(0)).alias("__group_start"))
-    place = F.row_number().over(Window.partitionBy("curve", "__group").orderBy(*order_by)) - 1
-    ranked = (placed.withColumn("__place", place).join(groups, ["curve", "__group"]).join(cells, "curve")
+    groups = sizes.select(*group, F.coalesce(
+        F.sum("__n").over(before.partitionBy("__curve").orderBy("__group")), F.lit(0)).alias("__group_start"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by)) - 1
+    ranked = (placed.withColumn("__place", place).join(groups, group).join(cells, "__curve")
               .withColumn("__rank", F.col("__cell_start") + F.col("__group_start") + F.col("__place"))
-              .withColumn("shard", F.expr(f"int(__rank * {shards} div __total)")))
-    start = F.expr(f"(shard * __total + {shards - 1}) div {shards}")
-    return ranked.select(*[F.col(f"`{c}`") for c in df.columns], "curve", "shard", (F.col("__rank") - start).alias("slot"))
+              .withColumn("__shard", F.expr(f"int(__rank * {shards} div __total)")))
+    start = F.expr(f"(__shard * __total + {shards - 1}) div {shards}")
+    others = [F.col(f"`{c}`") for c in df.columns if c not in ("curve", "shard", "slot")]
+    return ranked.select(*others, F.col("__curve").alias("curve"), F.col("__shard").alias("shard"),
+                         (F.col("__rank") - start).alias("slot"))
