@@ -63,9 +63,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents").select(
         "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
+    for name in ("lang", "source"):
+        docs = stored(sharding.with_rank(docs, name, f"{name}_rank"), "ranked-documents")
     placed = sharding.shard_by_curve(
-        docs, [sharding.as_number(F.col("lang")), sharding.as_number(F.col("source")), F.col("size")],
-        ["doc_id", "text_crc32", "size"])
+        docs, [F.col("lang_rank"), F.col("source_rank"), F.col("size")], ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve")
 

@@ -12,8 +12,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spikewatch.llm.tables import stored
+
 ALLOW, BLOCK = "allow", "block"
-# Host words that mark a page as unwanted; the classifier learns from the pages that have one.
+# Words that mark a page's text as unwanted; the classifier learns which urls such pages have.
 SEED_WORDS = ("ads", "adult", "bet", "bets", "casino", "escort", "gambling", "jackpot", "loans", "payday", "pills",
               "poker", "porn", "replica", "slots", "spam", "viagra", "warez", "xxx")
 SMOOTHING = 1.0
@@ -109,14 +111,19 @@ def url_tokens(spark: SparkSession, segmenter: Segmenter, host: Column, path: Co
     return split(host, path)
 
 
-def fit_bayes(pages: DataFrame, seeds: Sequence[str] = SEED_WORDS) -> tuple[dict[str, float], float, float]:
+def names_seed(html: Column, seeds: Sequence[str] = SEED_WORDS) -> Column:
+    """Whether the visible text of a page has one of the words; false for null."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    return F.coalesce(text.rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, seeds))})\b"), F.lit(False))
+
+
+def fit_bayes(pages: DataFrame) -> tuple[dict[str, float], float, float]:
     """Token log-odds, log-odds of an unseen token, and prior log-odds of an unwanted page.
 
-    ``pages`` has ``words`` (an array) and ``host_words``. Pages whose host has a seed word are
-    the unwanted examples and all others the wanted ones. Counts cover every page, are
-    aggregated before they are shuffled, and number at most the dictionary's words.
+    ``pages`` has ``words`` (an array) and ``unwanted``. Counts cover every page, are aggregated
+    before they are shuffled, and number at most the dictionary's words.
     """
-    marked = pages.select("words", F.arrays_overlap("host_words", F.lit(list(seeds))).cast("int").alias("bad"))
+    marked = pages.select("words", F.col("unwanted").cast("int").alias("bad"))
     bad_pages, all_pages = marked.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.count(F.lit(1))).first()
     counts = (marked.select("bad", F.explode("words").alias("word")).groupBy("word")
               .agg(F.sum("bad").alias("bad"), F.count(F.lit(1)).alias("n")).collect())
@@ -130,19 +137,22 @@ def fit_bayes(pages: DataFrame, seeds: Sequence[str] = SEED_WORDS) -> tuple[dict
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], words_path: str,
                seeds: Sequence[str] = SEED_WORDS) -> DataFrame:
-    """``page_id, host, path, rule, verdict, unwanted`` for every row of ``pages`` (``page_id``, ``url``).
+    """``page_id, host, path, rule, verdict, unwanted`` for every row of ``pages`` (``page_id, url, html``).
 
     The longest fitting rule decides; without one, pages that naive Bayes finds more likely
-    unwanted than wanted are blocked. ``unwanted`` is that probability. Null urls and those
+    unwanted than wanted are blocked. ``unwanted`` is that probability. It is learned from pages
+    whose text names one of ``seeds``, so words of their urls count, listed or not. Null urls and those
     without ``://`` have no words and are judged by the prior. Repeated rows are kept and
     other columns ignored.
     """
     spark = pages.sparkSession
-    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+                          names_seed(F.col("html"), seeds).alias("unwanted"))
     split = url_tokens(spark, Segmenter(load_words(words_path)), F.col("host"), F.col("path"))
-    worded = parsed.withColumn("split", split).select(
-        "page_id", "host", "path", "split.host_words", F.concat("split.host_words", "split.path_words").alias("words"))
-    odds, unseen, prior = fit_bayes(worded, seeds)
+    # Names are split and texts searched once; what follows reads the result.
+    worded = stored(parsed.withColumn("split", split).select(
+        "page_id", "host", "path", "unwanted", F.concat("split.host_words", "split.path_words").alias("words")), "url-words")
+    odds, unseen, prior = fit_bayes(worded)
     shared = spark.sparkContext.broadcast(odds)
 
     @F.pandas_udf("double")
