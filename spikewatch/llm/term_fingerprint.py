@@ -13,7 +13,7 @@ LEAST_SHARE = 0.002
 MOST_SHARE = 0.05
 # One lexicon subset for each entry: it keeps one in so many terms. Sparse subsets suit long
 # documents, dense ones short documents.
-SUBSETS = (8,) * 6 + (32,) * 7 + (128,) * 7
+SUBSETS = (3,) * 6 + (20,) * 12 + (64,) * 12 + (200,) * 10
 
 
 def term_hashes(text: Column) -> Column:
