@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikewatch.llm.tables import in_small_batches
+from spikewatch.llm.tables import in_small_batches, stored
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -201,36 +203,44 @@ def _matcher(docs: DataFrame, index: ItemIndex, least: float):
     return match
 
 
-def found_items(docs: DataFrame, items: DataFrame, text: Column, min_containment: float = MIN_CONTAINMENT,
-                words: int = SHINGLE_WORDS, functions: int = HASH_FUNCTIONS) -> Column:
-    """A column with the benchmark items held by ``text``, a column of ``docs``.
-
-    It is an array of ``item_id, containment``: the share of the item's distinct word
-    shingles that the document has, at least ``min_containment``. An item shorter than a
-    shingle is found only where it is the whole text: a few words stand in clean texts by
-    chance. Items (``item_id``, ``text``) without words are never found, repeated items are found each, and null texts
-    hold nothing. The items are a query set: they are sent to every task in blocks of bounded
-    size, and each block is searched for in the one pass over the documents.
-    """
-    in_small_batches(docs)
+def _indexes(items: DataFrame, words: int, functions: int) -> Iterator[ItemIndex]:
+    """The items in blocks of bounded size, each read and indexed when it is asked for."""
     items = items.select("item_id", "text")
     n, chars = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
     blocks = max(1, math.ceil(n / BLOCK_ITEMS), math.ceil(chars / BLOCK_CHARS))
-    parts = []
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).toPandas()
-        found = _matcher(docs, ItemIndex.build(block, words, functions), min_containment)(text)
-        parts.append(F.transform(F.arrays_zip(found["item_ids"], found["containments"]), lambda x: F.struct(
-            x["item_ids"].alias("item_id"), x["containments"].alias("containment"))))
-    return F.concat(*parts)
+        yield ItemIndex.build(block, words, functions)
+
 
+def contaminated_pairs(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT,
+                       words: int = SHINGLE_WORDS, functions: int = HASH_FUNCTIONS) -> DataFrame:
+    """``doc_id, item_id, containment`` for every document that holds a benchmark item.
+
+    The containment is the share of the item's distinct word shingles that the document has,
+    at least ``min_containment``. An item shorter than a shingle is found only where it is the
+    whole text: a few words stand in clean texts by chance. Items (``item_id``, ``text``)
+    without words are never found, repeated items are found each, and null texts hold nothing.
+    The items are a query set in blocks of bounded size. Each block has its own pass over the
+    documents, so a task never holds more than one.
+    """
+    docs = in_small_batches(docs).select("doc_id", "text")
+    passes = []
+    for index in _indexes(items, words, functions):
+        found = docs.select("doc_id", _matcher(docs, index, min_containment)(F.col("text")).alias("found"))
+        passes.append(found.select("doc_id", F.explode(F.arrays_zip("found.item_ids", "found.containments")).alias("f"))
+                      .select("doc_id", F.col("f.item_ids").alias("item_id"), F.col("f.containments").alias("containment")))
+    return reduce(DataFrame.unionAll, passes)
 
-def contaminated_pairs(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """``doc_id, item_id, containment`` for every document that holds a benchmark item."""
-    found = docs.select("doc_id", found_items(docs, items, F.col("text"), **settings).alias("found"))
-    return found.select("doc_id", F.explode("found").alias("f")).select("doc_id", "f.item_id", "f.containment")
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT,
+                      words: int = SHINGLE_WORDS, functions: int = HASH_FUNCTIONS) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item, as ``contaminated_pairs`` finds them.
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark item."""
-    return docs.where(F.size(found_items(docs, items, F.col("text"), **settings)) == 0)
+    With several blocks of items, what one pass keeps is written and read by the next.
+    """
+    kept = None
+    for index in _indexes(items, words, functions):
+        kept = in_small_batches(docs) if kept is None else stored(kept, "without-benchmark")
+        kept = kept.where(F.size(_matcher(kept, index, min_containment)(F.col("text"))["item_ids"]) == 0)
+    return kept
