@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.dates import as_date, month_index, utc_date
 from spikewatch.operators import dedup
 from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores
+from spikewatch.operators.ranges import in_ranges, with_running
 from spikewatch.operators.staging import counted_rows
 from spikewatch.operators.windows import DEFAULT_HISTORY
 from spikewatch.plans import events, monitor
@@ -25,7 +26,8 @@ def spike_account_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date |
     """Every flagged spike broken down by account, largest excess over its own history first.
 
     Rows of other series are dropped by the join with the few spikes, and the rest is summed
-    per account before it is shuffled; only those sums are ranked within a spike.
+    per account before it is shuffled. Those sums are ranked in ranges of their order, so the
+    accounts of one large spike are spread over many tasks.
     """
     d = as_date(as_of)
     spike = [*PRODUCT_KEYS, "window_days"]
@@ -43,11 +45,12 @@ def spike_account_drivers(spark: SparkSession, tables_dir: str, as_of: dt.date |
         total(F.col("back") == 0).alias("current_count"), total(F.col("back") > 0).alias("history_count"))
     # Whole numbers, so that ranks and shares do not hang on rounding.
     scaled = F.col("current_count") * DEFAULT_HISTORY - F.col("history_count")
-    whole = Window.partitionBy(*spike)
-    ranked = sums.withColumn("scaled", scaled).select(
+    order = [F.desc("scaled"), F.asc("account_id")]
+    rows = sums.select("*", F.struct(*spike).alias("spike"), scaled.alias("scaled"), F.lit(1).alias("one"))
+    ranked = with_running(in_ranges(rows, ["spike", *order], "spike-accounts"), "spike", order, ["scaled", "one"]).select(
         "*", (F.col("current_count") - F.col("history_count") / DEFAULT_HISTORY).alias("excess"),
-        F.try_divide(F.col("scaled"), F.sum("scaled").over(whole)).alias("excess_share"),
-        F.row_number().over(whole.orderBy(F.desc("scaled"), "account_id")).alias("driver_rank"))
+        F.try_divide("scaled", "scaled_all").alias("excess_share"),
+        (F.col("one_before") + 1).cast("int").alias("driver_rank"))
     names = read_table(spark, tables_dir, "accounts").select("account_id", "account_name")
     return ranked.join(names, "account_id", "left").select(
         *spike, "account_id", "account_name", "current_count", "history_count", "excess", "excess_share", "driver_rank")

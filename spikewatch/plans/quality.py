@@ -66,7 +66,7 @@ def mart_quality_tests(spark: SparkSession, tables_dir: str, out_dir: str | None
                                                                    F.lit(True).alias("_oki"))
     marked = (groups.join(okp, groups["product"] == okp["_p"], "left")
               .join(oki, groups["issue_type"] == oki["_i"], "left").drop("_p", "_i"))
-    marked = storage.write_table(marked, f"{root}/groups")
+    marked = storage.stored(marked, "staging-groups")
     facts = marts.build_facts(spark, tables_dir, f"{root}/monthly_facts")
     insights = marts.build_insights(spark, tables_dir, DEFAULT_AS_OF, "all", facts=facts, out_dir=f"{root}/insights")
     rows, total = F.col("rows"), quality.total

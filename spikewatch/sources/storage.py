@@ -111,6 +111,19 @@ def write_table(df: DataFrame, table: str, partition_by: list[str] | None = None
     return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return a DataFrame reading the files.
+
+    For steps inside one job, which nothing reads later: there is no commit. Later steps start
+    from the files, so a lost executor costs the tasks it was running, not the steps before.
+    Every call writes a new folder; the cluster's retention policy for ``spark.checkpoint.dir``
+    removes them.
+    """
+    path = f"{shared_root(df.sparkSession)}/{_SUBDIR}/work/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a lazy DataFrame as a temporary view, as staging models are."""
     df.createOrReplaceTempView(name)
