@@ -1,13 +1,9 @@
-"""Reading the corpus tables and storing intermediate results."""
+"""Reading the corpus tables and handing their rows to Python."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from spikewatch.sources.storage import shared_root
-
 # Rows that go to a Python worker at a time. Texts are long, and Spark's 10,000 rows of them
 # take some hundred megabytes on either side.
 BATCH_ROWS = 1000
@@ -25,15 +21,3 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
         conf.set(_BATCH_SETTING, str(BATCH_ROWS))
     return df
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return a DataFrame reading the files.
-
-    Later steps start from the files, so a lost executor costs the tasks it was running,
-    not the steps before. Every call writes a new folder; the cluster's retention policy
-    for ``spark.checkpoint.dir`` removes them.
-    """
-    path = f"{shared_root(df.sparkSession)}/spikewatch/work/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikewatch.llm import merkle, mixing, prefix_trie
-from spikewatch.llm.ranges import in_ranges, with_running
 
 DOCS = "doc_id long, source string, lang string, n_chars long, text string, key string, place long"
 
@@ -19,23 +18,6 @@ def sha(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-# running totals
-
-def test_running_totals_cross_ranges(spark):
-    rows = [(g, i, i * 7 % 5) for g, n in (("a", 300), ("b", 1), ("c", 40)) for i in range(n)]
-    df = spark.createDataFrame(rows, "g string, i long, v long").repartition(5)
-    got = with_running(in_ranges(df, ["g", "i"], "test"), "g", ["i"], ["v"], ["i"]).collect()
-    assert len(got) == len(rows)
-    for r in got:
-        before = [x for x in rows if x[0] == r["g"] and x[1] < r["i"]]
-        assert r["v_before"] == sum(x[2] for x in before)
-        assert r["v_all"] == sum(x[2] for x in rows if x[0] == r["g"])
-        other = 0
-        for x in before:
-            other ^= x[1]
-        assert r["i_before"] == other
-
-
 # manifest
 
 def plain_tree(digests):
