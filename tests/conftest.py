@@ -36,7 +36,3 @@ def spark():
 def scratch_dir():
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="spikewatch-test-")
-
-
-def tables(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)

@@ -1,8 +1,9 @@
-"""Builders of small daily-feed frames for golden tests."""
+"""Folders of the test tables, and builders of small daily-feed frames for golden tests."""
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import types as T
 
@@ -14,6 +15,10 @@ ROW_SCHEMA = T.StructType([
 ])
 
 
+def tables(sf: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
 def month_back(as_of: dt.date, k: int, day: int = 1) -> dt.date:
     idx = as_of.year * 12 + as_of.month - 1 - k
     return dt.date(idx // 12, idx % 12 + 1, day)

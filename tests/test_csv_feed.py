@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import tables
+from helpers import tables
 from oracle import assert_same, normalized
 
 from spikewatch.plans import monitor

@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 import pytest
-from conftest import tables
+from helpers import tables
 from pyspark.sql import functions as F
 
 from spikewatch.operators import dedup

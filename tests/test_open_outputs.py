@@ -6,7 +6,7 @@ import json
 import os
 
 import pytest
-from conftest import tables
+from helpers import tables
 
 from spikewatch.plans import marts, reports, runs
 

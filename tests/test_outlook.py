@@ -5,8 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from conftest import tables
-from helpers import frame
+from helpers import frame, tables
 from oracle import normalized
 from pyspark.sql import functions as F
 

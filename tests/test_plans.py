@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from conftest import tables
+from helpers import tables
 
 from spikewatch.plans import arrivals, events, marts, monitor, quality
 

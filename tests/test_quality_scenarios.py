@@ -129,7 +129,7 @@ def test_window_rows_cover_whole_month_when_days_exceed_it(spark):
 def test_state_merge_job_is_safe_to_rerun(spark, scratch_dir):
     import os
 
-    from conftest import tables
+    from helpers import tables
 
     from spikewatch.plans import events
 

@@ -164,7 +164,7 @@ def test_briefing_context_lists_lines(frames):
 
 
 def test_documents_written_as_files_read_back(spark, scratch_dir):
-    from conftest import tables
+    from helpers import tables
 
     from spikewatch.plans import reports as report_jobs
     from spikewatch.sources.files import read_documents

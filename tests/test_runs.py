@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import tables
+from helpers import tables
 from oracle import normalized
 from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import tables
+from helpers import tables
 from oracle import normalized
 
 from spikewatch.operators.detect import PRODUCT_KEYS, mtd_scores

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import tables
+from helpers import tables
 from oracle import assert_same
 from pyspark.sql import types as T
 
