@@ -14,18 +14,20 @@ EVENT_VERSION_ORDER = ("loaded_at", "issue_type", "product", "channel", "summary
 DAILY_VERSION_ORDER = ("loaded_at", "issue_count")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int | None = None) -> DataFrame:
     """One row per key: the row greatest in ``order`` (NULLs lowest), columns unchanged.
 
     A ``max`` over a struct whose leading fields are the ordering columns; it is
     associative and idempotent, so merging the same rows again, or in any batches or
-    order, gives the same result. NULL keys group together.
+    order, gives the same result. NULL keys group together. ``parts`` fixes how many
+    partitions the keys are spread over; without it Spark chooses.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     fields = [*order, *rest]
     best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
     # Few keys repeat: shuffled first, rows are sorted once and not also before the shuffle.
-    return df.repartition(*keys).groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields]) \
+    spread = df.repartition(parts, *keys) if parts else df.repartition(*keys)
+    return spread.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields]) \
         .select(*df.columns)
 
 

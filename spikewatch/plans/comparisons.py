@@ -16,10 +16,12 @@ from spikewatch.operators.windows import DEFAULT_HISTORY, active_windows
 from spikewatch.plans import arrivals, events, marts, runs
 from spikewatch.plans.reference_sql import COUNTED_DAILY_CTE, mtd_scores_sql
 from spikewatch.sources import storage
-from spikewatch.sources.tables import read_daily
+from spikewatch.sources.tables import read_daily, read_events
 
 MONDAY_RUN = "2025-06-23T07:00:00Z"
 THRESHOLDS = (1.5, 2.0, 2.5, 3.0, 4.0, 5.0)
+# Rows of both feeds together that a task of the reconciliation gets.
+ROWS_PER_TASK = 500_000
 
 
 def feed_reconciliation(spark: SparkSession, tables_dir: str, tolerance_pct: float = 10) -> DataFrame:
@@ -28,11 +30,18 @@ def feed_reconciliation(spark: SparkSession, tables_dir: str, tolerance_pct: flo
     ``accounts_off`` counts the accounts whose own two counts differ, so drift that cancels
     out between accounts shows too. Both sides are stacked and summed, not joined, so null
     keys meet and a day that only one side has stays.
+
+    A task sorts its part of the feed and then groups it with the same part of the log, all in
+    memory. So the number of parts follows the number of rows, and larger feeds make more tasks,
+    not larger ones.
     """
     day = ["issue_date", *PRODUCT_KEYS]
-    rows = counted_rows(read_daily(spark, tables_dir)).select(*arrivals.UPSERT_KEYS, "issue_count", "loaded_at")
-    feed = dedup.latest_per_key(rows, arrivals.UPSERT_KEYS, dedup.DAILY_VERSION_ORDER)
-    log = events.daily_counts_from_events(spark, tables_dir)
+    daily = read_daily(spark, tables_dir)
+    delivered = daily.count() + read_events(spark, tables_dir).count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-delivered // ROWS_PER_TASK))
+    rows = counted_rows(daily).select(*arrivals.UPSERT_KEYS, "issue_count", "loaded_at")
+    feed = dedup.latest_per_key(rows, arrivals.UPSERT_KEYS, dedup.DAILY_VERSION_ORDER, parts)
+    log = events.daily_counts_from_events(spark, tables_dir).repartition(parts, *arrivals.UPSERT_KEYS)
     none = F.lit(0).cast("bigint")
     count = F.coalesce("issue_count", F.lit(0)).cast("bigint")
     both = feed.select(*arrivals.UPSERT_KEYS, count.alias("f"), none.alias("l")).unionByName(

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
+import re
 
 from helpers import tables
 
-from spikewatch.plans import arrivals, events, marts, monitor, quality
+from spikewatch.plans import arrivals, comparisons, events, marts, monitor, quality
+from spikewatch.sources.tables import DAILY_ISSUES_SCHEMA, ISSUE_EVENTS_SCHEMA
 
 
 def _plan(df) -> str:
@@ -84,9 +87,24 @@ def test_issue_counts_shuffle_no_summaries(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_backfill_shuffles_facts_once_by_series(spark, scratch_dir):
-    import datetime as dt
+def test_larger_feeds_are_reconciled_in_more_parts(spark, scratch_dir, monkeypatch):
+    # Made-up feeds for the test: 400 accounts with one issue each, the daily feed counts two for every tenth.
+    at = dt.datetime(2025, 6, 3, 9, 0)
+    daily = [("2025-06-03", a, "Basic", None, 1 + (a % 10 == 0), at) for a in range(400)]
+    log = [(a, at, a, "Basic", None, "chat", "s", at) for a in range(400)]
+    spark.createDataFrame(daily, DAILY_ISSUES_SCHEMA).write.parquet(f"{scratch_dir}/daily_issues.parquet")
+    spark.createDataFrame(log, ISSUE_EVENTS_SCHEMA).write.parquet(f"{scratch_dir}/issue_events.parquet")
+    per_task = 800 // (3 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(comparisons, "ROWS_PER_TASK", per_task, raising=False)
+
+    out = comparisons.feed_reconciliation(spark, scratch_dir)
+    keys = r"Exchange hashpartitioning\(issue_date#\d+, account_id#\d+L, product#\d+, issue_type#\d+, (\d+)\), (\w+)"
+    parts = [int(n) for n, why in re.findall(keys, _plan(out)) if why == "REPARTITION_BY_NUM"]
+    assert len(parts) == 2 and parts[0] == parts[1] and parts[0] * per_task >= 800
+    assert [tuple(r) for r in out.collect()] == [(dt.date(2025, 6, 3), "Basic", None, 440, 400, 40, 40, True)]
 
+
+def test_backfill_shuffles_facts_once_by_series(spark, scratch_dir):
     from spikewatch.plans import marts, runs
 
     facts = marts.build_facts(spark, tables("sf0.01"), scratch_dir + "/facts")
